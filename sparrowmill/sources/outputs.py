@@ -48,6 +48,9 @@ class OutputFolder:
         """Add rows to a log, a plain Parquet folder that keeps the rows of all runs."""
         df.write.parquet((self.root / name).path, mode="append")
 
+    def read_log(self, name: str) -> DataFrame:
+        return self.spark.read.parquet((self.root / name).path)
+
     def save(self, name: str, document: Mapping) -> str:
         """Publish a small JSON document and return the path that ``load_document`` takes."""
         run = self._next_run(name)

@@ -7,13 +7,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparrowmill.sources.schemas import SCHEMAS
+from sparrowmill.sources.tables import literal_rows
 
 
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
@@ -22,12 +24,24 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]], added_to: str | None = None) -> str:
     for table, rows in tables.items():
-        write_rows(folder / f"{table}.parquet", table, rows)
+        write_rows(folder / f"{table}.parquet", table, [*(stored_rows(added_to, table) if added_to else []), *rows])
     return str(folder)
 
 
+def stored_rows(data_dir: str, table: str) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
+
+
+def table_of(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    return literal_rows(spark, rows, SCHEMAS[table])
+
+
+def frame_of(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas()
+
+
 def sql_table(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
