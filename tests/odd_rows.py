@@ -9,23 +9,23 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 OUTLET_ORDERS = [
-    *[(1, 10, 20231205, 0.5, 3)] * 120,
-    (1, 10, 20231201, 0.25, 2),
-    (1, 10, 20231221, 0.75, 5),
-    (1, 10, 20231222, 0.75, 5),
-    (1, 10, 20231210, 900.0, 4),
-    (1, 10, 20231210, None, 4),
-    (1, 10, 20231210, 0.1, None),
-    (2, 10, 20231215, -0.5, -2),
-    (2, 11, 20231215, 0.0, 0),
-    (2, 12, 20231215, -0.0, 600),
-    (3, 10, 20231208, 0.3, 6),
-    (None, 10, 20231205, 0.5, 3),
-    (1, None, 20231205, 0.5, 3),
-    (1, 77, 20221201, 0.5, 7),
-    (2, 77, 20221221, 800.0, 2**31 - 1),
+    *[(1, 20231205, 10, 0.5, 3)] * 120,
+    (1, 20231201, 10, 0.25, 2),
+    (1, 20231221, 10, 0.75, 5),
+    (1, 20231222, 10, 0.75, 5),
+    (1, 20231210, 10, 900.0, 4),
+    (1, 20231210, 10, None, 4),
+    (1, 20231210, 10, 0.1, None),
+    (2, 20231215, 10, -0.5, -2),
+    (2, 20231215, 11, 0.0, 0),
+    (2, 20231215, 12, -0.0, 600),
+    (3, 20231208, 10, 0.3, 6),
+    (None, 20231205, 10, 0.5, 3),
+    (1, 20231205, None, 0.5, 3),
+    (1, 20221201, 77, 0.5, 7),
+    (2, 20221221, 77, 800.0, 2**31 - 1),
     (None, None, None, None, None),
-    *[(1, 10, number, 0.2, 1) for number in (0, -20231205, 231205, 202312051, 20231200, 20230229, 20240229, 99999999)],
+    *[(1, number, 10, 0.2, 1) for number in (0, -20231205, 231205, 202312051, 20231200, 20230229, 20240229, 99999999)],
 ]
 
 PROMO_OFFERS = [
