@@ -1,16 +1,26 @@
-"""Padding, cutting and multiplying arrays."""
+"""Padding, cutting, counting and multiplying arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; named inside a lambda, it would be computed per element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def double_literal(value: float) -> str:
+    """The number in SQL, to the last bit."""
+    return f"{float(value)!r}D"
+
+
 def double_array(values: Iterable[float]) -> Column:
     """A constant array, built in one call however long it is."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    return F.expr(f"array({', '.join(map(double_literal, values))})")
 
 
 def zeros(length: int) -> Column:
@@ -45,9 +55,30 @@ def chunks(items: Column, size: int) -> Column:
     return F.transform(steps(F.size(items), size), lambda start: F.slice(items, start + 1, size))
 
 
+def term_counts(terms: Column) -> Column:
+    """The distinct terms, in order, as (term, count) entries."""
+
+    def counted(ordered: Column) -> Column:
+        def runs(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("term"), length.alias("count"))
+
+            return F.transform(ends, run)
+
+        places = F.transform(ordered, lambda term, at: F.when(term == F.get(ordered, at + 1), -1).otherwise(at))
+        return bind(F.array_remove(places, -1), runs)
+
+    return bind(F.sort_array(terms), counted)
+
+
 def best_label(labels: Column, scores: Column, tolerance: float = 1e-9) -> Column:
     """The smallest label whose score is within ``tolerance`` of the highest."""
-    bar = F.array(F.array_max(scores) - tolerance)
-    # Passing the bar in as a lambda argument computes it once rather than once per label.
-    winners = F.transform(bar, lambda low: F.zip_with(labels, scores, lambda name, x: F.when(x >= low, name)))
-    return F.array_min(winners[0])
+
+    def best(known: Column) -> Column:
+        def reaching(bar: Column) -> Column:
+            return F.zip_with(labels, known, lambda label, score: F.when(score >= bar, label))
+
+        return F.array_min(bind(F.array_max(known) - tolerance, reaching))
+
+    return bind(scores, best)

@@ -68,7 +68,6 @@ class DayRange:
     def days(self) -> Column:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
-    def months(self) -> list[str]:
-        """The yyyy-MM months that the range touches."""
-        first, last = (day.year * 12 + day.month - 1 for day in (self.first, self.last))
-        return [f"{month // 12:04}-{month % 12 + 1:02}" for month in range(first, last + 1)]
+    def touches(self, period: str) -> bool:
+        """Whether a year, month or day, written as yyyy, yyyy-MM or yyyy-MM-dd, overlaps the range."""
+        return self.first.isoformat()[: len(period)] <= period <= self.last.isoformat()

@@ -33,11 +33,6 @@ def first_match(cases: Mapping[object, Column], otherwise: object = None) -> Col
     return chosen.otherwise(otherwise)
 
 
-def all_matches(cases: Mapping[object, Column]) -> Column:
-    """The labels of all conditions that hold; exploding them puts a row into overlapping subsets."""
-    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in cases.items()]))
-
-
 def level_number(label: Column, levels: Sequence[str], start: int = 1) -> Column:
     """The label's place among ordered levels; null for any other text."""
     return first_match({number: label == level for number, level in enumerate(levels, start)})

@@ -1,4 +1,4 @@
-"""A random forest for one short series.
+"""Regression trees on bootstrap samples of one series.
 
 Spark's own forest fits one model per job, while here every key needs its own. All trees grow together,
 a level at a time, so a forest takes a few hundred array operations rather than a step per node.
@@ -30,20 +30,23 @@ class Level:
 
 @dataclass(frozen=True)
 class Forest:
-    """``importances`` are the features' shares of the reduction in squared error; all 0 without a split."""
+    """``gains`` tells, per feature, by how much its splits reduce the squared error over all trees."""
 
     levels: list[Level]
-    importances: np.ndarray
+    gains: np.ndarray
+
+    @property
+    def trees(self) -> int:
+        return len(self.levels[0].mean)
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        trees = len(self.levels[0].mean)
-        nodes, rows = np.divmod(np.arange(trees * len(features)), len(features))
+        nodes, rows = np.divmod(np.arange(self.trees * len(features)), len(features))
         sums = np.zeros(len(features))
         for level in self.levels:
             below = level.descend(nodes, features, rows)
             sums += np.bincount(rows, level.mean[nodes] * (below < 0), len(features))
             nodes, rows = below[below >= 0], rows[below >= 0]
-        return sums / trees
+        return sums / self.trees
 
 
 def fit_forest(features: np.ndarray, target: np.ndarray, trees: int, seed: int) -> Forest:
@@ -71,7 +74,7 @@ def fit_forest(features: np.ndarray, target: np.ndarray, trees: int, seed: int)
         levels.append(Level(mean + target[0], feature, threshold, np.where(splits, 2 * splits.cumsum() - 2, -1)))
         node[live] = levels[-1].descend(node[live], features, row[live])
         order = _by_node(order[node[order] >= 0].reshape(width, -1), node)
-    return Forest(levels, gains / (gains.sum() or 1.0))
+    return Forest(levels, gains)
 
 
 def _by_node(order: np.ndarray, node: np.ndarray) -> np.ndarray:

@@ -13,11 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sparrowmill.functions.arrays import double_array
-from sparrowmill.functions.values import total
+from sparrowmill.functions.arrays import double_array, double_literal
 from sparrowmill.models.ward import ward_centres
+from sparrowmill.operators.grouping import group_constants
 from sparrowmill.sources.scratch import checkpoint
-from sparrowmill.sources.tables import literal_rows
 
 MAX_CELLS = 600
 GRID_LEVELS = 16
@@ -31,79 +30,73 @@ def cluster_points(df: DataFrame, coordinates: Sequence[str], clusters: int) ->
 
     No cluster is empty, and there are fewer than ``clusters`` only if there are fewer distinct points.
     """
-    points = checkpoint(df.withColumn("_point", F.array(*[F.round(name, DECIMALS) for name in coordinates])))
-    dimensions = len(coordinates)
-    cells = _summarise(points, _finest_grid(points, coordinates), dimensions)
+    axes = [f"_axis_{number}" for number in range(len(coordinates))]
+    points = checkpoint(df.withColumns({axis: F.round(name, DECIMALS) for axis, name in zip(axes, coordinates)}))
+    cells = _summarise(points, axes, _finest_grid(points, axes))
     if cells:
         centres = ward_centres(_means(cells), np.array([cell.size for cell in cells]), clusters)
-        assignment, groups = _refine(points, centres, clusters)
+        assignment, groups = _refine(points, axes, centres, clusters)
     else:
         assignment, groups = F.lit(0), []
-    one_per_cluster = literal_rows(
-        df.sparkSession,
-        [(group.label, number, group.size, group.mean) for number, group in enumerate(groups)],
-        "_label bigint, cluster_id int, cluster_size bigint, _mean array<double>",
-    )
-    distance = F.sqrt(_squared_distance(F.col("_mean"), dimensions))
-    return (
-        points.withColumn("_label", assignment)
-        .join(F.broadcast(one_per_cluster), "_label", "left")
-        .select(*df.columns, "cluster_id", "cluster_size", distance.alias("distance"))
+
+    labelled = points.withColumn("_label", assignment)
+    figures = {(group.label,): {"id": number, **group.asDict()} for number, group in enumerate(groups)}
+    cluster = group_constants(labelled, ["_label"], figures, "struct<id: int, size: bigint, mean: array<double>>")
+    squared_distance = _squared_distance(axes, [f"_cluster.mean[{number}]" for number in range(len(axes))])
+    return labelled.withColumn("_cluster", cluster).select(
+        *df.columns,
+        F.col("_cluster.id").alias("cluster_id"),
+        F.col("_cluster.size").alias("cluster_size"),
+        F.sqrt(squared_distance).alias("distance"),
     )
 
 
-def _finest_grid(points: DataFrame, coordinates: Sequence[str]) -> Column:
-    """A point's cell in the finest of several grids that has about MAX_CELLS occupied cells or fewer."""
-    spans = points.agg(*[F.max(name) - F.min(name) for name in coordinates]).first()
+def _finest_grid(points: DataFrame, axes: Sequence[str]) -> Column:
+    """A point's cell in the finest of several grids that has MAX_CELLS occupied cells or fewer."""
+    spans = points.agg(*[F.max(axis) - F.min(axis) for axis in axes]).first()
     span = round(max(span or 0.0 for span in spans), DECIMALS) or 1.0
 
-    def cell(width: Column) -> Column:
-        return F.xxhash64(*[F.floor(F.col("_point")[axis] / width) for axis in range(len(coordinates))])
+    def cell(width: Column | float) -> Column:
+        return F.xxhash64(*[F.floor(F.col(axis) / width) for axis in axes])
 
-    widths = double_array(span / 1.5**level for level in range(GRID_LEVELS))
+    # A sketch counts exactly up to several thousand cells, and stays small however many more there are.
     grids = (
-        points.withColumn("_width", F.explode(widths))
+        points.withColumn("_width", F.explode(double_array(span / 1.5**level for level in range(GRID_LEVELS))))
         .groupBy("_width")
-        .agg(F.approx_count_distinct(cell(F.col("_width"))))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg(cell(F.col("_width")))))
     )
-    return cell(F.lit(min((width for width, cells in grids.collect() if cells <= MAX_CELLS), default=span)))
+    return cell(min((width for width, cells in grids.collect() if cells <= MAX_CELLS), default=span))
 
 
-def _refine(points: DataFrame, centres: np.ndarray, clusters: int) -> tuple[Column, list[Row]]:
+def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray, clusters: int) -> tuple[Column, list[Row]]:
     """Move centres to the means of their points. While there are too few, split the widest cluster."""
-    dimensions = centres.shape[1]
     for done in range(1, REFINEMENTS + 2 * clusters):
-        distances = F.array(*[_squared_distance(double_array(centre), dimensions) for centre in centres])
+        distances = F.array(*[_squared_distance(axes, list(map(double_literal, centre))) for centre in centres])
         nearest = F.array_position(distances, F.array_min(distances))
-        groups = _summarise(points, nearest, dimensions)
+        groups = _summarise(points, axes, nearest)
         centres = _means(groups)
-        divisible = [group for group in groups if group.lowest != group.highest]
-        if len(groups) < clusters and divisible:
-            widest = max(divisible, key=lambda group: group.size * group.variance)
-            others = np.delete(centres, groups.index(widest), axis=0)
-            centres = np.vstack([others, widest.lowest, widest.highest])
+        widest = max(groups, key=lambda group: group.size * group.variance)
+        if len(groups) < clusters and widest.variance > 0:
+            ends = points.where(nearest == widest.label).agg(F.min(F.array(*axes)), F.max(F.array(*axes)))
+            centres = np.vstack([np.delete(centres, groups.index(widest), axis=0), *ends.first()])
         elif done >= REFINEMENTS:
             break
     return nearest, groups
 
 
-def _summarise(points: DataFrame, label: Column, dimensions: int) -> list[Row]:
-    """One row per grid cell or cluster, in the order of their lowest points."""
-    axes = [F.col("_point")[axis] for axis in range(dimensions)]
+def _summarise(points: DataFrame, axes: Sequence[str], label: Column) -> list[Row]:
+    """One row per grid cell or cluster, in the order of their means."""
     groups = points.groupBy(label.alias("label")).agg(
         F.count("*").alias("size"),
-        F.array(*[F.avg(axis) for axis in axes]).alias("mean"),
-        total(F.var_pop(axis) for axis in axes).alias("variance"),
-        F.min("_point").alias("lowest"),
-        F.max("_point").alias("highest"),
+        F.array(*map(F.avg, axes)).alias("mean"),
+        F.expr(" + ".join(f"var_pop({axis})" for axis in axes)).alias("variance"),
     )
-    return sorted(groups.collect(), key=lambda group: group.lowest)
+    return sorted(groups.collect(), key=lambda group: np.round(group.mean, DECIMALS).tolist())
 
 
 def _means(groups: list[Row]) -> np.ndarray:
     return np.array([group.mean for group in groups]).round(DECIMALS + 2)
 
 
-def _squared_distance(centre: Column, dimensions: int) -> Column:
-    gaps = [F.col("_point")[axis] - centre[axis] for axis in range(dimensions)]
-    return total(gap * gap for gap in gaps)
+def _squared_distance(axes: Sequence[str], centre: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"pow({axis} - {place}, 2)" for axis, place in zip(axes, centre)))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.functions.arrays import dot, double_array
+from sparrowmill.functions.arrays import double_literal
 from sparrowmill.models.matrices import to_matrix
 
 
@@ -20,11 +20,12 @@ def principal_components(df: DataFrame, vector: Column, names: Sequence[str]) ->
     """
     mean, covariance = _moments(df.select(vector.alias("vector")))
     axes = np.linalg.eigh(covariance).eigenvectors.T[::-1]
+    centred = [f"(_vector[{place}] - {double_literal(value)})" for place, value in enumerate(mean)]
     coordinates = dict.fromkeys(names, F.lit(0.0))
     for name, axis in zip(names, axes):
-        axis = axis * np.sign(axis[np.abs(axis).argmax()])
-        coordinates[name] = dot(vector, double_array(axis)) - float(mean @ axis)
-    return df.withColumns(coordinates)
+        weights = map(double_literal, axis * np.sign(axis[np.abs(axis).argmax()]))
+        coordinates[name] = F.expr(" + ".join(f"{entry} * {weight}" for entry, weight in zip(centred, weights)))
+    return df.withColumn("_vector", vector).withColumns(coordinates).drop("_vector")
 
 
 def _moments(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -32,9 +33,10 @@ def _moments(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     Products are taken around one of the vectors, so a large common offset costs no precision.
     """
-    anchor = vectors.agg(F.min("vector")).first()[0]
-    if anchor is None:
+    first = vectors.first()
+    if first is None:
         return np.zeros(0), np.zeros((0, 0))
+    anchor = first.vector
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((len(anchor) + 1, len(anchor) + 1))

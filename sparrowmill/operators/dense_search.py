@@ -16,14 +16,13 @@ from sparrowmill.functions.arrays import dot
 from sparrowmill.functions.values import constant
 from sparrowmill.models.matrices import to_lists, to_matrix, unit_rows
 from sparrowmill.models.similarity import dense_scorer, top_entries
-from sparrowmill.operators.neighbours import Ranking, find_neighbours
+from sparrowmill.operators.neighbours import MAX_CELLS, Ranking, find_neighbours
 from sparrowmill.operators.ordering import first_rows
-from sparrowmill.operators.sampling import draw_rows
+from sparrowmill.operators.sampling import sample_rows
 from sparrowmill.sources.scratch import checkpoint
 from sparrowmill.sources.tables import literal_rows
 
 DECIMALS = 12
-MAX_PIVOTS = 65536
 TRIAL_QUERIES = 256
 TILE_ROWS = 4096
 ROWS_AT_ONCE = 256
@@ -64,17 +63,17 @@ def approximate_neighbours(
     """
 
     def find_matches(entries: DataFrame, ranking: Ranking) -> DataFrame:
-        entries = checkpoint(entries)
         size = entries.count()
-        if size <= TRIAL_QUERIES:
-            return ranking.within_tiles(entries.withColumn("cell", F.lit(0)), ["cell"])
-        cells = min(2 * math.isqrt(size), MAX_PIVOTS)
-        drawn = draw_rows(entries, "item", cells + TRIAL_QUERIES, seed=0).select("sample_pos", "vector")
-        sample = unit_rows(to_matrix(drawn.toArrow().sort_by("sample_pos")["vector"])).astype(np.float32)
-        pivots = entries.sparkSession.sparkContext.broadcast(sample[:cells])
-        probes = _probes_needed(entries, pivots, sample[cells:], ranking.count, recall)
-        tiles = _tiles(checkpoint(_with_cells(entries, pivots, probes)), tile_rows)
-        return ranking.within_tiles(tiles, ["cell", "asks_part", "answers_part"])
+        entries = entries.withColumn("size", F.lit(1))
+        if size <= 2 * TRIAL_QUERIES:
+            return ranking.within_tiles(entries.withColumn("tile", F.lit(0)))
+        drawn = sample_rows(entries, "item", min(2 * math.isqrt(size), MAX_CELLS) + TRIAL_QUERIES, seed=0)
+        sample = unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"])).astype(np.float32)
+        pivots = entries.sparkSession.sparkContext.broadcast(sample[TRIAL_QUERIES:])
+        probes = _probes_needed(entries, pivots, sample[:TRIAL_QUERIES], ranking.count, recall)
+        placed = checkpoint(_with_cells(entries, pivots, probes)).withColumn("cell", F.explode("cells"))
+        answers_at_home = placed.withColumn("answers", F.col("cell") == F.col("cells")[0])
+        return ranking.within_cells(answers_at_home, len(sample) - TRIAL_QUERIES, tile_rows)
 
     return find_neighbours(vectors, Ranking(dense_scorer, count + 1, DECIMALS), find_matches)
 
@@ -87,7 +86,7 @@ def _probes_needed(entries: DataFrame, pivots: Broadcast, trials: np.ndarray, co
         for batch in batches:
             directions = unit_rows(to_matrix(batch["vector"]))
             cosines = trials @ directions.T
-            trial, row = top_entries(cosines, count, np.full(len(trials), -np.inf))
+            trial, row = top_entries(cosines, count, np.full(len(trials), -np.inf), DECIMALS)
             cell = _nearest_pivots(directions[row], pivots.value, 1)[:, 0]
             yield pa.record_batch({"trial": trial, "cosine": cosines[trial, row], "away": cell_rank[trial, cell]})
 
@@ -107,18 +106,3 @@ def _with_cells(entries: DataFrame, pivots: Broadcast, probes: int) -> DataFrame
         return to_lists(_nearest_pivots(unit_rows(to_matrix(vectors)), pivots.value, probes))
 
     return entries.withColumn("cells", F.arrow_udf(nearest, "array<bigint>")("vector"))
-
-
-def _tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Vectors answer in their first cell and ask in all; a crowded cell is cut into a grid of tiles."""
-    members = entries.withColumns({"cell": F.col("cells")[0], "asks": F.lit(False)})
-    visitors = entries.where("asks").withColumns({"cell": F.explode("cells"), "answers": F.lit(False)})
-    rows = members.unionByName(visitors).drop("cells")
-    parts = [F.ceil(F.count_if(role) / tile_rows).alias(f"{role}_parts") for role in ("asks", "answers")]
-    one_per_pivot = rows.groupBy("cell").agg(*parts).where(F.least("asks_parts", "answers_parts") > 0)
-    rows = rows.join(F.broadcast(one_per_pivot), "cell")
-    for role in ("asks", "answers"):
-        own_part = F.array(F.pmod(F.xxhash64("item"), f"{role}_parts"))
-        all_parts = F.sequence(F.lit(0), F.col(f"{role}_parts") - 1)
-        rows = rows.withColumn(f"{role}_part", F.explode(F.when(F.col(role), own_part).otherwise(all_parts)))
-    return rows

@@ -1,33 +1,50 @@
-"""Skip-gram word vectors."""
+"""Skip-gram word vectors, with the model as a distributed table.
+
+Spark's own Word2Vec reads the whole text on every pass and holds the whole model on one machine. But the
+objective depends on the text only through how often each word stands near each other one. So here the text
+is read once, into counted pairs, and the passes run over those.
+
+The pairs are cut into a grid of tiles by word and by context, which also spreads the pairs of a very
+common word. Each vector travels to the tiles that use it, is trained there for some passes, and its
+copies are then averaged. Nothing is collected or broadcast, so the vocabulary has no limit.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.operators.joins import salted_lookup
+from sparrowmill.models.matrices import to_lists, to_matrix
+from sparrowmill.models.skip_gram import Side, train_tile
+from sparrowmill.session import side_by_side
 from sparrowmill.sources.scratch import checkpoint
-from sparrowmill.sources.tables import literal_rows
 
-TOKENS_PER_TASK = 20_000
+# Every word has one vector for each of the two roles that it can have in a pair.
+ROLES = ("centre", "context")
+MIN_TILE_PAIRS, MAX_TILE_PAIRS = 20_000, 400_000
+INITIAL_SPREAD = 0.08
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """``max_trained_words`` bounds the model that Spark's Word2Vec sends to every task on every pass."""
+    """A vector moves by ``first_step`` in the first pass, and by linearly less in the later ones."""
 
     dimensions: int = 100
     window: int = 5
     min_count: int = 3
+    negatives: int = 20
     passes: int = 50
+    passes_per_merge: int = 10
+    first_step: float = 0.3
     seed: int = 42
-    max_trained_words: int = 500_000
 
 
 def word_counts(sentences: DataFrame) -> DataFrame:
@@ -35,67 +52,92 @@ def word_counts(sentences: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def learn_embeddings(sentences: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
-    """word, occurrences and embedding for every word of the stored ``words`` arrays that recurs enough.
+def pair_weights(sentences: DataFrame, window: int) -> DataFrame:
+    """The hashes of a centre and a context word, and their ``weight``.
 
-    If there are more such words than the model may hold, the most frequent are trained, and each of
-    the others gets the mean vector of the trained words around it, through a join.
+    Adjacent words count ``window`` times and those at the window's edge once, as they do on average when
+    each word draws its own window size.
     """
-    vocabulary = checkpoint(word_counts(sentences).where(F.col("occurrences") >= settings.min_count))
-    # N tokens can't show more than sqrt(2N) different frequencies.
-    spectrum = sorted(vocabulary.groupBy("occurrences").count().collect(), reverse=True)
-    if not spectrum:
-        return literal_rows(sentences.sparkSession, [], "word string, occurrences bigint, embedding array<float>")
-    words = tokens = threshold = 0
-    for occurrences, count in spectrum:
-        if words + count > settings.max_trained_words:
-            break
-        words, tokens, threshold = words + count, tokens + occurrences * count, occurrences
-    if not words:
-        raise ValueError(f"more than {settings.max_trained_words} words tie for the highest frequency")
-
-    vectors = _train(sentences, settings, threshold, tokens)
-    if threshold > spectrum[-1].occurrences:
-        rare = vocabulary.where(F.col("occurrences") < threshold).select("word")
-        vectors = vectors.unionByName(_from_context(rare, sentences, vectors, settings.window))
-    embedding = vector_to_array("vector", "float32").alias("embedding")
-    return vocabulary.join(vectors, "word").select("word", "occurrences", embedding)
-
-
-def _train(sentences: DataFrame, settings: SkipGram, min_count: int, tokens: int) -> DataFrame:
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    estimator = Word2Vec(
-        inputCol="words",
-        vectorSize=settings.dimensions,
-        windowSize=settings.window,
-        minCount=min_count,
-        maxIter=settings.passes,
-        numPartitions=min(cores, math.ceil(tokens / TOKENS_PER_TASK)),
-        seed=settings.seed,
+    offset = F.col("offset")
+    return (
+        sentences.select(F.transform("words", lambda word: F.xxhash64(word)).alias("ids"))
+        .select("ids", F.posexplode("ids").alias("place", "centre"))
+        .withColumn("offset", F.explode(F.array_remove(F.sequence(F.lit(-window), F.lit(window)), 0)))
+        .withColumn("context", F.get("ids", F.col("place") + offset))
+        .dropna(subset="context")
+        .groupBy(*ROLES)
+        .agg(F.sum(window + 1 - F.abs(offset)).alias("weight"))
     )
-    return estimator.fit(sentences).getVectors()
-
-
-def _from_context(rare: DataFrame, sentences: DataFrame, trained: DataFrame, window: int) -> DataFrame:
-    """Mean vectors of the words' trained neighbours; the mean of all vectors for a word that has none."""
-    place = F.col("place")
-    start = F.greatest(place - window, F.lit(0))
-    around = F.slice("words", start + 1, place + window + 1 - start)
-    company = checkpoint(
-        sentences.select("words", F.posexplode("words").alias("place", "word"))
-        .select("word", F.explode(around).alias("neighbour"))
-        .groupBy("word", "neighbour")
-        .count()
-        .join(rare, "word")
-    )
-    means = (
-        salted_lookup(company, trained.withColumnRenamed("word", "neighbour"), ["neighbour"], ["word"])
-        .groupBy("word")
-        .agg(_mean_vector(F.col("count")).alias("vector"))
+
+
+def learn_embeddings(sentences: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
+    """word, occurrences and embedding for every word of the stored ``words`` arrays that recurs enough."""
+    recurring = word_counts(sentences).where(F.col("occurrences") >= settings.min_count)
+    vocabulary, pairs = side_by_side(
+        sentences.sparkSession,
+        lambda: checkpoint(recurring.withColumn("id", F.xxhash64("word"))),
+        lambda: checkpoint(pair_weights(sentences, settings.window)),
     )
-    overall = array_to_vector(F.lit(trained.agg(_mean_vector(F.lit(1))).first()[0].toArray()))
-    return rare.join(means, "word", "left").withColumn("vector", F.coalesce("vector", overall))
+    rows, columns = _grid_shape(pairs.count(), sentences.sparkSession.sparkContext.defaultParallelism)
 
+    def tile_of(centre: str, context: str) -> Column:
+        return (F.pmod(centre, F.lit(rows)) * columns + F.pmod(context, F.lit(columns))).cast("int")
 
-def _mean_vector(weight: Column) -> Column:
-    return Summarizer.mean(F.col("vector"), weight.cast("double"))
+    pairs = pairs.withColumn("tile", tile_of(*ROLES))
+    uses = pairs.unpivot("tile", ROLES, "role", "id").groupBy("role", "id").agg(F.collect_set("tile").alias("tiles"))
+    vectors = (
+        vocabulary.select(F.explode(F.lit(list(ROLES))).alias("role"), "id")
+        .join(uses, ["role", "id"], "left")
+        .withColumns({"tiles": F.coalesce("tiles", F.array(tile_of("id", "id"))), "vector": _random_vector(settings)})
+    )
+    for first in range(0, settings.passes, settings.passes_per_merge):
+        passes = range(first, min(first + settings.passes_per_merge, settings.passes))
+        vectors = checkpoint(_train(pairs, vectors, rows * columns, passes, settings))
+    centres = vectors.where(F.col("role") == "centre")
+    return vocabulary.join(centres, "id").select("word", "occurrences", F.col("vector").alias("embedding"))
+
+
+def _grid_shape(pairs: int, cores: int) -> tuple[int, int]:
+    """A near-square grid of tiles that fit a task and, where there is enough work, occupy all cores."""
+    tiles = max(math.ceil(pairs / MAX_TILE_PAIRS), min(cores, pairs // MIN_TILE_PAIRS), 1)
+    rows = math.isqrt(tiles)
+    return rows, math.ceil(tiles / rows)
+
+
+def _random_vector(settings: SkipGram) -> Column:
+    def entry(axis: Column) -> Column:
+        return (F.xxhash64(F.lit(settings.seed), "role", "id", axis) * (INITIAL_SPREAD / 2**63)).cast("float")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(settings.dimensions)), entry)
+
+
+def _train(pairs: DataFrame, vectors: DataFrame, tiles: int, passes: range, settings: SkipGram) -> DataFrame:
+    """Run the passes in every tile, and average each vector's copies by the weight of their pairs."""
+    step_lengths = [settings.first_step * (1 - number / settings.passes) for number in passes]
+
+    def train(key, tile_pairs, copies):
+        parts = [copies.filter(pc.field("role") == role).sort_by("id") for role in ROLES]
+        places = [pc.index_in(tile_pairs[role], part["id"]) for role, part in zip(ROLES, parts)]
+        # A word that is too rare has no vector, and its pairs fall away here.
+        known = pa.table([*places, tile_pairs["weight"]], [*ROLES, "weight"]).drop_null()
+        centre, context, weight = (column.to_numpy() for column in known.columns)
+        copies = pa.concat_tables(parts)
+        centre_vectors, context_vectors = np.split(to_matrix(copies["vector"], np.float32), [len(parts[0])])
+        sides = Side(centre_vectors, centre, context, weight), Side(context_vectors, context, centre, weight)
+        random = np.random.default_rng([settings.seed, passes.start, key[0].as_py()])
+        train_tile(*sides, settings.negatives, step_lengths, random)
+        return (
+            copies.drop_columns("vector")
+            .append_column("vector", to_lists(np.vstack([side.vectors for side in sides])))
+            .append_column("mass", [np.concatenate([side.mass for side in sides]) + 1e-9])
+        )
+
+    copies = vectors.select(F.explode("tiles").alias("tile"), "role", "id", "vector")
+    pairs_by_tile, copies_by_tile = (df.repartitionById(tiles, "tile").groupBy("tile") for df in (pairs, copies))
+    mean = Summarizer.mean(array_to_vector(F.col("vector")), F.col("mass"))
+    return (
+        pairs_by_tile.cogroup(copies_by_tile)
+        .applyInArrow(train, "tile int, role string, id bigint, vector array<float>, mass double")
+        .groupBy("role", "id")
+        .agg(F.collect_list("tile").alias("tiles"), vector_to_array(mean, "float32").alias("vector"))
+    )

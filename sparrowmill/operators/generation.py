@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from sparrowmill.functions.arrays import best_label
 from sparrowmill.models.beams import BeamStepper
-from sparrowmill.operators.joins import fits_broadcast, salted_lookup
+from sparrowmill.operators.joins import fits_broadcast, split_lookup
 from sparrowmill.session import task_count
 from sparrowmill.sources.scratch import checkpoint
 
@@ -73,7 +73,7 @@ def _run_by_joins(states: DataFrame, followers: DataFrame, stepper: BeamStepper)
     for _ in range(states.agg(F.max("steps")).first()[0] or 0):
         needs = states.select(F.struct("*").alias("state"), F.explode(contexts).alias("context"))
         informed = (
-            salted_lookup(needs, followers, ["context"], ["state.search"], "left")
+            split_lookup(needs, followers, ["context"], "left")
             .groupBy("state.search")
             .agg(F.first("state").alias("state"), F.collect_list(entry).alias("known"))
         )

@@ -5,46 +5,48 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sparrowmill.session import side_by_side, task_count
 from sparrowmill.sources.tables import literal_rows
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2000
-# A key outside the heaviest 2000 holds under 0.05% of the rows and needs no salt.
-SALTED_KEYS = 2000
+# A key outside the heaviest 5000 holds under 0.02% of the rows, so it needs no special care.
+MAX_HOT_KEYS = 5000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor."""
-    sized = [field.name for field in df.schema if not isinstance(field.dataType, NumericType)]
-    text = F.concat_ws("", *[F.col(name).cast("string") for name in sized])
-    size = df.agg(F.sum(F.octet_length(text) + 16 * (len(df.columns) + 1))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    row_bytes = " + ".join(["16", *[_bytes_of(f"`{field.name}`", field.dataType) for field in df.schema]])
+    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Inner or left join to a table with one row per key.
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join to a table with one short row per key.
 
-    The table is broadcast if its measured size allows, and joined by ``salted_lookup`` otherwise.
-    Either side may be read twice, so pass stored data.
+    The table is broadcast if its measured size allows, and joined by ``split_lookup`` otherwise.
+    Either side may be read more than once, so pass stored data.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
-    return salted_lookup(rows, table, key, spread_by, how)
+    return split_lookup(rows, table, key, how)
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffled ``lookup`` that spreads the rows of hot keys over many tasks by their ``spread_by`` columns."""
-    rows, table = _salted(rows, table, _hot_keys(rows, key), spread_by, "_salt")
-    return rows.join(table, [*key, "_salt"], how).drop("_salt")
+def split_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` in a table of any size.
+
+    Only the table's rows for the hot keys, MAX_HOT_KEYS at most, are broadcast. The rows with these keys,
+    which in text are the majority, stay where they are, and the others are shuffled without any skew.
+    """
+    key, hot = list(key), _hot_keys(rows, key)
+    if hot is None:
+        return rows.join(table, key, how)
+    hot_rows, hot_table = (side.join(F.broadcast(hot), _is_hot(key), "left_semi") for side in (rows, table))
+    other_rows = rows.join(F.broadcast(hot), _is_hot(key), "left_anti")
+    return hot_rows.join(F.broadcast(hot_table), key, how).unionByName(other_rows.join(table, key, how))
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,25 +55,38 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     Each side of a hot key is cut into slices, and every pair of slices meets in a task of its own.
     Both sides are read twice, so pass stored data.
     """
-    hot_left, hot_right = side_by_side(
-        left.sparkSession, lambda: _hot_keys(left, key), lambda: _hot_keys(right, key)
-    )
+    spark = left.sparkSession
+    hot_left, hot_right = side_by_side(spark, lambda: _hot_keys(left, key), lambda: _hot_keys(right, key))
     left_slices, right_copies = _salted(left, right, hot_left, left.columns, "_left")
     right_slices, left_copies = _salted(right_copies, left_slices, hot_right, right.columns, "_right")
     slices = [*key, "_left", "_right"]
-    if hot_left is not None and hot_right is not None:
+    if hot_left is not None or hot_right is not None:
         # Small slices can give many matches, so their tasks must not be merged by input size.
-        tasks = task_count(left.sparkSession)
-        left_copies = left_copies.repartition(tasks, *slices)
-        right_slices = right_slices.repartition(tasks, *slices)
+        left_copies = left_copies.repartition(task_count(spark), *slices)
+        right_slices = right_slices.repartition(task_count(spark), *slices)
     return left_copies.join(right_slices, slices).drop("_left", "_right")
 
 
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about the bytes that a value takes in memory."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"(16 + coalesce(octet_length({value}), 0))"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *[_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type]])
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    if isinstance(data_type, ArrayType):
+        item = _bytes_of("item", data_type.elementType)
+        return f"coalesce(aggregate({value}, 24L, (bytes, item) -> bytes + {item}), 8)"
+    return "8"
+
+
 def _hot_keys(df: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The heaviest keys with the number of slices each needs, or None if no key is hot."""
     spark = df.sparkSession
     counts = df.groupBy(*key).count().where(F.col("count") > ROWS_PER_SALT)
-    heaviest = counts.orderBy(F.desc("count")).take(SALTED_KEYS)
+    heaviest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not heaviest:
         return None
     most_slices = 4 * task_count(spark)
@@ -79,6 +94,11 @@ def _hot_keys(df: DataFrame, key: Sequence[str]) -> DataFrame | None:
     return literal_rows(spark, rows, f"_key {df.select(*key).schema.simpleString()}, _slices int")
 
 
+def _is_hot(key: Sequence[str]) -> Column:
+    """Structs are equal if their nulls agree, so a null key can be hot too."""
+    return F.struct(*key) == F.col("_key")
+
+
 def _salted(
     sliced: DataFrame, copied: DataFrame, hot: DataFrame | None, spread_by: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +108,7 @@ def _salted(
     """
     if hot is None:
         return sliced.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
-    is_hot = F.struct(*hot.schema["_key"].dataType.names) == F.col("_key")
+    is_hot = _is_hot(hot.schema["_key"].dataType.names)
     slices = F.coalesce("_slices", F.lit(1))
     one_slice = F.pmod(F.xxhash64(*spread_by), slices).cast("int")
     all_slices = F.explode(F.sequence(F.lit(0), slices - 1))

@@ -7,39 +7,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparrowmill.functions.values import sum_or_zero
+from sparrowmill.operators.grouping import group_by_levels, group_constants
 from sparrowmill.operators.quantiles import long_values
-from sparrowmill.sources.tables import literal_rows
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column with its type, null counts and exact number of distinct values, in one scan."""
     figures = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(column).alias("non_null_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-        )
+        f"named_struct('column_name', '{column}', 'data_type', '{data_type}', 'row_count', count(*), "
+        f"'non_null_count', count(`{column}`), 'null_count', count(*) - count(`{column}`), "
+        f"'distinct_count', count(DISTINCT `{column}`))"
         for column, data_type in df.dtypes
     ]
-    profile = df.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    profile = df.agg(F.array(*map(F.expr, figures)).alias("columns")).select(F.inline("columns"))
     return profile.withColumn("is_constant", F.col("distinct_count") == 1)
 
 
 def date_ranges(df: DataFrame, columns: Sequence[str], parse: Callable[[Column], Column]) -> DataFrame:
     """Per raw date column: its first and last day, and how many values are valid, invalid and null."""
-    cells = df.unpivot([], list(columns), "column_name", "raw").withColumn("day", parse(F.col("raw")))
-    found = cells.groupBy("column_name").agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.count("day").alias("valid_count"),
-        (F.count("raw") - F.count("day")).alias("invalid_count"),
-        (F.count("*") - F.count("raw")).alias("null_count"),
+    raw, day = F.col("raw"), F.col("day")
+    # A date column has few distinct values, so they are counted first and parsed once each.
+    cells = df.unpivot([], list(columns), "column_name", "raw").groupBy("column_name", "raw").count()
+    kinds = {"valid": day.isNotNull(), "invalid": day.isNull() & raw.isNotNull(), "null": raw.isNull()}
+    return group_by_levels(cells.withColumn("day", parse(raw)), {"column_name": columns}).agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        *[sum_or_zero(F.when(is_such, F.col("count"))).alias(f"{kind}_count") for kind, is_such in kinds.items()],
     )
-    names = literal_rows(df.sparkSession, zip(columns), "column_name string")
-    return names.join(found, "column_name", "left").fillna(0)
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFrame:
@@ -48,28 +43,18 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFr
     The last bin holds the maximum. A constant column is given a range of 1 around its value.
     """
     extremes = df.agg(*[F.array(F.min(column), F.max(column)).cast("array<double>") for column in columns])
-    spans = [
-        (column, low, high) if low < high else (column, low - 0.5, high + 0.5)
+    spans = {
+        (column,): [low, high] if low < high else [low - 0.5, high + 0.5]
         for column, (low, high) in zip(columns, extremes.first())
         if low is not None
-    ]
-    ranges = literal_rows(df.sparkSession, spans, "column_name string, low double, high double")
-    low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
+    }
+    values = long_values(df, columns)
+    span = group_constants(values, ["column_name"], spans, "array<double>")
+    low, width, number = span[0], span[1] - span[0], F.col("bin")
     bin_of_value = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, width)), F.lit(bins - 1))
-    counts = (
-        long_values(df, columns)
-        .join(F.broadcast(ranges), "column_name")
-        .groupBy("column_name", bin_of_value.cast("int").alias("bin"))
-        .count()
-    )
-    return (
-        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(counts, ["column_name", "bin"], "left")
-        .select(
-            "column_name",
-            "bin",
-            (low + number * width / bins).alias("lower_edge"),
-            (low + (number + 1) * width / bins).alias("upper_edge"),
-            F.zeroifnull("count").alias("count"),
-        )
+    levels = {"column_name": [column for (column,) in spans], "bin": range(bins)}
+    return group_by_levels(values.withColumn("bin", bin_of_value.cast("int")), levels).agg(
+        (low + number * width / bins).alias("lower_edge"),
+        (low + (number + 1) * width / bins).alias("upper_edge"),
+        F.count("value").alias("count"),
     )

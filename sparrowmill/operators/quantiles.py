@@ -1,22 +1,20 @@
-"""Exact quartiles, summary statistics and outlier fences.
+"""Exact quartiles, summary statistics and outlier fences, by scans alone.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task. Here values are counted
-first and then ranked across the cluster, so only the values next to a quartile reach the last step.
 The operators take long tables, as ``long_values`` makes them, with the numbers in a ``value`` column.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sparrowmill.functions.values import all_of, sum_or_zero, weighted_mean
-from sparrowmill.operators.ordering import running_totals
-from sparrowmill.sources.scratch import checkpoint
-from sparrowmill.sources.tables import literal_rows
+from sparrowmill.functions.values import all_of
+from sparrowmill.operators.grouping import Group, Levels, group_by_levels, group_constants
+from sparrowmill.operators.selection import Distribution
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 OUTLIER_FACTOR = 3.0
@@ -41,33 +39,24 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return numbers.unpivot(list(keep), list(columns), "column_name", "value").dropna(subset="value")
 
 
-def quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """q1, median and q3 per group, linearly interpolated, from one row per value with its ``count``."""
-    ranked = running_totals(counts, ["value"], {"reached": F.col("count")}, by)
-    return (
-        ranked.groupBy(*by, "reached_total")
-        .agg(*[_quantile(share).alias(name) for name, share in QUARTILES.items()])
-        .drop("reached_total")
-    )
-
-
-def _quantile(share: float) -> Column:
-    position = (F.col("reached_total") - 1) * share
-    below = F.min(F.when(F.col("reached") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("reached") > F.ceil(position), F.col("value")))
-    return below + (above - below) * (position - F.floor(position))
-
-
-def _fence_columns(factor: float) -> tuple[Column, Column]:
-    reach = (F.col("q3") - F.col("q1")) * factor
-    return F.col("q1") - reach, F.col("q3") + reach
+def quartiles(values: DataFrame, by: Sequence[str]) -> dict[Group, dict[str, float]]:
+    """q1, median and q3 of each of a few groups, linearly interpolated between the two nearest values."""
+    distribution = Distribution(values, by)
+    places = {group: [(size - 1) * share for share in QUARTILES.values()] for group, size in distribution.sizes.items()}
+    ranks = {group: [side(place) for place in places[group] for side in (math.floor, math.ceil)] for group in places}
+    return {
+        group: {
+            name: below + (above - below) * (place % 1)
+            for name, place, below, above in zip(QUARTILES, places[group], nearest[::2], nearest[1::2])
+        }
+        for group, nearest in distribution.values_at(ranks).items()
+    }
 
 
 def exact_fences(values: DataFrame, factor: float = OUTLIER_FACTOR) -> Fences:
     """Fences that lie ``factor`` interquartile ranges outside each column's quartiles."""
-    counts = values.groupBy("column_name", "value").count()
-    per_column = quartiles(counts, ["column_name"]).select("column_name", *_fence_columns(factor))
-    return Fences({column: (low, high) for column, low, high in per_column.collect()})
+    found = quartiles(values, ["column_name"])
+    return Fences({column: _fences(own["q1"], own["q3"], factor) for (column,), own in found.items()})
 
 
 def drop_outliers(df: DataFrame, columns: Sequence[str], factor: float = OUTLIER_FACTOR) -> DataFrame:
@@ -76,40 +65,28 @@ def drop_outliers(df: DataFrame, columns: Sequence[str], factor: float = OUTLIER
     return df.where(all_of(fences.admit(column) for column in columns))
 
 
-def describe(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and quartiles per group of counted values."""
-    counts = checkpoint(counts)
-    value, weight, size = F.col("value"), F.col("count"), F.sum("count")
-    # The median lies within one standard deviation of the mean, so squares around it don't cancel.
-    shifted = value - F.col("median")
-    squares = F.sum(shifted * shifted * weight) - F.sum(shifted * weight) ** 2 / size
-    return (
-        counts.join(quartiles(counts, by), list(by))
-        .groupBy(*by, *QUARTILES)
-        .agg(
-            size.alias("value_count"),
-            weighted_mean(value, weight).alias("mean"),
-            F.sqrt(F.try_divide(squares, size - 1)).alias("std"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
-        .select(*by, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
+def describe(values: DataFrame, levels: Levels) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and quartiles for each combination of the levels."""
+    return _beside_quartiles(values, levels, quartiles(values, list(levels))).agg(
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean"),
+        # Measured from the median, the spread loses no digits to a large common offset.
+        F.stddev_samp(F.col("value") - F.col("median")).alias("std"),
+        F.min("value").alias("min_value"),
+        *[F.max(name).alias(name) for name in QUARTILES],
+        F.max("value").alias("max_value"),
     )
 
 
-def box_plots(counts: DataFrame, by: Sequence[str], whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers drawn in to the data, and the number of values beyond them, per group."""
-    counts = checkpoint(counts)
+def box_plots(values: DataFrame, levels: Levels, whisker: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers drawn in to the data, and the number of values beyond them, for the same groups."""
     value = F.col("value")
-    low, high = _fence_columns(whisker)
-    return (
-        counts.join(quartiles(counts, by), list(by))
-        .groupBy(*by, *QUARTILES)
-        .agg(
-            F.least(F.min(F.when(value >= low, value)), "q1").alias("low_whisker"),
-            F.greatest(F.max(F.when(value <= high, value)), "q3").alias("high_whisker"),
-            sum_or_zero(F.when(~value.between(low, high), F.col("count"))).alias("outliers"),
-        )
+    low, high = _fences(F.col("q1"), F.col("q3"), whisker)
+    return _beside_quartiles(values, levels, quartiles(values, list(levels))).agg(
+        *[F.max(name).alias(name) for name in QUARTILES],
+        F.min(F.least(F.when(value >= low, value), "q1")).alias("low_whisker"),
+        F.max(F.greatest(F.when(value <= high, value), "q3")).alias("high_whisker"),
+        F.count_if(~value.between(low, high)).alias("outliers"),
     )
 
 
@@ -118,25 +95,27 @@ def approximate_fences(
 ) -> DataFrame:
     """Sketched quartiles and fences per column, with the exact number of values beyond these fences.
 
-    A quartile's rank is off by at most ``1 / accuracy`` of the values. It takes two scans and shuffles
-    one sketch per task.
+    A quartile's rank is off by at most ``1 / accuracy`` of the values. Finding the fences takes a single scan.
     """
     sketches = [F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], accuracy) for column in columns]
-    estimates = [(column, *(pair or (None, None))) for column, pair in zip(columns, df.agg(*sketches).first())]
-    low, high = _fence_columns(factor)
-    fences = literal_rows(df.sparkSession, estimates, "column_name string, q1 double, q3 double")
-    counts = (
-        long_values(df, columns)
-        .join(F.broadcast(fences), "column_name")
-        .groupBy("column_name")
-        .agg(F.count("*").alias("values"), F.count_if(~F.col("value").between(low, high)).alias("beyond"))
-    )
-    return fences.join(counts, "column_name", "left").select(
-        "column_name",
-        F.zeroifnull("values").alias("value_count"),
-        "q1",
-        "q3",
-        low.alias("low_fence"),
-        high.alias("high_fence"),
-        F.zeroifnull("beyond").alias("outliers"),
+    pairs = zip(columns, df.agg(*sketches).first())
+    estimates = {(column,): {"q1": pair[0], "q3": pair[1]} for column, pair in pairs if pair}
+    low, high = _fences(F.col("q1"), F.col("q3"), factor)
+    return _beside_quartiles(long_values(df, columns), {"column_name": columns}, estimates).agg(
+        F.count("value").alias("value_count"),
+        F.max("q1").alias("q1"),
+        F.max("q3").alias("q3"),
+        F.max(low).alias("low_fence"),
+        F.max(high).alias("high_fence"),
+        F.count_if(~F.col("value").between(low, high)).alias("outliers"),
     )
+
+
+def _fences(q1: Column | float, q3: Column | float, factor: float) -> tuple:
+    reach = (q3 - q1) * factor
+    return q1 - reach, q3 + reach
+
+
+def _beside_quartiles(values: DataFrame, levels: Levels, found: dict[Group, dict[str, float]]) -> GroupedData:
+    own = group_constants(values, list(levels), found, "struct<q1: double, median: double, q3: double>")
+    return group_by_levels(values.withColumn("own", own).select(*levels, "value", "own.*"), levels)

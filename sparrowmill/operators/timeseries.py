@@ -7,7 +7,7 @@ be hot and a series fits a task. All operators partition by the key alone and sh
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -79,12 +79,13 @@ class DailySeries:
         split = F.when(F.row_number().over(self.in_order) <= train_rows, "train").otherwise("test")
         return df.withColumns({"split": split, "train_rows": train_rows})
 
-    def per_key(self, df: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-        """Apply ``compute`` to each series in day order; the result has the key and then ``schema``."""
+    def per_key(
+        self, df: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str, also_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Apply ``compute`` to each series, or each part of it, in day order; returns the key and ``schema``."""
         key, day = self.key, self.day
 
         def with_key(rows):
             return compute(rows.sort_values(day, ignore_index=True)).assign(**{key: rows[key].iloc[0]})
 
-        key_type = df.schema[key].dataType.simpleString()
-        return df.groupBy(key).applyInPandas(with_key, f"{key} {key_type}, {schema}")
+        return df.groupBy(key, *also_by).applyInPandas(with_key, f"{key} {dict(df.dtypes)[key]}, {schema}")

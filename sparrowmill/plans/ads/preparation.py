@@ -50,7 +50,7 @@ def run_preparation(spark: SparkSession, users_csv: str, out_dir: str, seed: int
     """Write the train and test sets, the scaler fitted on the first, and the users that were set aside."""
     outputs = OutputFolder(spark, out_dir)
     users = read_export(spark, users_csv, "ad_users")
-    labelled = checkpoint(stratified_split(users.where(is_labelled()), "user_id", LABEL, TEST_SHARE, seed))
+    labelled = stratified_split(checkpoint(users.where(is_labelled())), "user_id", LABEL, TEST_SHARE, seed)
     is_train = F.col("split") == "train"
     scaler = fit_scaler(labelled.where(is_train))
     prepared = with_features(labelled, scaler)

@@ -1,11 +1,7 @@
-"""One model per coin: choosing features, forecasting the next day and ranking the models.
-
-The coins are spread over the cluster, and each is fitted in the task that already holds its features.
-"""
+"""One model per coin: choosing features, forecasting the next day and ranking the models."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,9 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparrowmill.models.forest import fit_forest
 from sparrowmill.models.linear import fit_lasso, fit_ridge
 from sparrowmill.operators.metrics import regression_scores
+from sparrowmill.operators.regression import SeriesRegression
 from sparrowmill.plans.coins.analysis import COINS
 from sparrowmill.plans.coins.features import (
     CHOSEN_FEATURES,
@@ -33,12 +29,14 @@ from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.sources.tables import read_for_parsing, read_table
 
 MIN_TRAIN_ROWS = 20
-MODELS = {
+LINEAR_MODELS = {
     "linear": partial(fit_ridge, penalty=0.0),
     "ridge": partial(fit_ridge, penalty=1.0),
     "lasso": partial(fit_lasso, penalty=1e-4),
-    "forest": partial(fit_forest, trees=100, seed=42),
 }
+FOREST = {"trees": 100, "seed": 42}
+NEXT_PRICE = SeriesRegression(COINS, CHOSEN_FEATURES, TARGET)
+NEXT_RETURN = SeriesRegression(COINS, [name for name in CHOSEN_FEATURES if name != "log_price"], "log_return")
 CANDIDATE_FEATURES = [
     *("log_price", "log_volume", "log_trend", "log_variance", "log_skew", "lag_1"),
     *("volume_trend", "volume_variance", "volume_skew", "is_holiday", "weekday_sin", "weekday_cos"),
@@ -51,33 +49,6 @@ def _with_enough_history(features: DataFrame) -> DataFrame:
     return model_rows(features).where(F.col("train_rows") >= MIN_TRAIN_ROWS)
 
 
-def _on_train_rows(
-    features: DataFrame, columns: Sequence[str], compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    train = _with_enough_history(features).where(F.col("split") == "train")
-    return COINS.per_key(train.select(*DAY_KEY, *columns), compute, schema)
-
-
-def forecast(
-    features: DataFrame, models: Sequence[str], inputs: Sequence[str] = CHOSEN_FEATURES, target: str = TARGET
-) -> DataFrame:
-    """Fit the named models on each coin's train rows and forecast all its rows, one column per model.
-
-    Every forecast is one step ahead: it uses the row's real features, never an earlier forecast.
-    """
-    fitters, inputs = {name: MODELS[name] for name in models}, list(inputs)
-
-    def fit_and_predict(rows: pd.DataFrame) -> pd.DataFrame:
-        matrix, is_train = rows[inputs].to_numpy(float), (rows["split"] == "train").to_numpy()
-        train = matrix[is_train], rows[target].to_numpy()[is_train]
-        forecasts = {name: fit(*train).predict(matrix) for name, fit in fitters.items()}
-        return rows[["data_date", "split", target]].assign(**forecasts)
-
-    schema = ", ".join(["data_date date", "split string", *[f"{name} double" for name in (target, *models)]])
-    rows = _with_enough_history(features).select(*DAY_KEY, "split", *inputs, target)
-    return COINS.per_key(rows, fit_and_predict, schema)
-
-
 def _test_days(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(F.col("split") == "test").drop("split")
 
@@ -93,36 +64,32 @@ def feature_correlations(features: DataFrame) -> DataFrame:
         varying = np.where(np.ptp(matrix, axis=0) < CONSTANT_BELOW, np.nan, matrix)
         return pairs.assign(correlation=np.corrcoef(varying, rowvar=False)[first, second])
 
-    schema = "feature_a string, feature_b string, correlation double"
-    return _on_train_rows(features, names, correlate, schema).withColumn(
-        "is_redundant", F.zeroifnull(F.abs("correlation")) > REDUNDANT_ABOVE
-    )
-
+    train = _with_enough_history(features).where(F.col("split") == "train").select(*DAY_KEY, *names)
+    correlations = COINS.per_key(train, correlate, "feature_a string, feature_b string, correlation double")
+    return correlations.withColumn("is_redundant", F.zeroifnull(F.abs("correlation")) > REDUNDANT_ABOVE)
 
-def feature_importances(features: DataFrame, inputs: Sequence[str] = CANDIDATE_FEATURES) -> DataFrame:
-    """Each coin's features ranked by their share in what its forest explains."""
-    fit, inputs = MODELS["forest"], list(inputs)
 
-    def weigh(rows: pd.DataFrame) -> pd.DataFrame:
-        forest = fit(rows[inputs].to_numpy(float), rows[TARGET].to_numpy())
-        return pd.DataFrame({"feature": inputs, "importance": forest.importances})
-
-    weights = _on_train_rows(features, [*inputs, TARGET], weigh, "feature string, importance double")
+def feature_importances(features: DataFrame) -> DataFrame:
+    """Each coin's candidate features ranked by their share in what its forest explains."""
+    regression = SeriesRegression(COINS, CANDIDATE_FEATURES, TARGET)
+    weights = regression.forest_importances(_with_enough_history(features), **FOREST)
     return weights.withColumn("rank", F.row_number().over(COINS.whole.orderBy(F.desc("importance"), "feature")))
 
 
-def lasso_coefficients(features: DataFrame, inputs: Sequence[str] = CHOSEN_FEATURES) -> DataFrame:
+def lasso_coefficients(features: DataFrame) -> DataFrame:
     """Each coin's lasso model; the coefficients that survive are ranked."""
-    fit, inputs = MODELS["lasso"], list(inputs)
-
-    def weigh(rows: pd.DataFrame) -> pd.DataFrame:
-        model = fit(rows[inputs].to_numpy(float), rows[TARGET].to_numpy())
-        return pd.DataFrame({"feature": inputs, "coefficient": model.coefficients, "intercept": model.intercept})
-
     survives = F.col("coefficient") != 0
     place = F.row_number().over(COINS.whole.orderBy(survives.desc(), F.desc("coefficient"), "feature"))
-    schema = "feature string, coefficient double, intercept double"
-    return _on_train_rows(features, [*inputs, TARGET], weigh, schema).withColumn("rank", F.when(survives, place))
+    coefficients = NEXT_PRICE.coefficients(_with_enough_history(features), LINEAR_MODELS["lasso"])
+    return coefficients.withColumn("rank", F.when(survives, place))
+
+
+def held_out_forecasts(features: DataFrame) -> DataFrame:
+    """One row per coin, test day and model, with the true value and the forecast. The features are read twice."""
+    rows = _with_enough_history(features.repartition(task_count(features.sparkSession), "coin_id"))
+    linear = _test_days(NEXT_PRICE.linear_forecasts(rows, LINEAR_MODELS))
+    forest = _test_days(NEXT_PRICE.forest_forecasts(rows, **FOREST)).withColumn("model", F.lit("forest"))
+    return linear.unpivot([*DAY_KEY, TARGET], list(LINEAR_MODELS), "model", "forecast").unionByName(forest)
 
 
 def leaderboard(predictions: DataFrame) -> DataFrame:
@@ -140,12 +107,9 @@ def run_leaderboard(prices: DataFrame, calendar: DataFrame, out_dir: str) -> Dat
     spark = prices.sparkSession
     outputs = OutputFolder(spark, out_dir)
     features = checkpoint(feature_table(extract_volumes(prices), calendar))
-    forecasts = _test_days(forecast(features.repartition(task_count(spark), "coin_id"), list(MODELS)))
     predictions, _ = side_by_side(
         spark,
-        lambda: outputs.write(
-            "test_predictions", forecasts.unpivot([*DAY_KEY, TARGET], list(MODELS), "model", "forecast")
-        ),
+        lambda: outputs.write("test_predictions", held_out_forecasts(features)),
         lambda: outputs.report("row_counts", {"rows": features.count(), "complete": features.dropna().count()}),
     )
     return outputs.write("leaderboard", leaderboard(predictions))
@@ -168,21 +132,20 @@ def coin_lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coin_linear_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day log prices of the test days, by least squares and by ridge regression."""
-    forecasts = _test_days(forecast(stored_features(spark, data_dir), ["linear", "ridge"]))
-    return forecasts.withColumnsRenamed({"linear": "linear_forecast", "ridge": "ridge_forecast"})
+    fits = {f"{name}_forecast": LINEAR_MODELS[name] for name in ("linear", "ridge")}
+    return _test_days(NEXT_PRICE.linear_forecasts(_with_enough_history(stored_features(spark, data_dir)), fits))
 
 
 def coin_forest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day log prices of the train and test days, by each coin's random forest."""
-    return forecast(stored_features(spark, data_dir), ["forest"]).withColumnRenamed("forest", "forecast")
+    return NEXT_PRICE.forest_forecasts(_with_enough_history(stored_features(spark, data_dir)), **FOREST)
 
 
 def coin_return_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day log returns, forecast without today's price so that the model can't just copy it."""
     features = stored_features(spark, data_dir).withColumn("log_return", F.col(TARGET) - F.col("log_price"))
-    inputs = [name for name in CHOSEN_FEATURES if name != "log_price"]
-    forecasts = _test_days(forecast(features, ["ridge"], inputs, "log_return"))
-    return forecasts.withColumnRenamed("ridge", "return_forecast")
+    fits = {"return_forecast": LINEAR_MODELS["ridge"]}
+    return _test_days(NEXT_RETURN.linear_forecasts(_with_enough_history(features), fits))
 
 
 def coin_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparrowmill.functions.dates import DayRange, parse_day
+from sparrowmill.functions.dates import DayRange
 from sparrowmill.functions.values import first_match
 from sparrowmill.plans.coins.landing import land_responses
 from sparrowmill.plans.coins.responses import is_accepted, judge_responses
@@ -31,16 +31,12 @@ def run_daily_load(
     Returns one row per coin with an answer: whether its row is (or would be) inserted or updated or the
     coin failed, and its stored price and monthly extremes afterwards.
     """
-    date = parse_day(day)
+    days = DayRange.parse(day, day)
     spark = responses.sparkSession
     store, outputs = PriceStore(spark, store_dir), OutputFolder(spark, out_dir)
     asked = responses.where(F.col("date_iso") == day)
     judged = checkpoint(judge_responses(asked if coins is None else asked.where(F.col("coin_id").isin(*coins))))
-
-    def stored_that_day() -> DataFrame:
-        return store.prices([f"{date:%Y-%m}"]).where(F.col("data_date") == date).select("coin_id", "price_usd")
-
-    known = stored_that_day().select("coin_id", F.lit(True).alias("known"))
+    known = store.prices(days).select("coin_id", F.lit(True).alias("known"))
     rejected = judged.where(~is_accepted()).select("fetch_id", "coin_id", F.col("verdict").alias("reason"))
     side_by_side(
         spark,
@@ -50,12 +46,12 @@ def run_daily_load(
     )
 
     outcome = first_match({"failed": ~F.col("loaded"), "updated": F.col("known")}, "inserted")
-    month = store.summary.read([str(date.year)]).where(F.col("month_bucket") == date.replace(day=1))
+    month = store.summary.read(days.touches).where(F.col("month_bucket") == days.first.replace(day=1))
     return (
         judged.groupBy("coin_id")
         .agg(F.bool_or(is_accepted()).alias("loaded"))
         .join(known, "coin_id", "left")
-        .join(stored_that_day(), "coin_id", "left")
+        .join(store.prices(days), "coin_id", "left")
         .join(month, "coin_id", "left")
         .select(
             "coin_id",
@@ -84,7 +80,6 @@ def run_backfill(responses: DataFrame, store_dir: str, out_dir: str, start: str,
         .groupBy(DAY_KEY)
         .agg(F.bool_or(is_accepted()).alias("loaded"), F.sort_array(F.collect_set("verdict")).alias("reasons"))
     )
-    prices = store.prices(days.months()).where(days.holds(F.col("data_date")))
     status = first_match({"loaded": F.col("loaded"), "failed": ~F.col("loaded")}, "not_fetched")
     ledger = outputs.write(
         "day_status",
@@ -92,7 +87,7 @@ def run_backfill(responses: DataFrame, store_dir: str, out_dir: str, start: str,
         .distinct()
         .withColumn("data_date", F.explode(days.days()))
         .join(attempts, DAY_KEY, "left")
-        .join(prices, DAY_KEY, "left")
+        .join(store.prices(days), DAY_KEY, "left")
         .select(*DAY_KEY, status.alias("status"), "price_usd"),
     )
     progress = ledger.groupBy("coin_id").agg(

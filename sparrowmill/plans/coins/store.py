@@ -6,11 +6,10 @@ repeated. That is what lets a load that stopped between two tables simply be run
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparrowmill.functions.dates import DayRange
 from sparrowmill.operators.ordering import latest_rows
 from sparrowmill.plans.coins.payload import PRICE_TYPE
 from sparrowmill.plans.coins.responses import is_accepted, judge_responses
@@ -30,6 +29,10 @@ RAW = TableLayout(
     key=tuple(DAY_KEY),
     partition="date_format(data_date, 'yyyy-MM')",
 )
+# A large raw table is partitioned by day instead, so that a nightly load rewrites one day and not a month.
+BY_DAY = "date_format(data_date, 'yyyy-MM-dd')"
+ROWS_FOR_DAILY_PARTITIONS = 100_000_000
+
 SUMMARY = TableLayout(
     schema=f"coin_id string, month_bucket date, min_price_usd {PRICE_TYPE}, max_price_usd {PRICE_TYPE}",
     key=tuple(MONTH_KEY),
@@ -71,14 +74,19 @@ class PriceStore:
         self.summary = KeyedTable(spark, f"{store_dir}/monthly_summary", SUMMARY)
         self.rejects = KeyedTable(spark, f"{store_dir}/rejects", REJECTS)
 
+    def exists(self) -> bool:
+        return self.raw.exists()
+
     def create(self, prices: DataFrame) -> None:
         """Replace the raw table by ``prices`` and rebuild the summary from it; bad keys fail."""
-        self.raw.replace(prices)
+        self.raw.replace(prices, partition=BY_DAY if prices.count() > ROWS_FOR_DAILY_PARTITIONS else None)
         self.summary.replace(monthly_extremes(self.raw.read()))
 
-    def prices(self, months: Collection[str] | None = None) -> DataFrame:
-        """The stored prices as they are now, optionally of some yyyy-MM months only."""
-        return self.raw.read(months).drop(*VERSION)
+    def prices(self, days: DayRange | None = None) -> DataFrame:
+        """The stored prices as they are now, optionally of some days only."""
+        if days is None:
+            return self.raw.read().drop(*VERSION)
+        return self.raw.read(days.touches).where(days.holds(F.col("data_date"))).drop(*VERSION)
 
     def load(self, judged: DataFrame) -> None:
         """Store a checkpointed batch of judged responses: prices, then their extremes, and the rejects."""
@@ -87,9 +95,8 @@ class PriceStore:
             self.upsert_prices(judged)
             self.widen_summary(judged)
 
-        side_by_side(
-            self.spark, store_accepted, lambda: self.rejects.upsert(judged.where(~is_accepted()), DataFrame.distinct)
-        )
+        rejected = judged.where(~is_accepted())
+        side_by_side(self.spark, store_accepted, lambda: self.rejects.upsert(rejected, lambda both: both.distinct()))
 
     def upsert_prices(self, judged: DataFrame, *, check_key: bool = False) -> None:
         """The latest accepted fetch of a coin and day replaces or adds its row."""
@@ -158,7 +165,7 @@ def coin_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = side_by_side(
         spark,
         lambda: checkpoint(judged.where(is_accepted()).select(*stored.columns, *VERSION)),
-        lambda: store.summary.replace(monthly_extremes(stored)),
+        lambda: store.summary.replace(monthly_extremes(stored), check_key=False),
     )
     store.widen_summary(accepted)
     remaining = latest_rows(stored.unionByName(accepted, allowMissingColumns=True), DAY_KEY, VERSION)

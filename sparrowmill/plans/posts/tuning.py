@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.values import constant
-from sparrowmill.operators.joins import lookup
 from sparrowmill.operators.metrics import class_scores
 from sparrowmill.operators.naive_bayes import Complement, classify
 from sparrowmill.operators.sampling import stratified_folds
-from sparrowmill.operators.tfidf import frequency_limits, idf, unit_weights, weigh_terms
+from sparrowmill.operators.tfidf import frequency_limits, idf, look_up_terms, unit_vector
 from sparrowmill.plans.posts.classifiers import bayes_labels
 from sparrowmill.plans.posts.corpus import Corpus
+from sparrowmill.session import side_by_side
 from sparrowmill.sources.scratch import checkpoint
 from sparrowmill.sources.tables import literal_rows
 
@@ -59,21 +59,23 @@ class Grid:
 
 def cross_validate(corpus: Corpus, grid: Grid) -> dict[Setting, float]:
     """Each setting's macro F1, averaged over the non-empty folds; vocabulary and idf are refitted per fold."""
-    train = corpus.posts.where("is_train").select("post_id", "label")
-    posts = checkpoint(stratified_folds(train, "post_id", "label", grid.folds))
-    counts = checkpoint(corpus.counts.where("is_train").join(posts.drop("label"), "post_id"))
-    without_fold = [F.count_if(F.col("fold") != fold) for fold in range(grid.folds)]
-    frequencies = checkpoint(counts.groupBy("term").agg(F.array(*without_fold).alias("doc_freqs")))
-
-    fold_sizes = dict(posts.groupBy("fold").count().collect())
-    commonest = frequencies.agg(*[F.max(F.col("doc_freqs")[fold]) for fold in range(grid.folds)]).first()
+    posts = corpus.train_posts.select("post_id", "label", "counts")
+    posts = posts.withColumn("fold", stratified_folds(posts, "post_id", "label", grid.folds))
+    without_fold = F.array(*[F.count_if(F.col("fold") != fold) for fold in range(grid.folds)])
+    frequencies = checkpoint(posts.select("fold", F.inline("counts")).groupBy("term").agg(without_fold.alias("without")))
+    looked_up, fold_sizes, commonest = side_by_side(
+        posts.sparkSession,
+        lambda: checkpoint(look_up_terms(posts, frequencies)),
+        lambda: dict(posts.groupBy("fold").count().collect()),
+        lambda: frequencies.agg(*[F.max(F.col("without")[fold]) for fold in range(grid.folds)]).first(),
+    )
     fits: dict[Fit, list[Setting]] = defaultdict(list)
     for setting, fold in product(grid.settings(), sorted(fold_sizes)):
         size = corpus.train_size - fold_sizes[fold]
         lowest, highest = frequency_limits(setting.min_share, setting.max_share, size)
         fits[Fit(fold, size, lowest, min(highest, commonest[fold] or 0))].append(setting)
 
-    scores = _score_fits(list(fits), [Decimal(alpha) for alpha in grid.alphas], posts, counts, frequencies)
+    scores = _score_fits(list(fits), [Decimal(alpha) for alpha in grid.alphas], looked_up)
     per_fold = defaultdict(list)
     for fit, settings in fits.items():
         for setting in settings:
@@ -81,26 +83,23 @@ def cross_validate(corpus: Corpus, grid: Grid) -> dict[Setting, float]:
     return {setting: fmean(values) for setting, values in per_fold.items()}
 
 
-def _score_fits(
-    fits: list[Fit], alphas: list[Decimal], posts: DataFrame, counts: DataFrame, frequencies: DataFrame
-) -> dict[tuple[Fit, Decimal], float]:
+def _score_fits(fits: list[Fit], alphas: list[Decimal], posts: DataFrame) -> dict[tuple[Fit, Decimal], float]:
+    """A post's entries hold their term's doc_freq ``without`` each fold, so all its vectors are made in place."""
     models = constant(
         [{"model": number, **fit._asdict()} for number, fit in enumerate(fits)],
         "array<struct<model: int, held_out: int, posts: bigint, lowest: bigint, highest: bigint>>",
     )
 
-    def per_model(df: DataFrame) -> DataFrame:
-        return df.select("*", F.inline(models)).withColumn("is_train", F.col("fold") != F.col("held_out"))
+    def doc_freq(entry: Column) -> Column:
+        return entry["without"][F.col("held_out")]
 
-    doc_freq: Column = F.col("doc_freqs")[F.col("held_out")]
-    kept = (
-        # Bringing a post's terms together first means that they are shuffled once, not once per model.
-        per_model(lookup(counts, frequencies, ["term"], ["post_id"]).repartition("post_id"))
-        .where(doc_freq.between(F.col("lowest"), F.col("highest")))
-        .select("model", "post_id", "label", "is_train", "term", "count", idf(doc_freq, F.col("posts")).alias("idf"))
+    kept = F.filter("counts", lambda entry: doc_freq(entry).between(F.col("lowest"), F.col("highest")))
+    vector = unit_vector(kept, lambda entry: idf(doc_freq(entry), F.col("posts")))
+    per_model = posts.select("*", F.inline(models)).withColumns(
+        {"is_train": F.col("fold") != F.col("held_out"), "vector": vector}
     )
     variants = {f"alpha_{number}": Complement(float(alpha)) for number, alpha in enumerate(alphas)}
-    labelled = classify(per_model(posts), checkpoint(unit_weights(kept, ["post_id", "model"])), "post_id", variants)
+    labelled = classify(per_model, "post_id", variants)
     predictions = labelled.unpivot(["model", "label"], list(variants), "variant", "predicted")
     scores = class_scores(predictions, ["model", "variant"], "label", "predicted").collect()
     alpha_of = dict(zip(variants, alphas))
@@ -110,9 +109,7 @@ def _score_fits(
 def refit_score(corpus: Corpus, setting: Setting) -> float | None:
     """The macro F1 on the test posts of a setting that is fitted on all train posts."""
     limits = frequency_limits(setting.min_share, setting.max_share, corpus.train_size)
-    vocabulary = corpus.vocabulary.where(F.col("doc_freq").between(*limits))
-    weights = checkpoint(weigh_terms(corpus.counts, vocabulary, "post_id"))
-    labelled = bayes_labels(corpus.posts, weights, {"predicted": Complement(float(setting.alpha))})
+    labelled = bayes_labels(checkpoint(corpus.vectors(limits)), {"predicted": Complement(float(setting.alpha))})
     return class_scores(labelled, [], "label", "predicted").first().macro_f1
 
 

@@ -11,7 +11,7 @@ from sparrowmill.functions.dates import compact_day, iso_day
 from sparrowmill.operators.ordering import number_rows
 from sparrowmill.operators.profiling import column_profile, date_ranges
 from sparrowmill.operators.quantiles import describe, long_values
-from sparrowmill.operators.sampling import draw_rows
+from sparrowmill.operators.sampling import sample_rows
 from sparrowmill.plans.promotions.loads import stored_offers
 from sparrowmill.plans.recommender.outlets import MEASURES, has_data
 from sparrowmill.sources.tables import read_table
@@ -66,9 +66,9 @@ def outlet_attribute_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_measure_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the outlets' volume and product variety, which show the few huge outlets."""
     values = long_values(read_table(spark, data_dir, "outlet_attributes"), MEASURES)
-    return describe(values.groupBy("column_name", "value").count(), ["column_name"])
+    return describe(values, {"column_name": MEASURES})
 
 
 def invoice_preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten invoice lines, drawn at random and the same on every run."""
-    return draw_rows(read_table(spark, data_dir, "invoice_lines"), "row_index", 10, seed=42).drop("sample_pos")
+    return sample_rows(read_table(spark, data_dir, "invoice_lines"), "row_index", 10, seed=42)

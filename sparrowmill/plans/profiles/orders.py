@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import compact_day
-from sparrowmill.functions.values import all_matches
+from sparrowmill.operators.grouping import into_subsets
 from sparrowmill.operators.profiling import histograms
 from sparrowmill.operators.quantiles import approximate_fences, box_plots, describe, long_values
 from sparrowmill.plans.promotions.loads import SEASON, not_outside
@@ -28,17 +26,8 @@ def order_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         "volume_over_7": F.col("total_volume") > 7,
         "units_over_25": F.col("unidades") > 25,
     }
-    by = ["subset", "column_name"]
-    values = long_values(read_table(spark, data_dir, "outlet_orders").withColumns(subsets), QUANTITIES, subsets)
-    counts = (
-        values.groupBy(values.columns)
-        .count()
-        .withColumn("subset", F.explode(all_matches({name: F.col(name) for name in subsets})))
-        .groupBy(*by, "value")
-        .agg(F.sum("count").alias("count"))
-    )
-    cells = literal_rows(spark, product(subsets, QUANTITIES), "subset string, column_name string")
-    return cells.join(describe(counts, by), by, "left").fillna(0, "value_count")
+    lines = into_subsets(read_table(spark, data_dir, "outlet_orders"), "subset", subsets)
+    return describe(long_values(lines, QUANTITIES, ["subset"]), {"subset": subsets, "column_name": QUANTITIES})
 
 
 def order_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +39,10 @@ def order_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of volume, units and offered minimum, before and after outliers are removed."""
     experiment = Experiment.stored(spark, data_dir)
-    orders = experiment.orders.withColumn("regular", experiment.fences.admit("total_volume"))
-    offers = experiment.offers.withColumn("regular", experiment.fences.admit("min_qty"))
-    by = ["scenario", "column_name"]
-    counts = (
-        long_values(orders, QUANTITIES, ["regular"])
-        .unionByName(long_values(offers, ["min_qty"], ["regular"]))
-        .groupBy("column_name", "value", "regular")
-        .count()
-        .select("*", scenarios_of(F.col("regular")))
-        .groupBy(*by, "value")
-        .agg(F.sum("count").alias("count"))
-    )
-    cells = product(SCENARIOS, (*QUANTITIES, "min_qty"))
-    return (
-        literal_rows(spark, cells, "scenario string, column_name string")
-        .join(box_plots(counts, by), by, "left")
-        .fillna(0, "outliers")
-    )
+    orders = experiment.orders.select("*", scenarios_of(experiment.fences.admit("total_volume")))
+    offers = experiment.offers.select("*", scenarios_of(experiment.fences.admit("min_qty")))
+    values = long_values(orders, QUANTITIES, ["scenario"]).unionByName(long_values(offers, ["min_qty"], ["scenario"]))
+    return box_plots(values, {"scenario": SCENARIOS, "column_name": (*QUANTITIES, "min_qty")})
 
 
 def order_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

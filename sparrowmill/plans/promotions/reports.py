@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import DayRange
 from sparrowmill.functions.values import sum_or_zero, weighted_mean
+from sparrowmill.operators.grouping import Levels, group_by_levels
 from sparrowmill.operators.quantiles import OUTLIER_FACTOR
 from sparrowmill.plans.promotions.loads import SEASON, lines_within, run_offer_load, stored_offers
 from sparrowmill.plans.promotions.redemptions import SCENARIOS, Experiment, scenarios_of
@@ -17,114 +17,94 @@ from sparrowmill.session import side_by_side
 from sparrowmill.sources.csv_files import export_table, read_export
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir
-from sparrowmill.sources.tables import literal_rows
 
 PREVIOUS_SEASON = DayRange(date(2022, 12, 1), date(2022, 12, 21))
 HIGH_MINIMUM = 18
 GROUPS = (0, 1)
 POPULATIONS = ("group_0", "group_1", "overall")
 SEGMENTS = ("redeemed_0", "redeemed_1", "accepted_0", "accepted_1", "unredeemed")
-CELL = ["scenario", "test_group"]
+CELLS = {"scenario": SCENARIOS, "test_group": GROUPS}
 
 
-def _all_cells(experiment: Experiment) -> DataFrame:
-    spark = experiment.offers.sparkSession
-    return literal_rows(spark, product(SCENARIOS, GROUPS), "scenario string, test_group int")
-
-
-def _if_accepted(column: str) -> Column:
-    return F.when(F.col("accepted"), F.col(column))
+def _if_accepted(value: Column) -> Column:
+    return F.when(F.col("accepted"), value)
 
 
 def _group_label(prefix: str) -> Column:
     return F.concat(F.lit(prefix), F.col("test_group").cast("string"))
 
 
-def _outlet_counts() -> list[Column]:
-    return [
-        F.count_distinct("poc_id").alias("redeeming_outlets"),
-        F.count_distinct(_if_accepted("poc_id")).alias("accepting_outlets"),
-    ]
+def _activity(experiment: Experiment) -> DataFrame:
+    """The redemptions, and a row without figures for each offer; offers count untrimmed in both scenarios."""
+    offered = experiment.offers.select("poc_id", "test_group", scenarios_of(F.lit(True)))
+    return experiment.redemptions().unionByName(offered, allowMissingColumns=True)
 
 
-def _with_rates(cells: DataFrame, offers: DataFrame, population: str) -> DataFrame:
-    """Relate outlet counts to the outlets that got an offer; these are never trimmed."""
-    offered = offers.groupBy(population).agg(F.count_distinct("poc_id").alias("offered_outlets"))
-    return (
-        cells.join(offered, population, "left")
-        .fillna(0, ["offered_outlets", "redeeming_outlets", "accepting_outlets"])
-        .withColumn("simple_rate", F.try_divide("redeeming_outlets", "offered_outlets"))
-        .withColumn("real_rate", F.try_divide("accepting_outlets", "offered_outlets"))
+def _rates(activity: DataFrame, levels: Levels, **summed: Column) -> DataFrame:
+    """The outlets that were offered, redeemed and accepted something, their rates, and any further sums."""
+    outlets = activity.groupBy(*levels, "poc_id").agg(
+        F.bool_or("accepted").alias("accepted"), *[F.sum(value).alias(name) for name, value in summed.items()]
+    )
+    offered, redeeming, accepting = F.count("poc_id"), F.count("accepted"), F.count_if("accepted")
+    return group_by_levels(outlets, levels).agg(
+        offered.alias("offered_outlets"),
+        redeeming.alias("redeeming_outlets"),
+        accepting.alias("accepting_outlets"),
+        F.try_divide(redeeming, offered).alias("simple_rate"),
+        F.try_divide(accepting, offered).alias("real_rate"),
+        *[sum_or_zero(name).alias(name) for name in summed],
     )
 
 
 def verdict(experiment: Experiment) -> DataFrame:
     """Per scenario and group: redemption rates, and accepted volume times mean discount as a cost proxy."""
-    figures = (
-        experiment.redemptions()
-        .groupBy(CELL)
-        .agg(
-            *_outlet_counts(),
-            F.sum(_if_accepted("volume")).alias("accepted_volume"),
-            weighted_mean(_if_accepted("discount"), F.col("rows")).alias("avg_discount"),
-        )
+    discount, rows = _if_accepted(F.col("discount")), F.col("rows")
+    figures = _rates(
+        _activity(experiment),
+        CELLS,
+        accepted_volume=_if_accepted(F.col("volume")),
+        discount_sum=discount * rows,
+        discounts=F.when(discount.isNotNull(), rows),
     )
-    cells = _all_cells(experiment).join(figures, CELL, "left").fillna(0, "accepted_volume")
-    return _with_rates(cells, experiment.offers, "test_group").select(
-        *CELL,
+    avg_discount = F.try_divide("discount_sum", "discounts")
+    return figures.select(
+        *CELLS,
         "offered_outlets",
         "simple_rate",
         "real_rate",
         "accepted_volume",
-        "avg_discount",
-        (F.col("accepted_volume") * F.col("avg_discount")).alias("cost_proxy"),
+        avg_discount.alias("avg_discount"),
+        (F.col("accepted_volume") * avg_discount).alias("cost_proxy"),
     )
 
 
 def outlet_rates(experiment: Experiment) -> DataFrame:
     """Outlets offered, redeeming and accepting, per group and overall; an outlet counts once in each."""
-    key = ["scenario", "population"]
     populations = F.explode(F.array(_group_label("group_"), F.lit("overall")))
-    counts = experiment.redemptions().withColumn("population", populations).groupBy(key).agg(*_outlet_counts())
-    cells = literal_rows(
-        counts.sparkSession, product(SCENARIOS, POPULATIONS), "scenario string, population string"
-    )
-    offers = experiment.offers.withColumn("population", populations)
-    return _with_rates(cells.join(counts, key, "left"), offers, "population").select(
-        *key, "offered_outlets", "redeeming_outlets", "accepting_outlets", "simple_rate", "real_rate"
-    )
+    activity = _activity(experiment).withColumn("population", populations)
+    return _rates(activity, {"scenario": SCENARIOS, "population": POPULATIONS})
 
 
 def segment_volumes(experiment: Experiment) -> DataFrame:
     """Volume of redeemed, accepted and unredeemed purchases, with the lift of control over treatment."""
-    key, amounts = ["scenario", "segment"], ["rows", "measured", "volume"]
-    segments = F.array(_group_label("redeemed_"), F.when(F.col("accepted"), _group_label("accepted_")))
+    segment, mean, amounts = F.col("segment"), F.col("volume_mean"), ["rows", "measured", "volume"]
+    segments = F.array_compact(F.array(_group_label("redeemed_"), _if_accepted(_group_label("accepted_"))))
     redeemed = experiment.redemptions().select("scenario", F.explode(segments).alias("segment"), *amounts)
     unredeemed = experiment.unredeemed().select("scenario", F.lit("unredeemed").alias("segment"), *amounts)
-    figures = (
-        redeemed.unionByName(unredeemed)
-        .groupBy(key)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("volume").alias("volume_sum"),
-            F.try_divide(F.sum("volume"), F.sum("measured")).alias("volume_mean"),
-        )
+    figures = group_by_levels(redeemed.unionByName(unredeemed), {"scenario": SCENARIOS, "segment": SEGMENTS}).agg(
+        sum_or_zero("rows").alias("row_count"),
+        sum_or_zero("volume").alias("volume_sum"),
+        F.try_divide(F.sum("volume"), F.sum("measured")).alias("volume_mean"),
     )
-    segment, mean = F.col("segment"), F.col("volume_mean")
     treatment_mean = F.max(F.when(segment == "accepted_1", mean)).over(Window.partitionBy("scenario"))
-    return (
-        literal_rows(figures.sparkSession, product(SCENARIOS, SEGMENTS), "scenario string, segment string")
-        .join(figures, key, "left")
-        .fillna(0, ["row_count", "volume_sum"])
-        .withColumn("lift", F.when(segment == "accepted_0", F.try_divide(mean, treatment_mean) - 1))
-    )
+    return figures.withColumn("lift", F.when(segment == "accepted_0", F.try_divide(mean, treatment_mean) - 1))
 
 
 def volume_per_discount(experiment: Experiment) -> DataFrame:
     """Redeemed volume per point of average discount, for each scenario and group with redemptions."""
     return (
         experiment.redemptions()
-        .groupBy(CELL)
+        .groupBy(*CELLS)
         .agg(
             F.sum("rows").alias("redemptions"),
             sum_or_zero("volume").alias("volume_sum"),
@@ -142,20 +122,13 @@ def attainability(experiment: Experiment, history: DayRange = PREVIOUS_SEASON) -
         .groupBy("scenario", "poc_id")
         .agg(F.sum("unidades").alias("units"), F.count("unidades").alias("lines"))
     )
-    habits = (
-        bought.join(experiment.offers.select("poc_id", "test_group").distinct(), "poc_id")
-        .groupBy(CELL)
-        .agg(F.try_divide(F.sum("units"), F.sum("lines")).alias("history_units"))
-    )
-    minimums = (
-        experiment.redemptions()
-        .groupBy(CELL)
-        .agg(
-            weighted_mean(F.col("min_qty"), F.col("rows")).alias("redeemed_min_qty"),
-            weighted_mean(_if_accepted("min_qty"), F.col("rows")).alias("accepted_min_qty"),
-        )
+    habits = bought.join(experiment.offers.select("poc_id", "test_group").distinct(), "poc_id")
+    minimum, rows = F.col("min_qty"), F.col("rows")
+    return group_by_levels(habits.unionByName(experiment.redemptions(), allowMissingColumns=True), CELLS).agg(
+        F.try_divide(F.sum("units"), F.sum("lines")).alias("history_units"),
+        weighted_mean(minimum, rows).alias("redeemed_min_qty"),
+        weighted_mean(_if_accepted(minimum), rows).alias("accepted_min_qty"),
     )
-    return _all_cells(experiment).join(habits, CELL, "left").join(minimums, CELL, "left")
 
 
 def high_minimums(offers: DataFrame, threshold: int = HIGH_MINIMUM) -> DataFrame:
@@ -164,17 +137,14 @@ def high_minimums(offers: DataFrame, threshold: int = HIGH_MINIMUM) -> DataFrame
     def if_high(column: str) -> Column:
         return F.when(F.col("min_qty") > threshold, F.col(column))
 
-    figures = offers.groupBy("test_group").agg(
-        F.count("*").alias("offers"),
+    return group_by_levels(offers.withColumn("offer", F.lit(True)), {"test_group": GROUPS}).agg(
+        F.count("offer").alias("offers"),
         F.count(if_high("min_qty")).alias("high_offers"),
         F.count_distinct(if_high("poc_id")).alias("high_outlets"),
         F.count_distinct(if_high("sku")).alias("high_skus"),
         F.avg(if_high("min_qty")).alias("mean_min_qty"),
         F.max(if_high("min_qty")).alias("max_min_qty"),
     )
-    groups = literal_rows(offers.sparkSession, zip(GROUPS), "test_group int")
-    counts = ["offers", "high_offers", "high_outlets", "high_skus"]
-    return groups.join(figures, "test_group", "left").fillna(0, counts)
 
 
 def run_experiment_report(

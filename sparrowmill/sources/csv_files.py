@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from sparrowmill.sources.schemas import SCHEMAS
 from sparrowmill.sources.scratch import scratch_dir
-from sparrowmill.sources.tables import read_for_parsing
+from sparrowmill.sources.tables import is_small, read_for_parsing
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,12 +17,18 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a file or folder by position, so an unnamed index column needs no special care.
 
-    An unreadable value becomes null. Only text columns can hold line breaks, so a table of
-    numbers is split among tasks at any line, and a table with text at file boundaries.
+    An unreadable value becomes null. Large files are split among tasks at any line, unless a quoted
+    value holds a line break; then each file is read by one task.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     has_text = any(isinstance(field.dataType, StringType) for field in struct)
-    return spark.read.csv(path, schema=struct, multiLine=has_text, **DIALECT)
+    whole_files = has_text and (is_small(spark, path) or _breaks_lines(spark, path))
+    return spark.read.csv(path, schema=struct, multiLine=whole_files, **DIALECT)
+
+
+def _breaks_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line ends inside quotes."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def write_csv(df: DataFrame, path: str) -> None:

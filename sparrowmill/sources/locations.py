@@ -21,8 +21,9 @@ class Location:
         return self._file_system.exists(self._handle)
 
     def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._handle).getLength()
+        """Bytes in this file, below this folder, or in all that this pattern matches."""
+        matches = self._file_system.globStatus(self._handle) or []
+        return sum(self._file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names(self) -> list[str]:
         """Names in this folder; none if it doesn't exist."""

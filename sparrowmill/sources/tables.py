@@ -12,12 +12,22 @@ from pyspark.sql.types import StructType
 from sparrowmill.sources.locations import Location
 from sparrowmill.sources.schemas import SCHEMAS
 
-ROW_GROUP_BYTES = 128 << 20
+SPLIT_BYTES = 128 << 20
+
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a file or folder with the declared schema of one of the input tables."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read ``<data_dir>/<table>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+
+
+def is_small(spark: SparkSession, path: str) -> bool:
+    """Whether the files hold less than one input split per core."""
+    return Location(spark, path).size() < spark.sparkContext.defaultParallelism * SPLIT_BYTES
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,9 +37,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
     A larger one is parsed where it is read, without a shuffle.
     """
     df = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Location(spark, f"{data_dir}/{table}.parquet").size() < cores * ROW_GROUP_BYTES
-    return df.repartition(cores) if is_small else df
+    if is_small(spark, f"{data_dir}/{table}.parquet"):
+        return df.repartition(spark.sparkContext.defaultParallelism)
+    return df
 
 
 def read_database_table(

@@ -97,7 +97,7 @@ def _mirror(aggregate: DataFrame, table: KeyedTable, version: list[str], checkpo
     """Keep a table equal to a streaming aggregate whose ``version`` columns grow with every change."""
 
     def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, lambda rows: latest_rows(rows, table.layout.key, version))
+        table.upsert(checkpoint(changed), lambda rows: latest_rows(rows, table.layout.key, version))
 
     work_off(aggregate.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir)
 

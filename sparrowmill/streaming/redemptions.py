@@ -11,7 +11,7 @@ from sparrowmill.operators.quantiles import Fences
 from sparrowmill.plans.promotions.loads import SEASON, experiment_offers
 from sparrowmill.plans.promotions.redemptions import count_lines, count_offers, count_redemptions
 from sparrowmill.sources.keyed import KeyedTable, TableLayout
-from sparrowmill.sources.scratch import scratch_dir
+from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.sources.tables import read_table
 from sparrowmill.streaming.inbox import FILES_PER_BATCH, read_inbox, replay, work_off
 
@@ -51,7 +51,7 @@ def run_redemption_stream(
             F.when(F.col("accepted"), F.col("rows")).alias("accepted"),
             F.when(F.col("accepted"), F.col("volume")).alias("accepted_volume"),
         )
-        daily.upsert(_add_up(redemptions), _add_up, batch_id=batch_id)
+        daily.upsert(checkpoint(_add_up(redemptions)), _add_up, batch_id=batch_id)
 
     orders = read_inbox(spark, inbox, "outlet_orders", files_per_batch)
     work_off(orders.writeStream.foreachBatch(add_batch), f"{out_dir}/checkpoints/daily_redemptions")
