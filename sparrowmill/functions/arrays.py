@@ -1,4 +1,4 @@
-"""Padding, cutting, counting and multiplying arrays."""
+"""Padding, cutting and counting arrays."""
 
 from __future__ import annotations
 
@@ -28,12 +28,6 @@ def zeros(length: int) -> Column:
     return F.array_repeat(F.lit(0).cast("float"), length)
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-
 def pad_left(ids: Column, length: int) -> Column:
     """The last ``length`` ids, with zeros in front if there are fewer."""
     return F.slice(F.concat(F.array_repeat(F.lit(0), length), ids), -max(length, 1), length)

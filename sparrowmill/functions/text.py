@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = "".join(symbol for symbol in map(chr, range(0x3001)) if symbol.isspace())
+# The same characters, for a class in a regular expression.
+SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # Phrases and line starts by which a forum message quotes another.
 QUOTE_PHRASES = ("writes in", "writes:", "wrote:", "says:", "said:")
@@ -59,7 +61,7 @@ def message_body(text: Column) -> Column:
 
 def _without_footer(text: Column) -> Column:
     """Cut at the last line that is blank or all hyphens, unless it is the first."""
-    blank = f"[{escaped(WHITE_SPACE)}&&[^\\n]]*+"
+    blank = f"[{SPACES}&&[^\\n]]*+"
     above_last_rule = F.regexp_extract(strip(text), rf"(?s)\A(.*)\n{blank}-*+{blank}(?:\n|\z)", 1)
     return F.coalesce(F.nullif(above_last_rule, F.lit("")), text)
 

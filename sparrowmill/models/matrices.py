@@ -1,15 +1,22 @@
-"""Between Arrow list columns and NumPy matrices."""
+"""Between Arrow columns and NumPy matrices."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """One or more equally long lists as the rows of a matrix."""
-    return np.asarray(pc.list_flatten(lists), dtype).reshape(len(lists), -1)
+    """Equally long lists as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(lists), dtype).reshape(len(lists), -1 if len(lists) else 0)
+
+
+def column_matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """Numeric columns as the columns of a matrix."""
+    return np.column_stack([table[name] for name in names]).astype(float)
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 import numpy as np
 
 STRIP = 8
+STRIPS_AT_ONCE = 256
 NOISE_DRAWS = 256
 MAX_SCORE = 30.0
 
@@ -24,11 +25,11 @@ class Side:
         strips = degrees // STRIP + 1
         self.vectors = vectors.copy()
         self.mass = np.bincount(own, weights, len(vectors))
-        self._first_strip = strips.cumsum() - strips
+        first_strip = strips.cumsum() - strips
         self._owner = np.repeat(np.arange(len(vectors)), strips)
         self._partners = np.zeros((strips.sum(), STRIP), np.int32)
         self._shares = np.zeros((strips.sum(), STRIP), np.float32)
-        cells = (self._first_strip * STRIP + degrees - degrees.cumsum())[own] + np.arange(len(own))
+        cells = (first_strip * STRIP + degrees - degrees.cumsum())[own] + np.arange(len(own))
         self._partners.flat[cells], self._shares.flat[cells] = other, weights / self.mass[own]
 
     def step(self, other: Side, negatives: int, length: float, random: np.random.Generator) -> None:
@@ -36,9 +37,14 @@ class Side:
 
         The odds of a pair being real are exp(dot product) / ``negatives``, so unrelated words score 0.
         """
-        partners = other.vectors[self._partners]
-        odds = _odds((partners @ self.vectors[self._owner, :, None])[..., 0], negatives)
-        pull = np.add.reduceat(((self._shares / (1 + odds))[:, None] @ partners)[:, 0], self._first_strip)
+        pull = np.zeros_like(self.vectors)
+        for first in range(0, len(self._owner), STRIPS_AT_ONCE):
+            block = slice(first, first + STRIPS_AT_ONCE)
+            owner, partners = self._owner[block], other.vectors.take(self._partners[block], axis=0)
+            odds = _odds((partners @ self.vectors[owner, :, None])[..., 0], negatives)
+            per_strip = ((self._shares[block] / (1 + odds))[:, None] @ partners)[:, 0]
+            belongs = np.arange(owner[0], owner[-1] + 1)[:, None] == owner
+            pull[owner[0] : owner[-1] + 1] += belongs.astype(np.float32) @ per_strip
         noise = other.vectors[random.choice(len(other.mass), NOISE_DRAWS, p=other.mass / other.mass.sum())]
         odds = _odds(self.vectors @ noise.T, negatives)
         gradient = pull - (odds / (1 + odds)) @ noise * (negatives / NOISE_DRAWS)
@@ -49,7 +55,9 @@ def train_tile(
     words: Side, contexts: Side, negatives: int, step_lengths: Iterable[float], random: np.random.Generator
 ) -> None:
     """One pass over all the tile's pairs for each step length."""
-    for length in step_lengths if words.mass.any() else ():
+    if not words.mass.any():
+        return
+    for length in step_lengths:
         words.step(contexts, negatives, length, random)
         contexts.step(words, negatives, length, random)
 

@@ -12,8 +12,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.functions.arrays import dot
-from sparrowmill.functions.values import constant
 from sparrowmill.models.matrices import to_lists, to_matrix, unit_rows
 from sparrowmill.models.similarity import dense_scorer, top_entries
 from sparrowmill.operators.neighbours import MAX_CELLS, Ranking, find_neighbours
@@ -36,20 +34,24 @@ def extreme_neighbours(vectors: DataFrame, words: Sequence[str], count: int, dec
     only each task's leaders are shuffled.
     """
     known = dict(vectors.where(F.col("word").isin(*words)).select("word", "vector").collect())
-    queries = [{"query_word": word, "unit": (known[word] / np.linalg.norm(known[word])).tolist()} for word in known]
-    vector = F.col("vector")
+    schema = "query_word string, direction string, rank int, word string, cosine double"
+    unknown = product([word for word in words if word not in known], DIRECTIONS, [0], [None], [None])
+    missing = literal_rows(vectors.sparkSession, unknown, schema)
+    if not known:
+        return missing
+    queries = unit_rows(np.array(list(known.values())))
+
+    def cosines_to_queries(lists):
+        return to_lists(unit_rows(to_matrix(lists)) @ queries.T)
+
+    per_query = F.arrays_zip(F.lit(list(known)), F.arrow_udf(cosines_to_queries, "array<double>")("vector"))
     cosines = (
-        vectors.withColumn("length", F.sqrt(dot(vector, vector)))
-        .select("*", F.inline(constant(queries, "array<struct<query_word: string, unit: array<double>>>")))
+        vectors.select("word", F.inline(per_query).alias("query_word", "cosine"))
         .where(F.col("word") != F.col("query_word"))
-        .select("query_word", "word", (dot(vector, F.col("unit")) / F.col("length")).alias("cosine"))
         .withColumn("direction", F.explode(F.lit(list(DIRECTIONS))))
     )
     badness = F.round("cosine", decimals) * F.when(F.col("direction") == "most", -1).otherwise(1)
-    listed = first_rows(cosines, ["query_word", "direction"], [badness, "word"], count)
-    missing = product([word for word in words if word not in known], DIRECTIONS, [0], [None], [None])
-    schema = "query_word string, direction string, rank int, word string, cosine double"
-    return literal_rows(vectors.sparkSession, missing, schema).unionByName(listed)
+    return missing.unionByName(first_rows(cosines, ["query_word", "direction"], [badness, "word"], count))
 
 
 def approximate_neighbours(

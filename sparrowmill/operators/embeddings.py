@@ -17,8 +17,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from sparrowmill.sources.scratch import checkpoint
 
 # Every word has one vector for each of the two roles that it can have in a pair.
 ROLES = ("centre", "context")
+COPY = "tile int, role string, id bigint, vector array<float>"
 MIN_TILE_PAIRS, MAX_TILE_PAIRS = 20_000, 400_000
 INITIAL_SPREAD = 0.08
 
@@ -84,16 +83,17 @@ def learn_embeddings(sentences: DataFrame, settings: SkipGram = SkipGram()) -> D
         return (F.pmod(centre, F.lit(rows)) * columns + F.pmod(context, F.lit(columns))).cast("int")
 
     pairs = pairs.withColumn("tile", tile_of(*ROLES))
-    uses = pairs.unpivot("tile", ROLES, "role", "id").groupBy("role", "id").agg(F.collect_set("tile").alias("tiles"))
-    vectors = (
+    uses = pairs.unpivot("tile", ROLES, "role", "id").distinct()
+    copies = (
         vocabulary.select(F.explode(F.lit(list(ROLES))).alias("role"), "id")
+        .withColumn("vector", _random_vector(settings))
         .join(uses, ["role", "id"], "left")
-        .withColumns({"tiles": F.coalesce("tiles", F.array(tile_of("id", "id"))), "vector": _random_vector(settings)})
+        .withColumn("tile", F.coalesce("tile", tile_of("id", "id")))
     )
     for first in range(0, settings.passes, settings.passes_per_merge):
         passes = range(first, min(first + settings.passes_per_merge, settings.passes))
-        vectors = checkpoint(_train(pairs, vectors, rows * columns, passes, settings))
-    centres = vectors.where(F.col("role") == "centre")
+        copies = checkpoint(_average(_train(pairs, copies, rows * columns, passes, settings), rows * columns))
+    centres = copies.where(F.col("is_first") & (F.col("role") == "centre"))
     return vocabulary.join(centres, "id").select("word", "occurrences", F.col("vector").alias("embedding"))
 
 
@@ -111,33 +111,47 @@ def _random_vector(settings: SkipGram) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(settings.dimensions)), entry)
 
 
-def _train(pairs: DataFrame, vectors: DataFrame, tiles: int, passes: range, settings: SkipGram) -> DataFrame:
-    """Run the passes in every tile, and average each vector's copies by the weight of their pairs."""
+def _train(pairs: DataFrame, copies: DataFrame, tiles: int, passes: range, settings: SkipGram) -> DataFrame:
+    """Run the passes in every tile. Each copy of a vector comes back with the ``mass`` of its pairs there."""
     step_lengths = [settings.first_step * (1 - number / settings.passes) for number in passes]
 
-    def train(key, tile_pairs, copies):
-        parts = [copies.filter(pc.field("role") == role).sort_by("id") for role in ROLES]
+    def train(key, tile_pairs, tile_copies):
+        parts = [tile_copies.filter(pc.field("role") == role).sort_by("id") for role in ROLES]
         places = [pc.index_in(tile_pairs[role], part["id"]) for role, part in zip(ROLES, parts)]
         # A word that is too rare has no vector, and its pairs fall away here.
         known = pa.table([*places, tile_pairs["weight"]], [*ROLES, "weight"]).drop_null()
         centre, context, weight = (column.to_numpy() for column in known.columns)
-        copies = pa.concat_tables(parts)
-        centre_vectors, context_vectors = np.split(to_matrix(copies["vector"], np.float32), [len(parts[0])])
-        sides = Side(centre_vectors, centre, context, weight), Side(context_vectors, context, centre, weight)
+        centres, contexts = (to_matrix(part["vector"], np.float32) for part in parts)
+        sides = Side(centres, centre, context, weight), Side(contexts, context, centre, weight)
         random = np.random.default_rng([settings.seed, passes.start, key[0].as_py()])
         train_tile(*sides, settings.negatives, step_lengths, random)
-        return (
-            copies.drop_columns("vector")
-            .append_column("vector", to_lists(np.vstack([side.vectors for side in sides])))
-            .append_column("mass", [np.concatenate([side.mass for side in sides]) + 1e-9])
-        )
-
-    copies = vectors.select(F.explode("tiles").alias("tile"), "role", "id", "vector")
-    pairs_by_tile, copies_by_tile = (df.repartitionById(tiles, "tile").groupBy("tile") for df in (pairs, copies))
-    mean = Summarizer.mean(array_to_vector(F.col("vector")), F.col("mass"))
+        trained = _with_vectors(pa.concat_tables(parts), np.vstack([side.vectors for side in sides]))
+        return trained.append_column("mass", [np.concatenate([side.mass for side in sides]) + 1e-9])
+
+    inputs = (pairs, copies.select("tile", "role", "id", "vector"))
+    pairs_by_tile, copies_by_tile = (df.repartitionById(tiles, "tile").groupBy("tile") for df in inputs)
+    return pairs_by_tile.cogroup(copies_by_tile).applyInArrow(train, f"{COPY}, mass double")
+
+
+def _average(copies: DataFrame, buckets: int) -> DataFrame:
+    """Set all copies of a vector to their mean by mass, and mark one as ``is_first``. A bucket is of a tile's size."""
+
+    def average(rows):
+        rows = rows.sort_by([("id", "ascending"), ("tile", "ascending")])
+        _, first, owner = np.unique(rows["id"], return_index=True, return_inverse=True)
+        mass = rows["mass"].to_numpy()
+        shares = (mass / np.bincount(owner, mass)[owner]).astype(np.float32)
+        means = np.add.reduceat(to_matrix(rows["vector"], np.float32) * shares[:, None], first)
+        averaged = _with_vectors(rows.select(["tile", "role", "id", "vector"]), means[owner])
+        return averaged.append_column("is_first", [first[owner] == np.arange(len(rows))])
+
     return (
-        pairs_by_tile.cogroup(copies_by_tile)
-        .applyInArrow(train, "tile int, role string, id bigint, vector array<float>, mass double")
-        .groupBy("role", "id")
-        .agg(F.collect_list("tile").alias("tiles"), vector_to_array(mean, "float32").alias("vector"))
+        copies.withColumn("bucket", F.pmod(F.hash("id"), F.lit(buckets)))
+        .repartitionById(buckets, "bucket")
+        .groupBy("bucket", "role")
+        .applyInArrow(average, f"{COPY}, is_first boolean")
     )
+
+
+def _with_vectors(rows: pa.Table, vectors: np.ndarray) -> pa.Table:
+    return rows.drop_columns("vector").append_column("vector", to_lists(vectors))

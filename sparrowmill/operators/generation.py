@@ -54,18 +54,20 @@ def _run_in_tasks(states: DataFrame, followers: DataFrame, stepper: BeamStepper)
     contexts, places, counts = followers.toArrow().to_pydict().values()
     shared = states.sparkSession.sparkContext.broadcast(dict(zip(contexts, zip(places, counts))))
 
-    def finish(state: dict) -> dict:
-        while state["steps"] > 0:
-            state = stepper.step(state, shared.value)
-        return state
+    def finish(searches: list[dict]) -> list[dict]:
+        for _ in range(max(search["steps"] for search in searches)):
+            stepper.step(searches, shared.value)
+        return searches
 
     return _map_states(states, finish, states.schema)
 
 
 def _run_by_joins(states: DataFrame, followers: DataFrame, stepper: BeamStepper) -> DataFrame:
-    def advance(row: dict) -> dict:
-        known = {entry["context"]: (entry["places"], entry["counts"]) for entry in row["known"]}
-        return stepper.step(row["state"], known) if row["state"]["steps"] > 0 else row["state"]
+    def advance(rows: list[dict]) -> list[dict]:
+        known = {entry["context"]: (entry["places"], entry["counts"]) for row in rows for entry in row["known"]}
+        searches = [row["state"] for row in rows]
+        stepper.step(searches, known)
+        return searches
 
     states = checkpoint(states)
     contexts = F.array_distinct(F.transform("texts", lambda text: F.right(text, F.lit(stepper.context_length))))
@@ -81,11 +83,11 @@ def _run_by_joins(states: DataFrame, followers: DataFrame, stepper: BeamStepper)
     return states
 
 
-def _map_states(rows: DataFrame, update: Callable[[dict], dict], schema: StructType) -> DataFrame:
+def _map_states(rows: DataFrame, update: Callable[[list[dict]], list[dict]], schema: StructType) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def update_batches(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([update(row) for row in batch.to_pylist()], arrow_schema)
+            yield pa.RecordBatch.from_pylist(update(batch.to_pylist()), arrow_schema)
 
     return rows.mapInArrow(update_batches, schema)

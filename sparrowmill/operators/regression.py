@@ -9,12 +9,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparrowmill.models.forest import Forest, fit_forest
 from sparrowmill.models.linear import LinearModel
+from sparrowmill.models.matrices import column_matrix
 from sparrowmill.operators.timeseries import DailySeries
 from sparrowmill.session import task_count
 
@@ -38,26 +40,28 @@ class SeriesRegression:
     def linear_forecasts(self, rows: DataFrame, fits: Mapping[str, LinearFit]) -> DataFrame:
         """Key, day, split and target of all rows, and one column of forecasts per named model."""
 
-        def forecast(frame: pd.DataFrame) -> pd.DataFrame:
-            train, matrix = self._train_arrays(frame), self._matrix(frame)
-            return frame[self._labels].assign(**{name: fit(*train).predict(matrix) for name, fit in fits.items()})
+        def forecast(days: pa.Table) -> pa.Table:
+            train, matrix = self._train_arrays(days), column_matrix(days, self.inputs)
+            return self._labelled(days, {name: fit(*train).predict(matrix) for name, fit in fits.items()})
 
         return self.series.per_key(self._needed(rows), forecast, self._schema(*fits))
 
     def coefficients(self, rows: DataFrame, fit: LinearFit) -> DataFrame:
         """Key, feature, coefficient and intercept of each series' linear model."""
 
-        def weigh(frame: pd.DataFrame) -> pd.DataFrame:
-            model = fit(*self._train_arrays(frame))
-            return pd.DataFrame({"feature": self.inputs, "coefficient": model.coefficients, "intercept": model.intercept})
+        def weigh(days: pa.Table) -> pa.Table:
+            model = fit(*self._train_arrays(days))
+            intercepts = [model.intercept] * len(self.inputs)
+            return pa.table({"feature": self.inputs, "coefficient": model.coefficients, "intercept": intercepts})
 
         return self.series.per_key(self._needed(rows), weigh, "feature string, coefficient double, intercept double")
 
     def forest_forecasts(self, rows: DataFrame, trees: int, seed: int) -> DataFrame:
         """Key, day, split and target of all rows, and the ``forecast`` of the series' random forest."""
 
-        def forecast(frame: pd.DataFrame, grove: Forest) -> pd.DataFrame:
-            return frame[self._labels].assign(share=grove.predict(self._matrix(frame)) * (grove.trees / trees))
+        def forecast(days: pa.Table, grove: Forest) -> pa.Table:
+            own_forecast = grove.predict(column_matrix(days, self.inputs))
+            return self._labelled(days, {"share": own_forecast * (grove.trees / trees)})
 
         shares = self._per_grove(rows, trees, seed, forecast, self._schema("share"))
         return shares.groupBy(self.series.key, *self._labels).agg(F.sum("share").alias("forecast"))
@@ -65,22 +69,25 @@ class SeriesRegression:
     def forest_importances(self, rows: DataFrame, trees: int, seed: int) -> DataFrame:
         """Key, feature and ``importance``: its share of what the forest explains; all 0 without any split."""
 
-        def weigh(_: pd.DataFrame, grove: Forest) -> pd.DataFrame:
-            return pd.DataFrame({"feature": self.inputs, "gain": grove.gains})
+        def weigh(_: pa.Table, grove: Forest) -> pa.Table:
+            return pa.table({"feature": self.inputs, "gain": grove.gains})
 
-        gains = self._per_grove(rows.where(F.col("split") == "train"), trees, seed, weigh, "feature string, gain double")
         importance = F.zeroifnull(F.try_divide("gain", F.sum("gain").over(self.series.whole)))
-        summed = gains.groupBy(self.series.key, "feature").agg(F.sum("gain").alias("gain"))
-        return summed.select(self.series.key, "feature", importance.alias("importance"))
+        return (
+            self._per_grove(rows.where(F.col("split") == "train"), trees, seed, weigh, "feature string, gain double")
+            .groupBy(self.series.key, "feature")
+            .agg(F.sum("gain").alias("gain"))
+            .select(self.series.key, "feature", importance.alias("importance"))
+        )
 
     def _per_grove(
-        self, rows: DataFrame, trees: int, seed: int, use: Callable[[pd.DataFrame, Forest], pd.DataFrame], schema: str
+        self, rows: DataFrame, trees: int, seed: int, use: Callable[[pa.Table, Forest], pa.Table], schema: str
     ) -> DataFrame:
         """Trees are independent, so those of a long series are dealt out to tasks that each see the whole series."""
 
-        def grow(frame: pd.DataFrame) -> pd.DataFrame:
-            number, groves = (int(frame[name].iloc[0]) for name in ("grove", "groves"))
-            return use(frame, fit_forest(*self._train_arrays(frame), len(range(number, trees, groves)), seed + number))
+        def grow(days: pa.Table) -> pa.Table:
+            number, groves = (days[name][0].as_py() for name in ("grove", "groves"))
+            return use(days, fit_forest(*self._train_arrays(days), len(range(number, trees, groves)), seed + number))
 
         train_rows = F.count_if(F.col("split") == "train").over(self.series.whole)
         dealt = (
@@ -102,9 +109,9 @@ class SeriesRegression:
         numbers = [f"{name} double" for name in (self.target, *forecasts)]
         return ", ".join([f"{self.series.day} date", "split string", *numbers])
 
-    def _matrix(self, frame: pd.DataFrame) -> np.ndarray:
-        return frame[list(self.inputs)].to_numpy(float)
+    def _labelled(self, days: pa.Table, forecasts: Mapping[str, np.ndarray]) -> pa.Table:
+        return pa.table({name: days[name] for name in self._labels} | forecasts)
 
-    def _train_arrays(self, frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        is_train = frame["split"].to_numpy() == "train"
-        return self._matrix(frame)[is_train], frame[self.target].to_numpy()[is_train]
+    def _train_arrays(self, days: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        train = days.filter(pc.equal(days["split"], "train"))
+        return column_matrix(train, self.inputs), train[self.target].to_numpy()

@@ -91,7 +91,7 @@ def _count(values: DataFrame, by: Sequence[str], bucket: Sequence[Column]) -> di
     """Per group, the lowest value, highest value and size of each of its buckets."""
     spans = values.groupBy(*by, *bucket).agg(F.min("value"), F.max("value"), F.sum("count"))
     groups = defaultdict(list)
-    for row in spans.collect():
+    for row in zip(*[column.to_pylist() for column in spans.toArrow().columns]):
         groups[row[: len(by)]].append(row[-3:])
     return groups
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -80,12 +80,13 @@ class DailySeries:
         return df.withColumns({"split": split, "train_rows": train_rows})
 
     def per_key(
-        self, df: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str, also_by: Sequence[str] = ()
+        self, df: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str, also_by: Sequence[str] = ()
     ) -> DataFrame:
         """Apply ``compute`` to each series, or each part of it, in day order; returns the key and ``schema``."""
         key, day = self.key, self.day
 
         def with_key(rows):
-            return compute(rows.sort_values(day, ignore_index=True)).assign(**{key: rows[key].iloc[0]})
+            result = compute(rows.sort_by(day))
+            return result.add_column(0, key, pa.repeat(rows[key][0], len(result)))
 
-        return df.groupBy(key, *also_by).applyInPandas(with_key, f"{key} {dict(df.dtypes)[key]}, {schema}")
+        return df.groupBy(key, *also_by).applyInArrow(with_key, f"{key} {dict(df.dtypes)[key]}, {schema}")

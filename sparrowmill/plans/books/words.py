@@ -9,6 +9,7 @@ from sparrowmill.functions.arrays import chunks
 from sparrowmill.functions.text import alphabetic_words
 from sparrowmill.operators.dense_search import extreme_neighbours
 from sparrowmill.operators.embeddings import SkipGram, learn_embeddings
+from sparrowmill.session import task_count
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.sources.tables import read_for_parsing
@@ -29,7 +30,7 @@ def word_chunks(books: DataFrame, key: str, size: int = CHUNK_WORDS) -> DataFram
 
 def _stored_chunks(books: DataFrame, key: str) -> DataFrame:
     """The chunks, with those of a long book spread over many tasks."""
-    return checkpoint(word_chunks(books, key).repartition(key, "chunk_no").sortWithinPartitions("chunk_no", key))
+    return checkpoint(word_chunks(books, key).repartition(task_count(books.sparkSession), key, "chunk_no").drop(key))
 
 
 def _plain_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def book_word_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A skip-gram vector for every word that occurs at least three times in the plain-text books."""
     folder = scratch_dir(spark, "embeddings")
-    write_whole_files(_plain_books(spark, data_dir), "file_id", "content", f"{folder}/books")
+    write_whole_files(_plain_books(spark, data_dir), "content", f"{folder}/books")
     return run_word_embeddings(spark, f"{folder}/books", folder)
 
 

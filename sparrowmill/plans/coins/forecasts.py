@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.models.linear import fit_lasso, fit_ridge
+from sparrowmill.models.matrices import column_matrix
 from sparrowmill.operators.metrics import regression_scores
 from sparrowmill.operators.regression import SeriesRegression
 from sparrowmill.plans.coins.analysis import COINS
@@ -57,12 +58,13 @@ def feature_correlations(features: DataFrame) -> DataFrame:
     """Pearson's r of every two features on each coin's train rows; null if either is constant there."""
     names = sorted(set(features.columns) - set(NOT_FEATURES))
     first, second = np.triu_indices(len(names), 1)
-    pairs = pd.DataFrame({"feature_a": np.take(names, first), "feature_b": np.take(names, second)})
+    pairs = pa.table({"feature_a": np.take(names, first), "feature_b": np.take(names, second)})
 
-    def correlate(rows: pd.DataFrame) -> pd.DataFrame:
-        matrix = rows[names].to_numpy(float)
+    def correlate(days: pa.Table) -> pa.Table:
+        matrix = column_matrix(days, names)
         varying = np.where(np.ptp(matrix, axis=0) < CONSTANT_BELOW, np.nan, matrix)
-        return pairs.assign(correlation=np.corrcoef(varying, rowvar=False)[first, second])
+        values = np.corrcoef(varying, rowvar=False)[first, second]
+        return pairs.append_column("correlation", pa.array(values, mask=np.isnan(values)))
 
     train = _with_enough_history(features).where(F.col("split") == "train").select(*DAY_KEY, *names)
     correlations = COINS.per_key(train, correlate, "feature_a string, feature_b string, correlation double")

@@ -12,7 +12,7 @@ from sparrowmill.functions.values import first_match
 from sparrowmill.plans.coins.landing import land_responses
 from sparrowmill.plans.coins.responses import is_accepted, judge_responses
 from sparrowmill.plans.coins.store import DAY_KEY, PriceStore, scratch_store
-from sparrowmill.session import side_by_side
+from sparrowmill.session import side_by_side, task_count
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.sources.tables import read_for_parsing, read_table
@@ -85,6 +85,7 @@ def run_backfill(responses: DataFrame, store_dir: str, out_dir: str, start: str,
         "day_status",
         responses.select("coin_id")
         .distinct()
+        .repartition(task_count(spark))
         .withColumn("data_date", F.explode(days.days()))
         .join(attempts, DAY_KEY, "left")
         .join(store.prices(days), DAY_KEY, "left")

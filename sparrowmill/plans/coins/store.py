@@ -126,7 +126,7 @@ def run_raw_upsert(responses: DataFrame, store_dir: str) -> DataFrame:
     """Merge responses into the raw table; returns it with each row's origin: kept, updated or inserted."""
     store = PriceStore(responses.sparkSession, store_dir)
     before = store.raw.read().select(*DAY_KEY, F.struct(*VERSION).alias("earlier"))
-    store.upsert_prices(judge_responses(responses), check_key=True)
+    store.upsert_prices(checkpoint(judge_responses(responses)), check_key=True)
     after = store.raw.read()
     # Only rows that came from a fetch can have changed, so the others need no join.
     is_fetched = F.col("fetch_id").isNotNull()

@@ -4,6 +4,12 @@ from sparrowmill.functions.text import WHITE_SPACE
 
 BLANKS = "(" + " || ".join(f"chr({ord(symbol)})" for symbol in WHITE_SPACE) + ")"
 
+
+def lower_sql(text: str) -> str:
+    """Lower case by Unicode's full rules; DuckDB alone drops the dot of a capital dotted I."""
+    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+
+
 WEIGHTS = rf"""
 rests AS (
     SELECT post_id, coalesce(substr(text, nullif(strpos(text, chr(10) || chr(10)), 0) + 2), '') AS rest,
@@ -20,7 +26,7 @@ bodies AS (
     FROM ruled),
 counts AS (
     SELECT post_id, term, count(*) AS times
-    FROM (SELECT post_id, unnest(regexp_extract_all(lower(body), '[\pL\pN_]{{2,}}')) AS term FROM bodies)
+    FROM (SELECT post_id, unnest(regexp_extract_all({lower_sql("body")}, '[\pL\pN_]{{2,}}')) AS term FROM bodies)
     WHERE term NOT IN ('the', 'and', 'of', 'to', 'in', 'is', 'it', 'that', 'for', 'with', 'on', 'was')
     GROUP BY ALL),
 train AS (SELECT post_id, label, label_name FROM forum_posts WHERE split = 'train'),

@@ -21,7 +21,7 @@ from sparrowmill.functions.values import constant
 from sparrowmill.operators.metrics import class_scores
 from sparrowmill.operators.naive_bayes import Complement, classify
 from sparrowmill.operators.sampling import stratified_folds
-from sparrowmill.operators.tfidf import frequency_limits, idf, look_up_terms, unit_vector
+from sparrowmill.operators.tfidf import frequency_limits, idf, look_up_terms, vector_length
 from sparrowmill.plans.posts.classifiers import bayes_labels
 from sparrowmill.plans.posts.corpus import Corpus
 from sparrowmill.session import side_by_side
@@ -62,7 +62,8 @@ def cross_validate(corpus: Corpus, grid: Grid) -> dict[Setting, float]:
     posts = corpus.train_posts.select("post_id", "label", "counts")
     posts = posts.withColumn("fold", stratified_folds(posts, "post_id", "label", grid.folds))
     without_fold = F.array(*[F.count_if(F.col("fold") != fold) for fold in range(grid.folds)])
-    frequencies = checkpoint(posts.select("fold", F.inline("counts")).groupBy("term").agg(without_fold.alias("without")))
+    by_term = posts.select("fold", F.inline("counts")).groupBy("term")
+    frequencies = checkpoint(by_term.agg(without_fold.alias("without")))
     looked_up, fold_sizes, commonest = side_by_side(
         posts.sparkSession,
         lambda: checkpoint(look_up_terms(posts, frequencies)),
@@ -90,16 +91,21 @@ def _score_fits(fits: list[Fit], alphas: list[Decimal], posts: DataFrame) -> dic
         "array<struct<model: int, held_out: int, posts: bigint, lowest: bigint, highest: bigint>>",
     )
 
-    def doc_freq(entry: Column) -> Column:
-        return entry["without"][F.col("held_out")]
-
-    kept = F.filter("counts", lambda entry: doc_freq(entry).between(F.col("lowest"), F.col("highest")))
-    vector = unit_vector(kept, lambda entry: idf(doc_freq(entry), F.col("posts")))
-    per_model = posts.select("*", F.inline(models)).withColumns(
-        {"is_train": F.col("fold") != F.col("held_out"), "vector": vector}
+    def idf_of(entry: Column) -> Column:
+        doc_freq = entry["without"][F.col("held_out")]
+        is_kept = doc_freq.between(F.col("lowest"), F.col("highest"))
+        return F.when(is_kept, idf(doc_freq, F.col("posts"))).otherwise(0.0)
+
+    per_model = posts.select("*", F.inline(models)).withColumn("is_train", F.col("fold") != F.col("held_out"))
+    entry = F.col("entry")
+    weights = (
+        per_model.withColumn("length", vector_length(F.col("counts"), idf_of))
+        .withColumn("entry", F.explode("counts"))
+        .where(idf_of(entry) > 0)
+        .withColumns({"term": entry["term"], "weight": entry["count"] * idf_of(entry) / F.col("length")})
     )
     variants = {f"alpha_{number}": Complement(float(alpha)) for number, alpha in enumerate(alphas)}
-    labelled = classify(per_model, "post_id", variants)
+    labelled = classify(per_model, weights, "post_id", variants)
     predictions = labelled.unpivot(["model", "label"], list(variants), "variant", "predicted")
     scores = class_scores(predictions, ["model", "variant"], "label", "predicted").collect()
     alpha_of = dict(zip(variants, alphas))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import DayRange, compact_day, iso_day
@@ -65,18 +65,21 @@ def run_offer_load(spark: SparkSession, offers_csv: str, out_dir: str) -> DataFr
     label = F.col("measurement_group")
     is_unknown = ~is_true(label.isin(*GROUP_LABELS, EXCLUDED_LABEL))
     excluded = F.count_if(label == EXCLUDED_LABEL)
-    figures = raw.agg(
+    # The figures are gathered on the way to the rejects, which saves parsing the export once more.
+    figures = Observation()
+    counted = raw.observe(
+        figures,
         F.count("*").alias("offers"),
         F.count_if(is_unknown).alias("rejected"),
         excluded.alias("excluded"),
         percent(excluded, F.count("*")).alias("excluded_pct"),
     )
-    offers, *_ = side_by_side(
+    offers, _ = side_by_side(
         spark,
         lambda: outputs.write("offers", experiment_offers(raw)),
-        lambda: outputs.write("rejected_offers", raw.where(is_unknown)),
-        lambda: outputs.report("offer_counts", figures),
+        lambda: outputs.write("rejected_offers", counted.where(is_unknown)),
     )
+    outputs.report("offer_counts", figures.get)
     return offers
 
 

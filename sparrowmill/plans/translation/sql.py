@@ -1,6 +1,6 @@
 """The preparation of the parallel corpus in DuckDB SQL."""
 
-from sparrowmill.plans.posts.sql import BLANKS
+from sparrowmill.plans.posts.sql import BLANKS, lower_sql
 from sparrowmill.plans.vectors.sql import VECTORS
 
 WORD_INDEX = f"""
@@ -9,10 +9,10 @@ pairs AS (
     FROM (SELECT line_no, string_split(rtrim(line, {BLANKS}), chr(9)) AS fields FROM pair_lines)
     WHERE len(fields) = 2),
 sentences AS (
-    SELECT line_no, 'source' AS side, regexp_extract_all(lower(source_text), '([^ [:punct:]]|'')+') AS words
+    SELECT line_no, 'source' AS side, regexp_extract_all({lower_sql("source_text")}, '([^ [:punct:]]|'')+') AS words
     FROM pairs
     UNION ALL
-    SELECT line_no, 'target', regexp_extract_all(lower(target_text), '([^ ¿[:punct:]]|[''<>])+') FROM pairs),
+    SELECT line_no, 'target', regexp_extract_all({lower_sql("target_text")}, '([^ ¿[:punct:]]|[''<>])+') FROM pairs),
 marked AS (
     SELECT line_no, side, CASE side WHEN 'target' THEN words || ['<eos>'] ELSE words END AS words FROM sentences
     UNION ALL SELECT NULL, 'target', ['<sos>', '<eos>']),

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from sparrowmill.sources.schemas import SCHEMAS
 from sparrowmill.sources.scratch import scratch_dir
-from sparrowmill.sources.tables import is_small, read_for_parsing
+from sparrowmill.sources.tables import is_small, read_table
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -43,5 +43,5 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
 def export_table(spark: SparkSession, data_dir: str, table: str) -> str:
     """Hand a stored table, unchanged, to a job that takes CSV exports; returns the export's path."""
     path = f"{scratch_dir(spark, 'export')}/{table}"
-    write_csv(read_for_parsing(spark, data_dir, table).withColumnRenamed("row_index", ""), path)
+    write_csv(read_table(spark, data_dir, table).withColumnRenamed("row_index", ""), path)
     return path

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sparrowmill.sources.locations import Location
 from sparrowmill.sources.schemas import SCHEMAS
 from sparrowmill.sources.scratch import scratch_dir
-from sparrowmill.sources.tables import read_table
+from sparrowmill.sources.tables import read_for_parsing
 
 FILES_PER_BATCH = 10000
 DELIVERIES = 3
@@ -35,7 +35,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[str],
     """
     root = Location(spark, scratch_dir(spark, "replay"))
     waiting, inbox = root / "waiting", root / "inbox"
-    rows = read_table(spark, data_dir, table)
+    rows = read_for_parsing(spark, data_dir, table)
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(DELIVERIES))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
     inbox.make_folder()

@@ -10,6 +10,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from sparrowmill.operators import embeddings
 from sparrowmill.operators.embeddings import SkipGram, learn_embeddings
 from sparrowmill.plans.books import count_models, texts, words
 from sparrowmill.sources.outputs import OutputFolder
@@ -170,13 +171,17 @@ def test_embedding_job_reads_files_and_reports(spark, tmp_path, out_dir):
     assert OutputFolder(spark, out_dir).load("corpus_counts") == {"tokens": 121, "chunks": 2, "vocabulary": 3}
 
 
-def test_words_beyond_the_model_get_the_mean_of_their_company(spark):
-    sentences = [["a", "b"] * 5, *[["a", "rare", "a", "b"]] * 3, *[["alone"]] * 3]
-    settings = SkipGram(dimensions=4, passes=1, max_trained_words=2)
-    found = learn_embeddings(literal_rows(spark, zip(sentences), "words array<string>"), settings)
-    vectors = {word: np.array(vector) for word, _, vector in found.collect()}
-    np.testing.assert_allclose(vectors["rare"], (2 * vectors["a"] + vectors["b"]) / 3, atol=1e-6)
-    np.testing.assert_allclose(vectors["alone"], (vectors["a"] + vectors["b"]) / 2, atol=1e-6)
+def test_embeddings_learn_when_the_pairs_span_many_tiles(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr(embeddings, "MAX_TILE_PAIRS", 300)
+    chunks = [*chunks_of(mixed_dir), *[(0, 0, ["alone"])] * 3, (0, 0, [])]
+    sentences = literal_rows(spark, [(chunk,) for _, _, chunk in chunks], "words array<string>")
+    assert learning_margin(rows_of(learn_embeddings(sentences)), chunks) >= 0.1
+
+
+@pytest.mark.parametrize("sentences", [[], [["only", "once"]], [["alone"]] * 3], ids=["empty", "rare", "isolated"])
+def test_embeddings_without_any_usable_pair(spark, sentences):
+    found = learn_embeddings(literal_rows(spark, zip(sentences), "words array<string>"), SkipGram(passes=1))
+    assert [(word, any(vector)) for word, _, vector in found.collect()] == [("alone", True)] * (len(sentences) // 3)
 
 
 def closeness_by_direction(rows, chunks):

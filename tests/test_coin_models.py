@@ -1,5 +1,6 @@
 """The per-coin models against closed forms and exhaustive search."""
 
+from datetime import date, timedelta
 from itertools import combinations, product
 
 import numpy as np
@@ -7,11 +8,13 @@ import pytest
 
 from sparrowmill.models.forest import fit_forest
 from sparrowmill.models.linear import fit_lasso, fit_ridge
+from sparrowmill.operators import regression
 from sparrowmill.plans.coins import forecasts
+from sparrowmill.plans.coins.analysis import COINS
 from sparrowmill.plans.coins.features import CHOSEN_FEATURES, NOT_FEATURES, TARGET
 from sparrowmill.plans.coins.sql import COIN_FEATURE_TABLE, COIN_MODEL_ROWS
 from sparrowmill.sources.outputs import OutputFolder
-from sparrowmill.sources.tables import read_table
+from sparrowmill.sources.tables import literal_rows, read_table
 from tests import odd_rows
 from tests.support import assert_rows, frame_of, sql_table, write_tables
 
@@ -138,7 +141,7 @@ def test_a_forest_finds_the_features_that_matter():
     features = np.random.default_rng(2).uniform(size=(500, 4)) * [1, 1, 1, 0]
     target = 3 * features[:, 1] + (features[:, 2] > 0.5)
     forest = fit_forest(features[:400], target[:400], 50, 0)
-    np.testing.assert_allclose(forest.importances, [0, 0.75, 0.25, 0], atol=0.05)
+    np.testing.assert_allclose(forest.gains / forest.gains.sum(), [0, 0.75, 0.25, 0], atol=0.05)
     assert np.std(forest.predict(features[400:]) - target[400:]) < 0.15 * target.std()
 
 
@@ -152,6 +155,21 @@ def test_forest_forecasts_keep_their_laws(spark, data_dir, coins):
         assert np.sqrt(np.mean(errors**2)) <= 0.6 * targets.std(ddof=0) + 1e-9
 
 
+def test_a_long_series_shares_its_trees_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(regression, "GROVE_SAMPLES", 100)
+    inputs = np.random.default_rng(3).normal(size=(50, 2))
+    target, days = inputs.sum(axis=1), [date(2025, 1, 1) + timedelta(day) for day in range(50)]
+    splits = ["train"] * 40 + ["test"] * 10
+    schema = "coin_id string, data_date date, split string, y double, a double, b double"
+    rows = literal_rows(spark, zip(["long"] * 50, days, splits, target, *inputs.T), schema)
+    groves = [fit_forest(inputs[:40], target[:40], trees, 9 + number) for number, trees in enumerate([3, 2, 2])]
+    forest = sum(grove.predict(inputs) * grove.trees for grove in groves) / 7
+    gains = sum(grove.gains for grove in groves)
+    model = regression.SeriesRegression(COINS, ["a", "b"], "y")
+    assert_rows(model.forest_forecasts(rows, 7, 9).select("data_date", "forecast"), zip(days, forest))
+    assert_rows(model.forest_importances(rows, 7, 9).drop("coin_id"), zip("ab", gains / gains.sum()))
+
+
 def test_importances(spark, data_dir, coins):
     found = frame_of(forecasts.coin_feature_importance(spark, data_dir))
     assert found.groupby("feature").importance.mean().idxmax() == "log_price"

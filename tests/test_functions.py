@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sparrowmill.functions.arrays import best_label, chunks, pad_left, pad_right
+from sparrowmill.functions.arrays import best_label, chunks, pad_left, pad_right, term_counts
 from sparrowmill.functions.dates import DayRange, compact_day
 from sparrowmill.functions.json_values import is_json
 from sparrowmill.functions.markup import decode_entities, paragraphs
@@ -48,8 +48,10 @@ def test_bad_ranges_are_refused(bounds):
         DayRange.parse(*bounds)
 
 
-def test_months_of_a_range():
-    assert DayRange(date(2024, 11, 30), date(2025, 1, 1)).months() == ["2024-11", "2024-12", "2025-01"]
+def test_periods_that_a_range_touches():
+    days = DayRange(date(2024, 11, 30), date(2025, 1, 1))
+    assert all(map(days.touches, ["2024", "2025", "2024-11", "2024-12", "2025-01", "2024-11-30", "2025-01-01"]))
+    assert not any(map(days.touches, ["2023", "2026", "2024-10", "2025-02", "2024-11-29", "2025-01-02"]))
 
 
 def test_json_is_read_as_python_reads_it(spark):
@@ -137,6 +139,11 @@ def test_padding_and_chunks(spark):
     assert evaluate(spark, lambda ids: chunks(ids, 2), arrays, "array<int>") == [None, [[1]], [[1, 2], [3]]]
 
 
+def test_terms_are_counted_in_order(spark):
+    cases = [([], []), (["a"], [("a", 1)]), (["ñ", "b", "ñ", "a", "ñ", "a"], [("a", 2), ("b", 1), ("ñ", 3)])]
+    check(spark, term_counts, cases, "array<string>")
+
+
 def test_near_ties_go_to_the_smaller_label(spark):
     cases = [([1.0, 1.0 - 1e-10, 0.0], 3), ([1.0, 1.0 - 1e-8, 0.0], 7)]
     check(spark, lambda scores: best_label(F.lit([7, 3, 1]), scores), cases, "array<double>")

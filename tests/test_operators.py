@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparrowmill.operators import selection
 from sparrowmill.operators.cleaning import KeyViolation, drop_constant_columns, require_key
 from sparrowmill.operators.clustering import cluster_points
 from sparrowmill.operators.components import principal_components
@@ -18,7 +19,14 @@ from sparrowmill.operators.metrics import binary_scores, class_scores
 from sparrowmill.operators.ordering import first_rows, running_totals
 from sparrowmill.operators.profiling import histograms
 from sparrowmill.operators.quantiles import approximate_fences, describe, drop_outliers
-from sparrowmill.operators.sampling import draw_rows, shuffle_key, stratified_split
+from sparrowmill.operators.sampling import (
+    draw_rows,
+    ordered_split,
+    sample_rows,
+    shuffle_key,
+    stratified_folds,
+    stratified_split,
+)
 from sparrowmill.sources.tables import literal_rows
 from tests.support import assert_rows, frame_of, plan_of, rows_of
 
@@ -47,10 +55,10 @@ def test_first_rows_are_limited_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
+def test_split_lookup_equals_a_plain_join(spark, as_if_huge, how):
     rows = literal_rows(spark, skewed_rows(300, 2), "key string, number int")
     table = literal_rows(spark, [("hot", 1), ("a", 2), ("k3", 3), (None, 4), ("unused", 5)], "key string, value int")
-    assert_rows(lookup(rows, table, ["key"], ["number"], how), rows_of(rows.join(table, "key", how)))
+    assert_rows(lookup(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
 
 
 def test_balanced_join_spreads_a_key_that_is_hot_on_both_sides(spark, as_if_huge):
@@ -62,14 +70,37 @@ def test_balanced_join_spreads_a_key_that_is_hot_on_both_sides(spark, as_if_huge
     assert max(loads.values()) < 0.5 * loads.total()
 
 
+@pytest.mark.parametrize("parts", [30, 10_000])
+@pytest.mark.parametrize("data_type", ["double", "bigint"])
+def test_order_statistics_equal_sorting(spark, monkeypatch, data_type, parts):
+    monkeypatch.setattr(selection, "PARTS_PER_BUCKET", parts)
+    dice = random.Random(5)
+    if data_type == "double":
+        crowded = [1 + dice.random() * 1e-9 for _ in range(400)]
+        extreme = [-math.inf, -1.7e308, -5e-324, -0.0, 0.0, 5e-324, 1.7e308, math.inf]
+    else:
+        crowded = [2**62 + dice.randrange(2000) for _ in range(400)]
+        extreme = [-(2**63), 1 - 2**63, 2 - 2**63, -1, 0, 2**63 - 1]
+    groups = {("crowded",): crowded + crowded[:1] * 200, (None,): extreme, ("single",): crowded[:1]}
+    rows = [(*group, value) for group, values in groups.items() for value in [*values, None]]
+    distribution = selection.Distribution(literal_rows(spark, rows, f"name string, value {data_type}"), ["name"])
+    ranks = {group: range(0, len(values), len(values) // 50 + 1) for group, values in groups.items()}
+    assert distribution.sizes == {group: len(values) for group, values in groups.items()}
+    assert distribution.values_at(ranks) == {
+        group: [sorted(values)[rank] for rank in ranks[group]] for group, values in groups.items()
+    }
+    with pytest.raises(IndexError):
+        distribution.values_at({("single",): [1]})
+
+
 @pytest.mark.parametrize("size", [1, 2, 1000])
 def test_describe_is_exact(spark, size):
     values = 1e9 + np.random.default_rng(size).normal(size=size).round(2)
     values[: size // 3] = values[0]
-    counts = literal_rows(spark, [("x", value) for value in values], "name string, value double")
+    df = literal_rows(spark, [("x", value) for value in values], "name string, value double")
     std = float((values - 1e9).std(ddof=1)) if size > 1 else None
     expected = ("x", size, values.mean(), std, *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
-    assert_rows(describe(counts.groupBy("name", "value").count(), ["name"]), [expected])
+    assert_rows(describe(df, {"name": ["x", "empty"]}), [expected, ("empty", 0, *[None] * 7)])
 
 
 def test_values_on_a_fence_and_nulls_stay(spark):
@@ -91,6 +122,7 @@ def test_a_sample_is_the_start_of_the_random_order(spark):
     df = spark.range(5000)
     start = [number for (number,) in df.orderBy(shuffle_key("id", 7)).take(200)]
     assert_rows(draw_rows(df.repartition(5), "id", 200, seed=7), enumerate(start, 1))
+    assert [number for (number,) in sample_rows(df, "id", 1500, seed=7).collect()][:200] == start
     assert abs(np.mean(start) - 2500) < 400
     assert draw_rows(spark.range(3), "id", 200, seed=7).count() == 3
 
@@ -98,11 +130,23 @@ def test_a_sample_is_the_start_of_the_random_order(spark):
 @pytest.mark.parametrize("sizes", [(1, 0), (1, 5), (257, 144)])
 def test_stratified_split_is_proportional(spark, sizes):
     df = spark.range(sum(sizes)).withColumn("label", (F.col("id") >= sizes[0]).cast("int"))
-    chosen = Counter(row.label for row in stratified_split(df, "id", "label", Fraction(1, 5), 42).collect() if row.split == "test")
+    split = stratified_split(df, "id", "label", Fraction(1, 5), 42)
+    assert "Exchange" not in plan_of(split)
+    assert_rows(stratified_split(df.repartition(5), "id", "label", Fraction(1, 5), 42), rows_of(split))
+    chosen = Counter(row.label for row in split.collect() if row.split == "test")
     assert chosen.total() == math.ceil(sum(sizes) / 5)
     assert all(abs(chosen[label] - size / 5) <= 1 for label, size in enumerate(sizes))
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 101])
+def test_folds_and_ordered_splits_follow_the_keys(spark, size):
+    keys = sorted(random.Random(size).sample(range(-(10**18), 10**18), size))
+    df = literal_rows(spark, [(key, 7) for key in keys], "id bigint, label int")
+    parts = df.select("id", stratified_folds(df, "id", "label", 3), ordered_split(df, "id", Fraction(4, 5)))
+    splits = ["train" if place < size * 4 // 5 else "validation" for place in range(size)]
+    assert_rows(parts, [(key, 3 * place // size, splits[place]) for place, key in enumerate(keys)])
+
+
 @pytest.mark.parametrize("keys", [[1, 1], [1, None]])
 def test_bad_keys_fail(spark, keys):
     with pytest.raises(KeyViolation):

@@ -65,12 +65,12 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, out_dir):
 def test_upsert_rewrites_only_touched_partitions_and_each_batch_once(spark, out_dir):
     table = KeyedTable(spark, out_dir, COUNTS)
     table.replace(literal_rows(spark, [(1, 1), (2, 1)], COUNTS.schema))
-    before, even_files = table.read(), table.read(["0"]).inputFiles()
+    before, even_files = table.read(), table.read(lambda label: label == "0").inputFiles()
     for _ in range(2):
         table.upsert(literal_rows(spark, [(1, 5), (3, 7)], COUNTS.schema), add_up, batch_id=0)
     assert_rows(table.read(), [(1, 6), (2, 1), (3, 7)])
     assert_rows(before, [(1, 1), (2, 1)])
-    assert table.read(["0"]).inputFiles() == even_files
+    assert table.read(lambda label: label == "0").inputFiles() == even_files
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, out_dir):
