@@ -1,6 +1,7 @@
 """Two binary classifiers that are fitted on the cluster and are then just a few numbers.
 
 A fitted model is saved as JSON and scores as a column expression, in batches and in streams.
+Fitted on one class it is certain of that class, and fitted on nothing it gives even odds.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class LogisticModel:
         """
         rows = df.count()
         if not rows:
-            raise ValueError("there are no rows to learn from")
+            return cls(dict.fromkeys(features, 0.0), 0.0)
         vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
         examples = df.groupBy(*features, label).count().withColumn("features", vector)
         model = LogisticRegression(
@@ -63,7 +64,7 @@ class GaussianBayesModel:
         )
         classes = {row[label]: row for row in moments.collect()}
         if 0 not in classes and 1 not in classes:
-            raise ValueError("there are no rows to learn from")
+            return cls(0.0, {})
         if 0 not in classes or 1 not in classes:
             return cls(math.inf if 1 in classes else -math.inf, {})
         floor = VARIANCE_SMOOTHING * (max(classes[None].variances) or 1.0)

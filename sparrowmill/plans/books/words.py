@@ -9,6 +9,7 @@ from sparrowmill.functions.arrays import chunks
 from sparrowmill.functions.text import alphabetic_words
 from sparrowmill.operators.dense_search import extreme_neighbours
 from sparrowmill.operators.embeddings import SkipGram, learn_embeddings
+from sparrowmill.plans.vectors.exploration import NEIGHBOURS, word_map
 from sparrowmill.session import task_count
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import checkpoint, scratch_dir
@@ -37,6 +38,11 @@ def _plain_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "book_files").where(F.col("kind") == "txt")
 
 
+def _learned_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    vectors = learn_embeddings(_stored_chunks(_plain_books(spark, data_dir), "file_id"))
+    return checkpoint(vectors.select("word", F.col("embedding").alias("vector")))
+
+
 def run_word_embeddings(
     spark: SparkSession, books_dir: str, out_dir: str, settings: SkipGram = SkipGram()
 ) -> DataFrame:
@@ -67,6 +73,9 @@ def book_word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most and ten least related words of a few chosen words, by vectors learned from the books."""
-    vectors = learn_embeddings(_stored_chunks(_plain_books(spark, data_dir), "file_id"))
-    vectors = checkpoint(vectors.select("word", F.col("embedding").alias("vector")))
-    return extreme_neighbours(vectors, QUERY_WORDS, 10, decimals=15)
+    return extreme_neighbours(_learned_vectors(spark, data_dir), QUERY_WORDS, NEIGHBOURS, decimals=15)
+
+
+def book_word_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors learned from the books, projected onto a plane for inspection."""
+    return word_map(_learned_vectors(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import DayRange
-from sparrowmill.functions.values import sum_or_zero, weighted_mean
+from sparrowmill.functions.values import percent, sum_or_zero, weighted_mean
 from sparrowmill.operators.grouping import Levels, group_by_levels
 from sparrowmill.operators.quantiles import OUTLIER_FACTOR
 from sparrowmill.plans.promotions.loads import SEASON, lines_within, run_offer_load, stored_offers
@@ -78,6 +78,14 @@ def verdict(experiment: Experiment) -> DataFrame:
     )
 
 
+def cost_saving(experiment: Experiment) -> DataFrame:
+    """Per scenario, both groups' cost proxies, and by what percentage that of the tailored offers is lower."""
+    control, tailored = (F.max(F.when(F.col("test_group") == group, F.col("cost_proxy"))) for group in GROUPS)
+    saving = percent(control - tailored, control)
+    costs = verdict(experiment).groupBy("scenario")
+    return costs.agg(control.alias("control_cost"), tailored.alias("tailored_cost"), saving.alias("saving_pct"))
+
+
 def outlet_rates(experiment: Experiment) -> DataFrame:
     """Outlets offered, redeeming and accepting, per group and overall; an outlet counts once in each."""
     populations = F.explode(F.array(_group_label("group_"), F.lit("overall")))
@@ -172,6 +180,11 @@ def promo_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_experiment_report(spark, offers_csv, orders_csv, scratch_dir(spark, "experiment"))
 
 
+def promo_cost_saving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much less the tailored offers give away in discounts than the standard ones."""
+    return cost_saving(Experiment.stored(spark, data_dir))
+
+
 def redemption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of outlets that bought an offered product, and that bought enough of it."""
     return outlet_rates(Experiment.stored(spark, data_dir))

@@ -144,3 +144,11 @@ SELECT test_group, count(offers.test_group) AS offers, count(*) FILTER (min_qty
        avg(min_qty) FILTER (min_qty > 18) AS mean_min_qty, max(min_qty) FILTER (min_qty > 18) AS max_min_qty
 FROM (SELECT DISTINCT test_group FROM cells) LEFT JOIN offers USING (test_group) GROUP BY test_group
 """
+
+PROMO_COST_SAVING = f"""
+WITH report AS ({PROMO_EXPERIMENT_REPORT})
+SELECT scenario, control.cost_proxy AS control_cost, tailored.cost_proxy AS tailored_cost,
+       100 * (1 - tailored.cost_proxy / nullif(control.cost_proxy, 0)) AS saving_pct
+FROM report control JOIN report tailored USING (scenario)
+WHERE control.test_group = 0 AND tailored.test_group = 1
+"""

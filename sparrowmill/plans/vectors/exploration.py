@@ -20,17 +20,17 @@ def _directed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """word and vector, without the all-zero vectors, which point nowhere."""
     vectors = parse_vectors(read_for_parsing(spark, data_dir, "vector_lines"))
     has_direction = F.exists("embedding", lambda number: number != 0)
-    return vectors.where(has_direction).select("word", F.col("embedding").alias("vector"))
+    return checkpoint(vectors.where(has_direction).select("word", F.col("embedding").alias("vector")))
 
 
 def word_map(vectors: DataFrame) -> DataFrame:
-    """Each word's coordinates on the two principal axes of a (word, vector) table."""
-    return principal_components(checkpoint(vectors), F.col("vector"), ["x", "y"]).select("word", "x", "y")
+    """Each word's coordinates on the two principal axes of a stored (word, vector) table."""
+    return principal_components(vectors, F.col("vector"), ["x", "y"]).select("word", "x", "y")
 
 
 def word_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most and ten least similar words of a few chosen words, exactly."""
-    return extreme_neighbours(checkpoint(_directed_vectors(spark, data_dir)), QUERY_WORDS, NEIGHBOURS)
+    return extreme_neighbours(_directed_vectors(spark, data_dir), QUERY_WORDS, NEIGHBOURS)
 
 
 def word_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:

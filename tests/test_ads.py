@@ -64,6 +64,12 @@ def test_a_single_class_is_always_predicted(spark, classifier):
     assert_rows(scored.select("probability", "predicted"), [(0.0, 0)] * 3)
 
 
+@pytest.mark.parametrize("classifier", [LogisticModel, GaussianBayesModel])
+def test_no_rows_give_even_odds(spark, classifier):
+    model = classifier.fit(spark.range(0).withColumn("label", F.lit(0)), ["id"], "label")
+    assert_rows(spark.range(1).withColumns(prediction_columns(model.log_odds())), [(0, 0.5, 0)])
+
+
 def test_preparation(spark, users, users_csv, out_dir):
     prepared = frame_of(run_preparation(spark, users_csv, out_dir)).set_index("user_id")
     outputs, is_train = OutputFolder(spark, out_dir), prepared.split == "train"

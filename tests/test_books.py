@@ -207,3 +207,11 @@ def test_related_words_keep_company(spark, small_dir):
                 assert (sign * np.diff(cosines) >= 0).all()
     closeness = closeness_by_direction(rows, chunks_of(small_dir))
     assert closeness["most"] > closeness["least"]
+
+
+def test_word_map_places_every_recurring_word(spark, small_dir):
+    found = {word: point for word, *point in rows_of(words.book_word_map(spark, small_dir))}
+    counts = Counter(word for _, _, chunk in chunks_of(small_dir) for word in chunk)
+    assert set(found) == {word for word, times in counts.items() if times >= 3}
+    x, y = np.array(list(found.values())).T
+    assert (x.mean(), y.mean(), x @ y) == pytest.approx((0, 0, 0), abs=1e-9) and x.var() >= y.var() > 0

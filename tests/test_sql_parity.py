@@ -1,26 +1,23 @@
 """Every query that has a SQL statement returns the statement's rows, on sample data mixed with odd rows."""
 
 import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-import sparrowmill
+from sparrowmill.catalog import all_queries
 from tests.support import assert_matches_sql
 
 
-def _queries_with_sql():
+def queries_with_sql():
     """A query's statement is the constant of the same name in its package's ``sql`` module."""
-    modules = {found.name for found in pkgutil.walk_packages(sparrowmill.__path__, "sparrowmill.") if not found.ispkg}
-    for name in sorted(modules):
-        sibling = f"{name.rpartition('.')[0]}.sql"
-        statements = vars(importlib.import_module(sibling)) if sibling in modules else {}
-        for query_name, query in vars(importlib.import_module(name)).items():
-            if getattr(query, "__module__", None) == name and "data_dir" in getattr(query, "__annotations__", ()):
-                if query_name.upper() in statements:
-                    yield pytest.param(query, statements[query_name.upper()], id=query_name)
+    for name, query in all_queries().items():
+        sibling = f"{query.__module__.rpartition('.')[0]}.sql"
+        statements = vars(importlib.import_module(sibling)) if importlib.util.find_spec(sibling) else {}
+        if name.upper() in statements:
+            yield pytest.param(query, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_sql(spark, mixed_dir, query, sql):
     assert_matches_sql(query(spark, mixed_dir), mixed_dir, sql)
