@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sparrowmill.session import side_by_side, task_count
+from sparrowmill.sources.scratch import checkpoint
 from sparrowmill.sources.tables import literal_rows
 
 BROADCAST_BYTES = 64 << 20
@@ -25,7 +26,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join to a table with one short row per key.
+    """Inner or left join to a table with one row per key.
 
     The table is broadcast if its measured size allows, and joined by ``split_lookup`` otherwise.
     Either side may be read more than once, so pass stored data.
@@ -38,14 +39,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 def split_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """A ``lookup`` in a table of any size.
 
-    Only the table's rows for the hot keys, MAX_HOT_KEYS at most, are broadcast. The rows with these keys,
-    which in text are the majority, stay where they are, and the others are shuffled without any skew.
+    Only the table's rows for the hot keys are broadcast. The rows with these keys, which in text are the
+    majority, stay where they are, and the others are shuffled without any skew. If even that part of the
+    table is too large, the hot keys are salted.
     """
     key, hot = list(key), _hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, how)
-    hot_rows, hot_table = (side.join(F.broadcast(hot), _is_hot(key), "left_semi") for side in (rows, table))
-    other_rows = rows.join(F.broadcast(hot), _is_hot(key), "left_anti")
+    hot_table = checkpoint(table.join(F.broadcast(hot), _is_hot(key), "left_semi"))
+    if not fits_broadcast(hot_table):
+        slices, copies = _salted(rows, table, hot, "_salt")
+        return slices.join(copies, [*key, "_salt"], how).drop("_salt")
+    hot_rows, other_rows = (rows.join(F.broadcast(hot), _is_hot(key), part) for part in ("left_semi", "left_anti"))
     return hot_rows.join(F.broadcast(hot_table), key, how).unionByName(other_rows.join(table, key, how))
 
 
@@ -57,8 +62,8 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     """
     spark = left.sparkSession
     hot_left, hot_right = side_by_side(spark, lambda: _hot_keys(left, key), lambda: _hot_keys(right, key))
-    left_slices, right_copies = _salted(left, right, hot_left, left.columns, "_left")
-    right_slices, left_copies = _salted(right_copies, left_slices, hot_right, right.columns, "_right")
+    left_slices, right_copies = _salted(left, right, hot_left, "_left")
+    right_slices, left_copies = _salted(right_copies, left_slices, hot_right, "_right")
     slices = [*key, "_left", "_right"]
     if hot_left is not None or hot_right is not None:
         # Small slices can give many matches, so their tasks must not be merged by input size.
@@ -99,9 +104,7 @@ def _is_hot(key: Sequence[str]) -> Column:
     return F.struct(*key) == F.col("_key")
 
 
-def _salted(
-    sliced: DataFrame, copied: DataFrame, hot: DataFrame | None, spread_by: Sequence[str], salt: str
-) -> tuple[DataFrame, DataFrame]:
+def _salted(sliced: DataFrame, copied: DataFrame, hot: DataFrame | None, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``sliced`` one slice of its key, and each row of ``copied`` all of them.
 
     The slice is a hash of the row's values, so a task that is run again repeats its choice.
@@ -110,7 +113,7 @@ def _salted(
         return sliced.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
     is_hot = _is_hot(hot.schema["_key"].dataType.names)
     slices = F.coalesce("_slices", F.lit(1))
-    one_slice = F.pmod(F.xxhash64(*spread_by), slices).cast("int")
+    one_slice = F.pmod(F.xxhash64(*sliced.columns), slices).cast("int")
     all_slices = F.explode(F.sequence(F.lit(0), slices - 1))
     return tuple(
         side.join(F.broadcast(hot), is_hot, "left").withColumn(salt, value).drop("_key", "_slices")

@@ -29,9 +29,9 @@ RAW = TableLayout(
     key=tuple(DAY_KEY),
     partition="date_format(data_date, 'yyyy-MM')",
 )
-# A large raw table is partitioned by day instead, so that a nightly load rewrites one day and not a month.
-BY_DAY = "date_format(data_date, 'yyyy-MM-dd')"
-ROWS_FOR_DAILY_PARTITIONS = 100_000_000
+# A table with many coins is partitioned by day instead, so that a nightly load rewrites no more than that,
+# and one with few by year, so that its files aren't tiny. Keys are the rows per day that a format needs.
+PERIOD_FORMATS = {300_000: "yyyy-MM-dd", 30: "yyyy-MM", 0: "yyyy"}
 
 SUMMARY = TableLayout(
     schema=f"coin_id string, month_bucket date, min_price_usd {PRICE_TYPE}, max_price_usd {PRICE_TYPE}",
@@ -77,10 +77,10 @@ class PriceStore:
     def exists(self) -> bool:
         return self.raw.exists()
 
-    def create(self, prices: DataFrame) -> None:
-        """Replace the raw table by ``prices`` and rebuild the summary from it; bad keys fail."""
-        self.raw.replace(prices, partition=BY_DAY if prices.count() > ROWS_FOR_DAILY_PARTITIONS else None)
-        self.summary.replace(monthly_extremes(self.raw.read()))
+    def create(self, prices: DataFrame, *, check_keys: bool = True) -> None:
+        """Replace the raw table by ``prices``, partitioned to suit them, and rebuild the summary; bad keys fail."""
+        self.raw.replace(prices, partition=_partition_for(prices), check_key=check_keys)
+        self.summary.replace(monthly_extremes(self.raw.read()), check_key=check_keys)
 
     def prices(self, days: DayRange | None = None) -> DataFrame:
         """The stored prices as they are now, optionally of some days only."""
@@ -108,10 +108,18 @@ class PriceStore:
         self.summary.upsert(monthly_extremes(judged), widest_extremes)
 
 
+def _partition_for(prices: DataFrame) -> str:
+    rows_per_day = prices.agg(F.count("*") / (F.datediff(F.max("data_date"), F.min("data_date")) + 1)).first()[0]
+    if rows_per_day is None:
+        return RAW.partition
+    period = next(period for needed, period in PERIOD_FORMATS.items() if rows_per_day >= needed)
+    return f"date_format(data_date, '{period}')"
+
+
 def scratch_store(spark: SparkSession, data_dir: str) -> PriceStore:
-    """A new store that starts as a copy of the stored prices, which stay as they are."""
+    """A new store that starts as a copy of the stored prices, which are keyed already and stay as they are."""
     store = PriceStore(spark, scratch_dir(spark, "prices"))
-    store.create(read_table(spark, data_dir, "coin_raw_data"))
+    store.create(read_table(spark, data_dir, "coin_raw_data"), check_keys=False)
     return store
 
 

@@ -52,12 +52,10 @@ count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_va
 quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
 """
 
-OUTLET_MEASURE_STATISTICS = f"""
-SELECT column_name, {STATISTICS}
-FROM (SELECT unnest(['total_volumen', 'skus_per_order', 'skus_total']) AS column_name,
-             unnest([total_volumen, skus_per_order, skus_total]) AS x FROM outlet_attributes)
-WHERE x IS NOT NULL GROUP BY column_name
-"""
+OUTLET_MEASURE_STATISTICS = " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, {STATISTICS} FROM (SELECT {column}::DOUBLE AS x FROM outlet_attributes)"
+    for column in ("total_volumen", "skus_per_order", "skus_total")
+)
 
 ORDER_SUMMARY_STATISTICS = f"WITH {EXPERIMENT}" + " UNION ALL ".join(
     f"""

@@ -89,7 +89,8 @@ OUTLET_ATTRIBUTES = [
 
 def answer(price: str, volume: str = "1000", cap: str = "5000.5", symbol: str = '"ñ🜁"') -> str:
     """An API answer whose figures are spliced in as raw JSON."""
-    figures = f'"current_price": {{"usd": {price}}},\n"total_volume": {{"usd": {volume}}}, "market_cap": {{"usd": {cap}}}'
+    usd = {"current_price": price, "total_volume": volume, "market_cap": cap}
+    figures = ",\n".join(f'"{name}": {{"usd": {value}}}' for name, value in usd.items())
     return f'{{\n  "symbol": {symbol},\n  "market_data": {{{figures}}}\n}}'
 
 
@@ -136,7 +137,10 @@ COIN_RESPONSES = [
     fetch(-10, "🜁" * 50, "2020-02-29", answer("1")),
     fetch(-11, "../a/b\n", "2025-11-03", answer("1")),
     fetch(-12, "", "2025-11-04", answer("1")),
-    *[fetch(-20 - n, "dates", day, answer("1")) for n, day in enumerate(["", "2025-02-29", "2025-10-30 ", "30-10-2025"])],
+    *[
+        fetch(-20 - n, "dates", day, answer("1"))
+        for n, day in enumerate(["", "2025-02-29", "2025-10-30 ", "30-10-2025"])
+    ],
     *[
         fetch(-30 - n, f"price-{n}", "2025-10-30", answer(price))
         for n, price in enumerate(["0", "-2", "1.5E-5", "0.00000000005", "1e10", "1e9", "true", "null", '"1.5"', "{}"])
@@ -145,7 +149,8 @@ COIN_RESPONSES = [
         fetch(-50 - n, f"body-{n}", "2025-10-30", body)
         for n, body in enumerate(
             [None, "", " ", "null", "[]", "7", "1,2", "<html>", answer("1")[:-2], answer("1") + "x", answer("01")]
-            + [answer("1").replace('"', "'"), f"[{answer('1')}]", json.dumps({"market_data": None}), f" {answer('1')}\n"]
+            + [answer("1").replace('"', "'"), f"[{answer('1')}]"]
+            + [json.dumps({"market_data": None}), f" {answer('1')}\n"]
         )
     ],
 ]
@@ -170,6 +175,7 @@ AD_USERS = [
 ]
 
 HEADER = "From: someone@board.example\nSubject: car\n\n"
+QUOTES = "> quoted god\n| piped\n > kept\nAnn wrote: this\nIn article one\n"
 FORUM_POSTS = [
     (post_id, split, label, f"topic.{label}", text)
     for post_id, (split, label, text) in enumerate(
@@ -178,7 +184,7 @@ FORUM_POSTS = [
             ("train", 0, ""),
             ("train", 0, "Subject: header only"),
             *[("train", copy % 3, HEADER + "Car engine, car WHEEL and the road") for copy in range(30)],
-            ("train", 1, HEADER + "> quoted god\n| piped\n > kept\nAnn wrote: this\nIn article one\nfaith god\n--\nsig"),
+            ("train", 1, HEADER + QUOTES + "faith god\n--\nsig"),
             ("train", 1, HEADER + "\n first\n\nsecond\n  --- \t\nthird\n\n"),
             ("train", 2, HEADER + "-----\nonly a first rule, baseball\r\n"),
             ("train", 2, HEADER + "Ñandú ñandú nandu x2 a_b 鳴砂 🙂 Да 7 77"),

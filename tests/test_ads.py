@@ -41,7 +41,8 @@ def logistic_chances(train, labels, features):
 
 def encoded(users, basis):
     numbers = ["age", "estimated_salary"]
-    return np.column_stack([users.gender == "Male", (users[numbers] - basis[numbers].mean()) / basis[numbers].std(ddof=0)])
+    scaled = (users[numbers] - basis[numbers].mean()) / basis[numbers].std(ddof=0)
+    return np.column_stack([users.gender == "Male", scaled])
 
 
 def test_logistic_model_in_batch_and_stream(spark, mixed_dir, users):

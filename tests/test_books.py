@@ -57,7 +57,9 @@ def test_character_index(spark, mixed_dir, shelf):
 def test_training_windows(spark, mixed_dir, shelf, out_dir):
     coded = {file: shelf.ids(text) for file, text in shelf.training.items()}
     expected = [
-        (file, at, ids[at : at + 100], ids[at + 1 : at + 101]) for file, ids in coded.items() for at in range(len(ids) - 100)
+        (file, at, ids[at : at + 100], ids[at + 1 : at + 101])
+        for file, ids in coded.items()
+        for at in range(len(ids) - 100)
     ]
     assert_rows(texts.run_window_preparation(read_table(spark, mixed_dir, "book_files"), out_dir), expected)
     outputs = OutputFolder(spark, out_dir)
@@ -191,10 +193,8 @@ def closeness_by_direction(rows, chunks):
         for at, word in enumerate(chunk):
             counts[word] += 1
             near.update((other, word) for other in set(chunk[max(at - 5, 0) : at + 6]))
-    return {
-        direction: fmean(near[query, word] / counts[word] for query, side, rank, word, _ in rows if rank and side == direction)
-        for direction in ("most", "least")
-    }
+    shares = [(side, near[query, word] / counts[word]) for query, side, rank, word, _ in rows if rank]
+    return {direction: fmean(share for side, share in shares if side == direction) for direction in ("most", "least")}
 
 
 def test_related_words_keep_company(spark, small_dir):

@@ -97,7 +97,8 @@ def test_lasso_reaches_the_optimum(spark, data_dir, coins):
     for coin, (train, _) in coins.items():
         model, features, target = found.loc[coin].loc[CHOSEN_FEATURES], train[CHOSEN_FEATURES], train[TARGET]
         lowest = lasso_objective(centred(features), centred(target), best_lasso(centred(features), centred(target)))
-        assert lasso_objective(features, target, model.coefficient, model.intercept.iloc[0]) <= lowest * 1.000001 + 1e-14
+        reached = lasso_objective(features, target, model.coefficient, model.intercept.iloc[0])
+        assert reached <= lowest * 1.000001 + 1e-14
         ranked = model[model.coefficient != 0].sort_values("coefficient", ascending=False)
         assert list(ranked["rank"]) == list(range(1, model["rank"].count() + 1))
 

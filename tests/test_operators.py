@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparrowmill.operators import selection
+from sparrowmill.operators import joins, selection
 from sparrowmill.operators.cleaning import KeyViolation, drop_constant_columns, require_key
 from sparrowmill.operators.clustering import cluster_points
 from sparrowmill.operators.components import principal_components
@@ -55,10 +55,15 @@ def test_first_rows_are_limited_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_split_lookup_equals_a_plain_join(spark, as_if_huge, how):
+@pytest.mark.parametrize(("broadcast_bytes", "strategy"), [(1000, "Union"), (0, "_salt")])
+def test_a_lookup_in_a_large_table_equals_a_plain_join(spark, as_if_huge, monkeypatch, broadcast_bytes, strategy, how):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = literal_rows(spark, skewed_rows(300, 2), "key string, number int")
-    table = literal_rows(spark, [("hot", 1), ("a", 2), ("k3", 3), (None, 4), ("unused", 5)], "key string, value int")
-    assert_rows(lookup(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
+    entries = [("hot", [1]), ("a", []), ("k3", None), (None, [4]), ("unused", [5] * 200)]
+    table = literal_rows(spark, entries, "key string, value array<int>")
+    joined = lookup(rows, table, ["key"], how)
+    assert strategy in plan_of(joined)
+    assert_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
 def test_balanced_join_spreads_a_key_that_is_hot_on_both_sides(spark, as_if_huge):
@@ -161,7 +166,8 @@ def test_scores_by_hand(spark):
 
 
 def test_components_survive_a_large_offset(spark):
-    df = literal_rows(spark, [(step, [1e9 + 3 * step, -4.0 * step]) for step in (-1, 0, 1)], "step int, v array<double>")
+    rows = [(step, [1e9 + 3 * step, -4.0 * step]) for step in (-1, 0, 1)]
+    df = literal_rows(spark, rows, "step int, v array<double>")
     projected = principal_components(df, F.col("v"), ["x", "y"]).drop("v")
     assert_rows(projected, [(-1, 5.0, 0.0), (0, 0.0, 0.0), (1, -5.0, 0.0)], tolerance=1e-6)
 

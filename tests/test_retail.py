@@ -136,7 +136,8 @@ def best_sellers(cluster_of, purchases):
     for account, sku in purchases:
         if account in cluster_of:
             counts[cluster_of[account]][sku] += 1
-    return {cluster: sorted(lines, key=lambda sku: (-lines[sku], sku))[:10] or None for cluster, lines in counts.items()}
+    ranked = {cluster: sorted(lines, key=lambda sku: (-lines[sku], sku)) for cluster, lines in counts.items()}
+    return {cluster: skus[:10] or None for cluster, skus in ranked.items()}
 
 
 def test_recommendations_and_their_holdout_use_the_same_clusters(spark, mixed_dir, out_dir):

@@ -20,6 +20,13 @@ from tests.support import assert_rows
 COUNTS = TableLayout("id int, amount bigint", ("id",), "id % 2")
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def add_up(rows):
     return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
 
@@ -31,21 +38,26 @@ def test_csv_keeps_every_value(spark, out_dir):
     assert_rows(read_csv(spark, out_dir, schema), rows, tolerance=0)
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
+def test_a_large_csv_is_split_unless_a_value_breaks_the_line(spark, tmp_path, monkeypatch, tiny_splits, text, is_split):
+    monkeypatch.setattr("sparrowmill.sources.tables.SPLIT_BYTES", 0)
+    (tmp_path / "export.csv").write_text("id,text\n" + "".join(f'{number},"{text}"\n' for number in range(1000)))
+    found = read_csv(spark, str(tmp_path / "*.csv"), "id int, text string")
+    assert_rows(found, enumerate([text.replace('""', '"')] * 1000))
+    assert (found.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_csv_with_an_unnamed_index_and_junk(spark, tmp_path):
     (tmp_path / "export.csv").write_text(",day\n0,20240301\n1,soon\n")
     assert_rows(read_csv(spark, str(tmp_path / "export.csv"), "row_index int, day int"), [(0, 20240301), (1, None)])
 
 
-def test_text_files(spark, tmp_path):
+def test_text_files(spark, tmp_path, tiny_splits):
     (tmp_path / "a+ñ b.txt").write_text("uno\r\n\ndos🜁", encoding="utf-8")
     (tmp_path / "b.txt").write_text("".join(f"{number}\n" for number in range(3000)))
     whole = read_whole_files(spark, str(tmp_path), "a*").select("file_name", "content")
     assert_rows(whole, [("a+ñ b.txt", "uno\r\n\ndos🜁")])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
-    try:
-        assert_rows(read_lines(spark, str(tmp_path)), enumerate(["uno", "", "dos🜁", *map(str, range(3000))], 1))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_rows(read_lines(spark, str(tmp_path)), enumerate(["uno", "", "dos🜁", *map(str, range(3000))], 1))
 
 
 def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, out_dir):

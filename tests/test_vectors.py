@@ -36,7 +36,8 @@ def test_neighbours_among_noise_and_a_mass_of_copies(spark):
     matrix = np.random.default_rng(0).normal(size=(1500, 20))
     matrix[:500] = matrix[0]
     vectors = {f"w{number}": vector.tolist() for number, vector in enumerate(matrix)}
-    found = approximate_neighbours(literal_rows(spark, vectors.items(), "word string, vector array<double>"), 10, tile_rows=25)
+    table = literal_rows(spark, vectors.items(), "word string, vector array<double>")
+    found = approximate_neighbours(table, 10, tile_rows=25)
     assert recall_of(rows_of(neighbour_rows(found).select("word", "rank", "match.word", "similarity")), vectors) >= 0.9
 
 
