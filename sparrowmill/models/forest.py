@@ -66,21 +66,26 @@ def fit_forest(features: np.ndarray, target: np.ndarray, trees: int, seed: int)
         live = order[0]
         mass = np.bincount(node[live], weight[live])
         mean = np.bincount(node[live], (weight * value)[live]) / mass
-        sorted_cells = np.take_along_axis(cells, order, axis=1)
-        residuals = (weight * (value - mean[node]))[order]
-        gain, feature, threshold = _best_splits(node[live], mass, sorted_cells, weight[order], residuals, random)
+        samples = _row_wise(cells, order), weight.take(order), (weight * (value - mean[node])).take(order)
+        gain, feature, threshold = _best_splits(node[live], mass, *samples, random)
         splits = gain > least_gain
         gains += np.bincount(feature[splits], gain[splits], width)
         levels.append(Level(mean + target[0], feature, threshold, np.where(splits, 2 * splits.cumsum() - 2, -1)))
+        goes_on = splits[node[live]]
         node[live] = levels[-1].descend(node[live], features, row[live])
-        order = _by_node(order[node[order] >= 0].reshape(width, -1), node)
+        order = _by_node(order.compress(goes_on, axis=1), node)
     return Forest(levels, gains)
 
 
+def _row_wise(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``take_along_axis`` for rows, at a third of its cost."""
+    return matrix.take(columns + np.arange(len(matrix))[:, None] * matrix.shape[1])
+
+
 def _by_node(order: np.ndarray, node: np.ndarray) -> np.ndarray:
     """Regroup without disturbing the order within a node; narrow integers get a linear-time sort."""
-    labels = node.astype(np.min_scalar_type(max(node.max(), 0)))[order]
-    return np.take_along_axis(order, np.argsort(labels, axis=1, kind="stable"), axis=1)
+    labels = node.astype(np.min_scalar_type(max(node.max(), 0))).take(order)
+    return _row_wise(order, np.argsort(labels, axis=1, kind="stable"))
 
 
 def _best_splits(
@@ -92,15 +97,19 @@ def _best_splits(
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node, the gain, feature and threshold of its best cut. Equally good features are drawn by lot."""
-    left = weights.cumsum(axis=1) - (mass.cumsum() - mass)[node]
-    right = mass[node] - left
-    following = np.roll(cells, -1, axis=1)
-    is_cut = (right > 0) & (following - cells > MIN_GAP)
-    gain = is_cut * residuals.cumsum(axis=1) ** 2 * mass[node] / (left * np.maximum(right, 1))
-    gain *= (1 + 1e-9 * random.random((len(cells), len(mass))))[:, node]
-    per_place = gain.max(axis=0)
+    before, whole = (mass.cumsum() - mass)[node], mass[node]
+    lots = 1 + 1e-9 * random.random((len(cells), len(mass)))
+    top_gain, top_feature = np.zeros(len(node)), np.zeros(len(node), int)
+    for feature in range(len(cells)):
+        left = weights[feature].cumsum() - before
+        gain = residuals[feature].cumsum() ** 2 / np.maximum(left * (whole - left), 1) * lots[feature].take(node)
+        gain[:-1] *= np.diff(cells[feature]) > MIN_GAP
+        top_feature = np.maximum(top_feature, feature * (gain > top_gain))
+        top_gain = np.maximum(top_gain, gain)
+    # There is no cut after a node's last sample.
+    top_gain *= whole * (np.diff(node, append=-1) == 0)
     starts = np.flatnonzero(np.diff(node, prepend=-1))
-    best = np.maximum.reduceat(per_place, starts)
-    place = np.maximum.reduceat(np.arange(len(node)) * (per_place == best[node]), starts)
-    feature = gain[:, place].argmax(axis=0)
-    return best, feature, (cells[feature, place] + following[feature, place]) / 2
+    best = np.maximum.reduceat(top_gain, starts)
+    place = np.maximum.reduceat(np.arange(len(node)) * (top_gain == best[node]), starts)
+    chosen, following = top_feature[place], np.minimum(place + 1, len(node) - 1)
+    return best, chosen, (cells[chosen, place] + cells[chosen, following]) / 2

@@ -23,6 +23,7 @@ GRID_LEVELS = 16
 REFINEMENTS = 3
 # Coordinates are compared at this precision, which hides the noise of summing in another order.
 DECIMALS = 10
+NO_SPREAD = (10.0**-DECIMALS / 2) ** 2
 
 
 def cluster_points(df: DataFrame, coordinates: Sequence[str], clusters: int) -> DataFrame:
@@ -76,7 +77,7 @@ def _refine(points: DataFrame, axes: Sequence[str], centres: np.ndarray, cluster
         groups = _summarise(points, axes, nearest)
         centres = _means(groups)
         widest = max(groups, key=lambda group: group.size * group.variance)
-        if len(groups) < clusters and widest.variance > 0:
+        if len(groups) < clusters and widest.size * widest.variance > NO_SPREAD:
             ends = points.where(nearest == widest.label).agg(F.min(F.array(*axes)), F.max(F.array(*axes)))
             centres = np.vstack([np.delete(centres, groups.index(widest), axis=0), *ends.first()])
         elif done >= REFINEMENTS:

@@ -37,16 +37,19 @@ class DailySeries:
     def following(self, value: Column | str, rows: int = 1) -> Column:
         return F.lead(value, rows).over(self.in_order)
 
-    def rolling(self, statistic: Callable[[Column], Column], value: Column, rows: int) -> Column:
-        """A statistic of this and the previous rows; null unless all ``rows`` values exist."""
-        frame = self.in_order.rowsBetween(1 - rows, 0)
-        return F.when(F.count(value).over(frame) == rows, statistic(value).over(frame))
+    def rolling(self, value: Column, rows: int, statistics: Sequence[str]) -> Column:
+        """A struct of statistics of this and the previous rows; null unless all ``rows`` values exist.
 
-    def rolling_skewness(self, value: Column, rows: int) -> Column:
-        """Bias-corrected sample skewness; 0 for equal values."""
-        correction = math.sqrt(rows * (rows - 1)) / (rows - 2)
-        skewness = F.zeroifnull(self.rolling(F.skewness, value, rows)) * correction
-        return F.when(self.rolling(F.count, value, rows).isNotNull(), skewness)
+        They are 'mean', sample 'variance' and bias-corrected sample 'skewness', which is 0 for equal values.
+        """
+        frame = self.in_order.rowsBetween(1 - rows, 0)
+        formulas = {
+            "mean": lambda: F.avg(value).over(frame),
+            "variance": lambda: F.var_samp(value).over(frame),
+            "skewness": lambda: F.zeroifnull(F.skewness(value).over(frame)) * math.sqrt(rows * (rows - 1)) / (rows - 2),
+        }
+        figures = F.struct(*[formulas[name]().alias(name) for name in statistics])
+        return F.when(F.count(value).over(frame) == rows, figures)
 
     def falling_runs(self, df: DataFrame, value: str) -> DataFrame:
         """One row per maximal run of rows whose value is below the previous one; nulls end a run.

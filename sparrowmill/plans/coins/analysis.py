@@ -72,7 +72,12 @@ def risk_and_trend(prices: DataFrame) -> DataFrame:
     """Each price with its coin's worst daily change within a month, the risk class, and weekly statistics."""
     price, earlier = F.col("price_usd"), F.col("earlier")
     same_month = F.month("data_date") == F.month(COINS.previous("data_date"))
-    rows = prices.withColumn("earlier", F.when(same_month, F.nullif(COINS.previous(price), F.lit(0))))
+    rows = prices.withColumns(
+        {
+            "earlier": F.when(same_month, F.nullif(COINS.previous(price), F.lit(0))),
+            "week": COINS.rolling(price.cast("double"), WEEK, ["mean", "variance"]),
+        }
+    )
     change = (price - earlier).cast("double") / earlier.cast("double")
     # Comparing products of decimals, not the quotient, keeps a fall of exactly 20% at the limit.
     signed_move = F.when(earlier > 0, price - earlier).otherwise(earlier - price)
@@ -85,8 +90,8 @@ def risk_and_trend(prices: DataFrame) -> DataFrame:
         price,
         F.min(change).over(COINS.whole).alias("worst_change"),
         first_match(reaches, "Low Risk").alias("risk_type"),
-        COINS.rolling(F.avg, price.cast("double"), WEEK).alias("trend_7d"),
-        COINS.rolling(F.var_samp, price.cast("double"), WEEK).alias("variance_7d"),
+        F.col("week.mean").alias("trend_7d"),
+        F.col("week.variance").alias("variance_7d"),
     )
 
 

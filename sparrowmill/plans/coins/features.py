@@ -18,6 +18,9 @@ from sparrowmill.sources.scratch import scratch_dir
 from sparrowmill.sources.tables import read_for_parsing, read_table
 
 HOLIDAY_COUNTRIES = ("US", "CN")
+# A weekly feature is named after its value's prefix and its statistic, such as volume_trend.
+WEEKLY_VALUES = {"log": "log_price", "volume": "log_volume"}
+WEEKLY_NAMES = {"mean": "trend", "variance": "variance", "skewness": "skew"}
 TEST_SHARE = Fraction(1, 5)
 TARGET = "target_log_price"
 NOT_FEATURES = (*DAY_KEY, "volume_usd", TARGET, "target_price")
@@ -41,9 +44,9 @@ def feature_table(
         .withColumns({"log_price": F.ln("price_usd"), "log_volume": F.ln(F.col("volume_usd") + 1)})
         .repartition(task_count(extract.sparkSession), "coin_id")
     )
+    weeks = {prefix: COINS.rolling(F.col(value), WEEK, list(WEEKLY_NAMES)) for prefix, value in WEEKLY_VALUES.items()}
     derived = {
-        **_weekly("log", F.col("log_price")),
-        **_weekly("volume", F.col("log_volume")),
+        **{f"{week}_{name}": F.col(week)[statistic] for week in weeks for statistic, name in WEEKLY_NAMES.items()},
         **{f"lag_{rows}": COINS.previous("log_price", rows) for rows in range(1, WEEK + 1)},
         "is_holiday": F.col("holiday_date").isNotNull().cast("int"),
         **cyclic("weekday", F.weekday("data_date"), 7),
@@ -51,15 +54,8 @@ def feature_table(
         TARGET: COINS.following("log_price"),
         "target_price": COINS.following("price_usd"),
     }
-    return days.withColumns(derived).select(*DAY_KEY, "volume_usd", "log_price", "log_volume", *derived)
-
-
-def _weekly(prefix: str, value: Column) -> dict[str, Column]:
-    return {
-        f"{prefix}_trend": COINS.rolling(F.avg, value, WEEK),
-        f"{prefix}_variance": COINS.rolling(F.var_samp, value, WEEK),
-        f"{prefix}_skew": COINS.rolling_skewness(value, WEEK),
-    }
+    features = days.withColumns(weeks).withColumns(derived)
+    return features.select(*DAY_KEY, "volume_usd", "log_price", "log_volume", *derived)
 
 
 def model_rows(features: DataFrame) -> DataFrame:
