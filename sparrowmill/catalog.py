@@ -36,8 +36,9 @@ def purpose(function: Callable) -> str:
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
     return (
-        list(signature.parameters)[:2] == ["spark", "data_dir"]
+        required == ["spark", "data_dir"]
         and signature.return_annotation == "DataFrame"
         and not function.__name__.startswith(("_", "stored_"))
     )

@@ -35,7 +35,10 @@ def beam_search(searches: DataFrame, model: DataFrame, stepper: BeamStepper) ->
     )
     states = searches.select(
         F.struct("*").alias("search"),
-        *("width", "steps", "temperature", "seed"),
+        "width",
+        "steps",
+        "temperature",
+        "seed",
         F.array("prompt").alias("texts"),
         F.array(F.lit(0.0)).alias("scores"),
     ).repartition(task_count(searches.sparkSession), "search")

@@ -65,11 +65,9 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     left_slices, right_copies = _salted(left, right, hot_left, "_left")
     right_slices, left_copies = _salted(right_copies, left_slices, hot_right, "_right")
     slices = [*key, "_left", "_right"]
-    if hot_left is not None or hot_right is not None:
-        # Small slices can give many matches, so their tasks must not be merged by input size.
-        left_copies = left_copies.repartition(task_count(spark), *slices)
-        right_slices = right_slices.repartition(task_count(spark), *slices)
-    return left_copies.join(right_slices, slices).drop("_left", "_right")
+    # Small slices can give many matches, so their tasks must not be merged by input size.
+    left, right = (side.repartition(task_count(spark), *slices) for side in (left_copies, right_slices))
+    return left.join(right, slices).drop("_left", "_right")
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:

@@ -17,10 +17,8 @@ from sparrowmill.sources.tables import read_for_parsing
 from sparrowmill.sources.text_files import read_whole_files, write_whole_files
 
 CHUNK_WORDS = 100
-QUERY_WORDS = (
-    *("vigüela", "gaucho", "pena", "facón", "muerte", "baile", "caballo"),
-    *("amor", "desierto", "cantar", "guitarra", "luna", "sol"),
-)
+# The words whose neighbours are reported.
+QUERY_WORDS = "vigüela gaucho pena facón muerte baile caballo amor desierto cantar guitarra luna sol".split()
 
 
 def word_chunks(books: DataFrame, key: str, size: int = CHUNK_WORDS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import cyclic
@@ -24,6 +24,7 @@ WEEKLY_NAMES = {"mean": "trend", "variance": "variance", "skewness": "skew"}
 TEST_SHARE = Fraction(1, 5)
 TARGET = "target_log_price"
 NOT_FEATURES = (*DAY_KEY, "volume_usd", TARGET, "target_price")
+# The features that the forecasting models learn from.
 CHOSEN_FEATURES = ["log_price", "lag_1", "log_trend", "log_skew", "volume_trend", "volume_skew"]
 
 

@@ -38,9 +38,20 @@ LINEAR_MODELS = {
 FOREST = {"trees": 100, "seed": 42}
 NEXT_PRICE = SeriesRegression(COINS, CHOSEN_FEATURES, TARGET)
 NEXT_RETURN = SeriesRegression(COINS, [name for name in CHOSEN_FEATURES if name != "log_price"], "log_return")
+# The features that are left once the redundant lags and the month are dropped.
 CANDIDATE_FEATURES = [
-    *("log_price", "log_volume", "log_trend", "log_variance", "log_skew", "lag_1"),
-    *("volume_trend", "volume_variance", "volume_skew", "is_holiday", "weekday_sin", "weekday_cos"),
+    "log_price",
+    "log_volume",
+    "log_trend",
+    "log_variance",
+    "log_skew",
+    "lag_1",
+    "volume_trend",
+    "volume_variance",
+    "volume_skew",
+    "is_holiday",
+    "weekday_sin",
+    "weekday_cos",
 ]
 REDUNDANT_ABOVE = 0.9
 CONSTANT_BELOW = 1e-9

@@ -13,6 +13,7 @@ from sparrowmill.sources.scratch import checkpoint
 from sparrowmill.sources.tables import read_for_parsing
 
 NEIGHBOURS = 10
+# The words whose neighbours are reported.
 QUERY_WORDS = ("computer", "car", "god", "baseball", "president", "vigüela")
 
 

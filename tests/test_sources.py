@@ -83,6 +83,7 @@ def test_upsert_rewrites_only_touched_partitions_and_each_batch_once(spark, out_
     assert_rows(table.read(), [(1, 6), (2, 1), (3, 7)])
     assert_rows(before, [(1, 1), (2, 1)])
     assert table.read(lambda label: label == "0").inputFiles() == even_files
+    assert_rows(spark.read.parquet(*table.obsolete_paths()), [(1, 1)])
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, out_dir):

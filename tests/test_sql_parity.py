@@ -2,22 +2,35 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sparrowmill.catalog import all_queries
 from tests.support import assert_matches_sql
 
+QUERIES = all_queries()
 
-def queries_with_sql():
+
+def statement_of(name):
     """A query's statement is the constant of the same name in its package's ``sql`` module."""
-    for name, query in all_queries().items():
-        sibling = f"{query.__module__.rpartition('.')[0]}.sql"
-        statements = vars(importlib.import_module(sibling)) if importlib.util.find_spec(sibling) else {}
-        if name.upper() in statements:
-            yield pytest.param(query, statements[name.upper()], id=name)
+    sibling = f"{QUERIES[name].__module__.rpartition('.')[0]}.sql"
+    return importlib.util.find_spec(sibling) and getattr(importlib.import_module(sibling), name.upper(), None)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, mixed_dir):
+    """The selected comparisons, running a few at a time, since one small query leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, mixed_dir), mixed_dir, statement_of(name))
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, mixed_dir, query, sql):
-    assert_matches_sql(query(spark, mixed_dir), mixed_dir, sql)
+@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
