@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from sparrowmill.models.matrices import to_lists, to_matrix, unit_rows
 from sparrowmill.models.similarity import dense_scorer, top_entries
-from sparrowmill.operators.neighbours import MAX_CELLS, Ranking, find_neighbours
+from sparrowmill.operators.neighbours import MAX_CELLS, TRIAL_QUERIES, Ranking, find_neighbours
 from sparrowmill.operators.ordering import first_rows
 from sparrowmill.operators.sampling import sample_rows
 from sparrowmill.sources.scratch import checkpoint
 from sparrowmill.sources.tables import literal_rows
 
 DECIMALS = 12
-TRIAL_QUERIES = 256
 TILE_ROWS = 4096
 ROWS_AT_ONCE = 256
 DIRECTIONS = ("most", "least")
