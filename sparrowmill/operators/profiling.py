@@ -1,4 +1,4 @@
-"""A first look at a table: types, nulls, distinct values, date ranges and histograms."""
+"""A first look at a table: types, nulls, distinct values, date ranges, value counts and histograms."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparrowmill.functions.values import sum_or_zero
 from sparrowmill.operators.grouping import group_by_levels, group_constants
+from sparrowmill.operators.ordering import number_rows
 from sparrowmill.operators.quantiles import long_values
 
 
@@ -37,6 +38,15 @@ def date_ranges(df: DataFrame, columns: Sequence[str], parse: Callable[[Column],
     )
 
 
+def value_counts(df: DataFrame, columns: Sequence[str], count_name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and numeric column, each non-null column_value with its count and its rank by falling count."""
+    groups = [*by, "column_name"]
+    values = long_values(df, columns, by).withColumnRenamed("value", "column_value")
+    counts = values.groupBy(*groups, "column_value").agg(F.count("*").alias(count_name))
+    ranked = number_rows(counts, [F.desc(count_name), "column_value"], "rank", groups)
+    return ranked.select(*counts.columns, F.col("rank").cast("int"))
+
+
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFrame:
     """Row counts in equally wide bins from each column's minimum to its maximum, empty bins included.
 

@@ -51,11 +51,14 @@ def month_bucket() -> Column:
 
 def monthly_extremes(prices: DataFrame) -> DataFrame:
     """Lowest and highest price of each coin and month that has one."""
-    return (
-        prices.where(F.col("price_usd").isNotNull())
-        .groupBy("coin_id", month_bucket())
-        .agg(F.min("price_usd").alias("min_price_usd"), F.max("price_usd").alias("max_price_usd"))
-    )
+    return widest_extremes(_as_extremes(prices))
+
+
+def _as_extremes(prices: DataFrame) -> DataFrame:
+    """Each price as a summary row of its own."""
+    price = F.col("price_usd")
+    extremes = price.alias("min_price_usd"), price.alias("max_price_usd")
+    return prices.where(price.isNotNull()).select("coin_id", month_bucket(), *extremes)
 
 
 def widest_extremes(extremes: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ class PriceStore:
 
     def widen_summary(self, judged: DataFrame) -> None:
         """Every accepted price widens its month; a correction never narrows it again."""
-        self.summary.upsert(monthly_extremes(judged), widest_extremes)
+        self.summary.upsert(_as_extremes(judged), widest_extremes)
 
 
 def _partition_for(prices: DataFrame) -> str:

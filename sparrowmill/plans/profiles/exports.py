@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import compact_day, iso_day
-from sparrowmill.operators.ordering import number_rows
-from sparrowmill.operators.profiling import column_profile, date_ranges
+from sparrowmill.operators.grouping import into_subsets
+from sparrowmill.operators.profiling import column_profile, date_ranges, value_counts
 from sparrowmill.operators.quantiles import describe, long_values
 from sparrowmill.operators.sampling import sample_rows
 from sparrowmill.plans.promotions.loads import stored_offers
+from sparrowmill.plans.promotions.reports import GROUPS, HIGH_MINIMUM
 from sparrowmill.plans.recommender.outlets import MEASURES, has_data
 from sparrowmill.sources.tables import read_table
 
@@ -42,14 +43,22 @@ def retail_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each discount, minimum and maximum is offered in each group, most frequent first."""
-    by = ["test_group", "column_name"]
-    counts = (
-        long_values(stored_offers(spark, data_dir), OFFER_TERMS, keep=["test_group"])
-        .groupBy(*by, F.col("value").alias("column_value"))
-        .agg(F.count("*").alias("offers"))
-    )
-    ranked = number_rows(counts, [F.desc("offers"), "column_value"], "rank", by)
-    return ranked.select(*counts.columns, F.col("rank").cast("int"))
+    return value_counts(stored_offers(spark, data_dir), OFFER_TERMS, "offers", by=["test_group"])
+
+
+def offer_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two groups are comparable: their offers, and their distinct outlets, products and terms."""
+    offers = stored_offers(spark, data_dir)
+    distinct = [F.count_distinct(column).alias(f"distinct_{column}") for column in offers.drop("test_group").columns]
+    return offers.groupBy("test_group").agg(F.count("*").alias("offers"), *distinct)
+
+
+def offer_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of discounts and quantity limits, in each group and among the high minimums."""
+    subsets = {f"group_{group}": F.col("test_group") == group for group in GROUPS}
+    subsets["high_minimum"] = F.col("min_qty") > HIGH_MINIMUM
+    offers = into_subsets(stored_offers(spark, data_dir), "subset", subsets)
+    return describe(long_values(offers, OFFER_TERMS, ["subset"]), {"subset": subsets, "column_name": OFFER_TERMS})
 
 
 def outlet_attribute_levels(spark: SparkSession, data_dir: str) -> DataFrame:

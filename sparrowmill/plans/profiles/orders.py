@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import compact_day
 from sparrowmill.operators.grouping import into_subsets
-from sparrowmill.operators.profiling import histograms
+from sparrowmill.operators.profiling import histograms, value_counts
 from sparrowmill.operators.quantiles import approximate_fences, box_plots, describe, long_values
-from sparrowmill.plans.promotions.loads import SEASON, not_outside
+from sparrowmill.plans.promotions.loads import SEASON, dated_lines, not_outside
 from sparrowmill.plans.promotions.redemptions import SCENARIOS, Experiment, scenarios_of
 from sparrowmill.sources.tables import literal_rows, read_table
 
@@ -30,6 +30,12 @@ def order_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(long_values(lines, QUANTITIES, ["subset"]), {"subset": subsets, "column_name": QUANTITIES})
 
 
+def season_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each volume and number of units is ordered in the season, lines of unknown date included."""
+    lines = dated_lines(read_table(spark, data_dir, "outlet_orders"))
+    return value_counts(lines.where(not_outside(F.col("order_day"), SEASON)), QUANTITIES, "line_count")
+
+
 def order_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hundred-bin histograms of volume and units over all order lines."""
     orders = read_table(spark, data_dir, "outlet_orders")

@@ -106,3 +106,33 @@ whiskers AS (
 SELECT whiskers.*, count(*) FILTER (x < low_whisker OR x > high_whisker) AS outliers
 FROM whiskers JOIN observed USING (scenario, column_name) GROUP BY ALL
 """
+
+OFFER_GROUP_BALANCE = f"""
+WITH {EXPERIMENT}
+SELECT test_group, count(*) AS offers, count(DISTINCT poc_id) AS distinct_poc_id, count(DISTINCT sku) AS distinct_sku,
+       count(DISTINCT period_start) AS distinct_period_start, count(DISTINCT period_end) AS distinct_period_end,
+       count(DISTINCT discount) AS distinct_discount, count(DISTINCT min_qty) AS distinct_min_qty,
+       count(DISTINCT max_qty) AS distinct_max_qty
+FROM offers GROUP BY test_group
+"""
+
+OFFER_TERM_STATISTICS = f"WITH {EXPERIMENT}" + " UNION ALL ".join(
+    f"""
+    SELECT '{subset}' AS subset, '{column}' AS column_name, {STATISTICS}
+    FROM (SELECT {column}::DOUBLE AS x FROM offers WHERE {condition})"""
+    for subset, condition in (
+        ("group_0", "test_group = 0"),
+        ("group_1", "test_group = 1"),
+        ("high_minimum", "min_qty > 18"),
+    )
+    for column in ("discount", "min_qty", "max_qty")
+)
+
+SEASON_VALUE_COUNTS = f"""
+WITH {EXPERIMENT}
+SELECT column_name, column_value, count(*) AS line_count,
+       row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, column_value)::INT AS rank
+FROM (SELECT unnest(['total_volume', 'unidades']) AS column_name, unnest([total_volume, unidades]) AS column_value
+      FROM lines WHERE coalesce(order_day BETWEEN '2023-12-01' AND '2023-12-21', true))
+WHERE column_value IS NOT NULL GROUP BY column_name, column_value
+"""
