@@ -25,12 +25,6 @@ def group_by_levels(df: DataFrame, levels: Levels) -> GroupedData:
     return df.unionByName(blanks, allowMissingColumns=True).groupBy(*levels)
 
 
-def into_subsets(df: DataFrame, name: str, subsets: Mapping[str, Column]) -> DataFrame:
-    """Each row once for every subset whose condition it meets, with the subset's label in column ``name``."""
-    labels = F.array(*[F.when(condition, label) for label, condition in subsets.items()])
-    return df.withColumn(name, F.explode(labels)).dropna(subset=name)
-
-
 def group_constants(df: DataFrame, by: Sequence[str], constants: Mapping[Group, object], data_type: str) -> Column:
     """The list or dict that ``constants`` holds for the tuple of a row's ``by`` columns, else null."""
     if not by:

@@ -7,10 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.functions.values import sum_or_zero
-from sparrowmill.operators.grouping import group_by_levels, group_constants
+from sparrowmill.functions.values import constant, sum_or_zero
+from sparrowmill.operators.grouping import group_by_levels
 from sparrowmill.operators.ordering import number_rows
-from sparrowmill.operators.quantiles import long_values
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -41,7 +40,8 @@ def date_ranges(df: DataFrame, columns: Sequence[str], parse: Callable[[Column],
 def value_counts(df: DataFrame, columns: Sequence[str], count_name: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and numeric column, each non-null column_value with its count and its rank by falling count."""
     groups = [*by, "column_name"]
-    values = long_values(df, columns, by).withColumnRenamed("value", "column_value")
+    numbers = df.select(*by, *[F.col(column).cast("double") for column in columns])
+    values = numbers.unpivot(list(by), list(columns), "column_name", "column_value").dropna(subset="column_value")
     counts = values.groupBy(*groups, "column_value").agg(F.count("*").alias(count_name))
     ranked = number_rows(counts, [F.desc(count_name), "column_value"], "rank", groups)
     return ranked.select(*counts.columns, F.col("rank").cast("int"))
@@ -53,18 +53,27 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFr
     The last bin holds the maximum. A constant column is given a range of 1 around its value.
     """
     extremes = df.agg(*[F.array(F.min(column), F.max(column)).cast("array<double>") for column in columns])
-    spans = {
-        (column,): [low, high] if low < high else [low - 0.5, high + 0.5]
-        for column, (low, high) in zip(columns, extremes.first())
-        if low is not None
-    }
-    values = long_values(df, columns)
-    span = group_constants(values, ["column_name"], spans, "array<double>")
-    low, width, number = span[0], span[1] - span[0], F.col("bin")
-    bin_of_value = F.least(F.floor(F.try_divide((F.col("value") - low) * bins, width)), F.lit(bins - 1))
-    levels = {"column_name": [column for (column,) in spans], "bin": range(bins)}
-    return group_by_levels(values.withColumn("bin", bin_of_value.cast("int")), levels).agg(
-        (low + number * width / bins).alias("lower_edge"),
-        (low + (number + 1) * width / bins).alias("upper_edge"),
-        F.count("value").alias("count"),
+    spans = []
+    for column, (low, high) in zip(columns, extremes.first()):
+        if low is not None:
+            low, high = (low, high) if low < high else (low - 0.5, high + 0.5)
+            spans.append({"column": column, "low": low, "width": high - low})
+
+    def bin_of(column: str, low: float, width: float) -> Column:
+        number = F.floor(F.try_divide((F.col(column) - low) * bins, F.lit(width)))
+        return F.when(number >= bins, bins - 1).otherwise(number)
+
+    numbers = F.array(*[bin_of(**span) for span in spans]).cast("array<int>")
+    binned = df.select(F.posexplode_outer(numbers).alias("place", "bin"), F.lit(True).alias("is_value")).dropna()
+    own = constant(spans, "array<struct<column: string, low: double, width: double>>")[F.col("place")]
+    return (
+        group_by_levels(binned, {"place": range(len(spans)), "bin": range(bins)})
+        .agg(F.count("is_value").alias("count"))
+        .select(
+            own["column"].alias("column_name"),
+            "bin",
+            (own["low"] + F.col("bin") * own["width"] / bins).alias("lower_edge"),
+            (own["low"] + (F.col("bin") + 1) * own["width"] / bins).alias("upper_edge"),
+            "count",
+        )
     )

@@ -1,24 +1,46 @@
-"""Exact quartiles, summary statistics and outlier fences, by scans alone.
+"""Exact quartiles, summary statistics and outlier fences of numeric columns, by scans alone.
 
-The operators take long tables, as ``long_values`` makes them, with the numbers in a ``value`` column.
+Statistics can be taken within ``subsets``: named conditions on the rows, which may overlap. However many
+columns and subsets there are, they share the same scans.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.values import all_of
-from sparrowmill.operators.grouping import Group, Levels, group_by_levels, group_constants
 from sparrowmill.operators.selection import Distribution
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 OUTLIER_FACTOR = 3.0
 
+Subsets = Mapping[str, Column]
+Figures = dict[str, Column | float | None]
+
+
+class Quartiles(NamedTuple):
+    """All None where there are no values."""
+
+    q1: float | None = None
+    median: float | None = None
+    q3: float | None = None
+
+    def fences(self, factor: float) -> tuple[float, float] | tuple[None, None]:
+        """The values that lie ``factor`` interquartile ranges below q1 and above q3."""
+        if self.q1 is None:
+            return None, None
+        reach = (self.q3 - self.q1) * factor
+        return self.q1 - reach, self.q3 + reach
+
+
+SHARES = Quartiles(0.25, 0.5, 0.75)
+
 
 @dataclass(frozen=True)
 class Fences:
@@ -33,89 +55,100 @@ class Fences:
         return F.col(column).isNull() | F.col(column).between(*self.bounds[column])
 
 
-def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null cell of ``columns``: the ``keep`` columns, column_name and value."""
-    numbers = df.select(*keep, *[F.col(column).cast("double") for column in columns])
-    return numbers.unpivot(list(keep), list(columns), "column_name", "value").dropna(subset="value")
+def quartiles(df: DataFrame, columns: Sequence[str]) -> list[Quartiles]:
+    """Each column's quartiles, linearly interpolated between the two nearest values."""
+    numbers = F.array(*columns).cast("array<double>")
+    distribution = Distribution(df.select(F.posexplode_outer(numbers).alias("column", "value")), ["column"])
+    places = {group: [(size - 1) * share for share in SHARES] for group, size in distribution.sizes.items()}
+    ranks = {group: [side(place) for place in places[group] for side in (math.floor, math.ceil)] for group in places}
+    found = [Quartiles()] * len(columns)
+    for group, nearest in distribution.values_at(ranks).items():
+        between = zip(places[group], nearest[::2], nearest[1::2])
+        found[group[0]] = Quartiles(*[below + (above - below) * (place % 1) for place, below, above in between])
+    return found
 
 
-def quartiles(values: DataFrame, by: Sequence[str]) -> dict[Group, dict[str, float]]:
-    """q1, median and q3 of each of a few groups, linearly interpolated between the two nearest values."""
-    distribution = Distribution(values, by)
-    places = {group: [(size - 1) * share for share in QUARTILES.values()] for group, size in distribution.sizes.items()}
-    ranks = {group: [side(place) for place in places[group] for side in (math.floor, math.ceil)] for group in places}
-    return {
-        group: {
-            name: below + (above - below) * (place % 1)
-            for name, place, below, above in zip(QUARTILES, places[group], nearest[::2], nearest[1::2])
-        }
-        for group, nearest in distribution.values_at(ranks).items()
-    }
+def sketched_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> list[Quartiles]:
+    """Estimates from a single scan, whose ranks are off by at most ``1 / accuracy`` of the values."""
+    sketches = [F.percentile_approx(F.col(column).cast("double"), list(SHARES), accuracy) for column in columns]
+    return [Quartiles(*(estimates or ())) for estimates in df.agg(*sketches).first()]
 
 
-def exact_fences(values: DataFrame, factor: float = OUTLIER_FACTOR) -> Fences:
-    """Fences that lie ``factor`` interquartile ranges outside each column's quartiles."""
-    found = quartiles(values, ["column_name"])
-    return Fences({column: _fences(own["q1"], own["q3"], factor) for (column,), own in found.items()})
+def exact_fences(df: DataFrame, columns: Sequence[str], factor: float = OUTLIER_FACTOR) -> Fences:
+    found = zip(columns, quartiles(df, columns))
+    return Fences({column: own.fences(factor) for column, own in found if own.q1 is not None})
 
 
 def drop_outliers(df: DataFrame, columns: Sequence[str], factor: float = OUTLIER_FACTOR) -> DataFrame:
     """Drop rows with a value beyond the fences of its column. The fences reach the scan as constants."""
-    fences = exact_fences(long_values(df, columns), factor)
+    fences = exact_fences(df, columns, factor)
     return df.where(all_of(fences.admit(column) for column in columns))
 
 
-def describe(values: DataFrame, levels: Levels) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and quartiles for each combination of the levels."""
-    return _beside_quartiles(values, levels, quartiles(values, list(levels))).agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        # Measured from the median, the spread loses no digits to a large common offset.
-        F.stddev_samp(F.col("value") - F.col("median")).alias("std"),
-        F.min("value").alias("min_value"),
-        *[F.max(name).alias(name) for name in QUARTILES],
-        F.max("value").alias("max_value"),
-    )
+def describe(df: DataFrame, columns: Sequence[str], subsets: Subsets | None = None) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and quartiles per subset and column."""
+
+    def figures(value: Column, own: Quartiles) -> Figures:
+        return {
+            "value_count": F.count(value),
+            "mean": F.avg(value),
+            # Measured from the median, the spread loses no digits to a large common offset.
+            "std": F.stddev_samp(value - own.median),
+            "min_value": F.min(value),
+            **own._asdict(),
+            "max_value": F.max(value),
+        }
 
+    return _report(df, columns, subsets, figures)
 
-def box_plots(values: DataFrame, levels: Levels, whisker: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers drawn in to the data, and the number of values beyond them, for the same groups."""
-    value = F.col("value")
-    low, high = _fences(F.col("q1"), F.col("q3"), whisker)
-    return _beside_quartiles(values, levels, quartiles(values, list(levels))).agg(
-        *[F.max(name).alias(name) for name in QUARTILES],
-        F.min(F.least(F.when(value >= low, value), "q1")).alias("low_whisker"),
-        F.max(F.greatest(F.when(value <= high, value), "q3")).alias("high_whisker"),
-        F.count_if(~value.between(low, high)).alias("outliers"),
-    )
 
+def box_plots(df: DataFrame, columns: Sequence[str], subsets: Subsets | None = None, whisker: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers drawn in to the data, and the number of values beyond them, per subset and column."""
 
-def approximate_fences(
-    df: DataFrame, columns: Sequence[str], factor: float = OUTLIER_FACTOR, accuracy: int = 10000
-) -> DataFrame:
-    """Sketched quartiles and fences per column, with the exact number of values beyond these fences.
-
-    A quartile's rank is off by at most ``1 / accuracy`` of the values. Finding the fences takes a single scan.
-    """
-    sketches = [F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], accuracy) for column in columns]
-    pairs = zip(columns, df.agg(*sketches).first())
-    estimates = {(column,): {"q1": pair[0], "q3": pair[1]} for column, pair in pairs if pair}
-    low, high = _fences(F.col("q1"), F.col("q3"), factor)
-    return _beside_quartiles(long_values(df, columns), {"column_name": columns}, estimates).agg(
-        F.count("value").alias("value_count"),
-        F.max("q1").alias("q1"),
-        F.max("q3").alias("q3"),
-        F.max(low).alias("low_fence"),
-        F.max(high).alias("high_fence"),
-        F.count_if(~F.col("value").between(low, high)).alias("outliers"),
-    )
+    def figures(value: Column, own: Quartiles) -> Figures:
+        low, high = own.fences(whisker)
+        return {
+            **own._asdict(),
+            "low_whisker": F.least(F.min(F.when(value >= low, value)), F.lit(own.q1)),
+            "high_whisker": F.greatest(F.max(F.when(value <= high, value)), F.lit(own.q3)),
+            "outliers": F.count_if(~value.between(low, high)),
+        }
+
+    return _report(df, columns, subsets, figures)
 
 
-def _fences(q1: Column | float, q3: Column | float, factor: float) -> tuple:
-    reach = (q3 - q1) * factor
-    return q1 - reach, q3 + reach
+def approximate_fences(df: DataFrame, columns: Sequence[str], factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Sketched quartiles and fences per column, with the exact number of values beyond these fences."""
+
+    def figures(value: Column, own: Quartiles) -> Figures:
+        low, high = own.fences(factor)
+        limits = {"q1": own.q1, "q3": own.q3, "low_fence": low, "high_fence": high}
+        return {"value_count": F.count(value), **limits, "outliers": F.count_if(~value.between(low, high))}
+
+    return _report(df, columns, None, figures, sketched_quartiles)
+
+
+def _report(
+    df: DataFrame,
+    columns: Sequence[str],
+    subsets: Subsets | None,
+    figures: Callable[[Column, Quartiles], Figures],
+    find_quartiles: Callable[[DataFrame, Sequence[str]], list[Quartiles]] = quartiles,
+) -> DataFrame:
+    """subset, if there are any, column_name, and the aggregates and constants that ``figures`` names."""
+    conditions = subsets or {"all": F.lit(True)}
+    cells = list(product(conditions, columns))
+    flagged = df.select(*columns, *[condition.alias(f"in_{subset}") for subset, condition in conditions.items()])
+    series = flagged.selectExpr(
+        *[f"if(`in_{subset}`, double(`{column}`), NULL) AS `{column} in {subset}`" for subset, column in cells]
+    )
+    rows = []
+    for (subset, column), name, own in zip(cells, series.columns, find_quartiles(series, series.columns)):
+        fields = {"subset": F.lit(subset), "column_name": F.lit(column), **figures(F.col(name), own)}
+        rows.append(F.struct(*[_as_column(value).alias(field) for field, value in fields.items()]))
+    report = series.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return report if subsets else report.drop("subset")
 
 
-def _beside_quartiles(values: DataFrame, levels: Levels, found: dict[Group, dict[str, float]]) -> GroupedData:
-    own = group_constants(values, list(levels), found, "struct<q1: double, median: double, q3: double>")
-    return group_by_levels(values.withColumn("own", own).select(*levels, "value", "own.*"), levels)
+def _as_column(value: Column | float | None) -> Column:
+    return value if isinstance(value, Column) else F.lit(value).cast("double")

@@ -20,7 +20,7 @@ from sparrowmill.operators.grouping import Group, group_constants
 from sparrowmill.sources.scratch import checkpoint
 
 # The first scan knows nothing about the range of the values, so its buckets widen with their magnitude.
-BUCKETS_PER_DOUBLING = 32
+RELATIVE_WIDTH = 0.02
 PARTS_PER_BUCKET = 10_000
 
 Number = int | float
@@ -50,7 +50,7 @@ class Distribution:
     def __init__(self, values: DataFrame, by: Sequence[str] = ()):
         self._by = list(by)
         self._values = values.dropna(subset="value").select(*by, "value", F.lit(1).alias("count"))
-        magnitude = F.floor(F.log2(F.abs(F.col("value").cast("double"))) * BUCKETS_PER_DOUBLING)
+        magnitude = F.floor(F.ln(F.abs(F.col("value").cast("double"))) / RELATIVE_WIDTH)
         counted = _count(self._values, self._by, [F.col("value") > 0, magnitude])
         self._buckets = {group: _lined_up(spans, 0) for group, spans in counted.items()}
         self.sizes = {group: sum(bucket.size for bucket in buckets) for group, buckets in self._buckets.items()}

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import compact_day, iso_day
-from sparrowmill.operators.grouping import into_subsets
 from sparrowmill.operators.profiling import column_profile, date_ranges, value_counts
-from sparrowmill.operators.quantiles import describe, long_values
+from sparrowmill.operators.quantiles import describe
 from sparrowmill.operators.sampling import sample_rows
 from sparrowmill.plans.promotions.loads import stored_offers
 from sparrowmill.plans.promotions.reports import GROUPS, HIGH_MINIMUM
@@ -57,8 +56,7 @@ def offer_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of discounts and quantity limits, in each group and among the high minimums."""
     subsets = {f"group_{group}": F.col("test_group") == group for group in GROUPS}
     subsets["high_minimum"] = F.col("min_qty") > HIGH_MINIMUM
-    offers = into_subsets(stored_offers(spark, data_dir), "subset", subsets)
-    return describe(long_values(offers, OFFER_TERMS, ["subset"]), {"subset": subsets, "column_name": OFFER_TERMS})
+    return describe(stored_offers(spark, data_dir), OFFER_TERMS, subsets)
 
 
 def outlet_attribute_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +72,7 @@ def outlet_attribute_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlet_measure_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the outlets' volume and product variety, which show the few huge outlets."""
-    values = long_values(read_table(spark, data_dir, "outlet_attributes"), MEASURES)
-    return describe(values, {"column_name": MEASURES})
+    return describe(read_table(spark, data_dir, "outlet_attributes"), MEASURES)
 
 
 def invoice_preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:

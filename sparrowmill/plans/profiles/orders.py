@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.functions.dates import compact_day
-from sparrowmill.operators.grouping import into_subsets
 from sparrowmill.operators.profiling import histograms, value_counts
-from sparrowmill.operators.quantiles import approximate_fences, box_plots, describe, long_values
+from sparrowmill.operators.quantiles import approximate_fences, box_plots, describe
 from sparrowmill.plans.promotions.loads import SEASON, dated_lines, not_outside
-from sparrowmill.plans.promotions.redemptions import SCENARIOS, Experiment, scenarios_of
+from sparrowmill.plans.promotions.redemptions import Experiment
+from sparrowmill.session import side_by_side
 from sparrowmill.sources.tables import literal_rows, read_table
 
 QUANTITIES = ("total_volume", "unidades")
@@ -26,8 +28,7 @@ def order_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         "volume_over_7": F.col("total_volume") > 7,
         "units_over_25": F.col("unidades") > 25,
     }
-    lines = into_subsets(read_table(spark, data_dir, "outlet_orders"), "subset", subsets)
-    return describe(long_values(lines, QUANTITIES, ["subset"]), {"subset": subsets, "column_name": QUANTITIES})
+    return describe(read_table(spark, data_dir, "outlet_orders"), QUANTITIES, subsets)
 
 
 def season_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +46,17 @@ def order_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of volume, units and offered minimum, before and after outliers are removed."""
     experiment = Experiment.stored(spark, data_dir)
-    orders = experiment.orders.select("*", scenarios_of(experiment.fences.admit("total_volume")))
-    offers = experiment.offers.select("*", scenarios_of(experiment.fences.admit("min_qty")))
-    values = long_values(orders, QUANTITIES, ["scenario"]).unionByName(long_values(offers, ["min_qty"], ["scenario"]))
-    return box_plots(values, {"scenario": SCENARIOS, "column_name": (*QUANTITIES, "min_qty")})
+
+    def plots(df: DataFrame, columns: Sequence[str], trimmed_by: str) -> DataFrame:
+        scenarios = {"all": F.lit(True), "trimmed": experiment.fences.admit(trimmed_by)}
+        return box_plots(df, columns, scenarios).withColumnRenamed("subset", "scenario")
+
+    of_orders, of_offers = side_by_side(
+        spark,
+        lambda: plots(experiment.orders, QUANTITIES, "total_volume"),
+        lambda: plots(experiment.offers, ["min_qty"], "min_qty"),
+    )
+    return of_orders.unionByName(of_offers)
 
 
 def order_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

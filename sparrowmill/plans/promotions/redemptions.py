@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparrowmill.functions.dates import DayRange
 from sparrowmill.functions.values import is_true
 from sparrowmill.operators.joins import balanced_join
-from sparrowmill.operators.quantiles import OUTLIER_FACTOR, Fences, exact_fences, long_values
+from sparrowmill.operators.quantiles import OUTLIER_FACTOR, Fences, exact_fences
 from sparrowmill.plans.promotions.loads import SEASON, lines_within, stored_offers
 from sparrowmill.session import side_by_side
 from sparrowmill.sources.scratch import checkpoint
@@ -102,9 +102,13 @@ class Experiment:
         season: DayRange = SEASON,
         outlier_factor: float = OUTLIER_FACTOR,
     ) -> Experiment:
-        """Find the fences of the lines' volume and of the offers' minimum quantity, in one pass."""
-        values = long_values(orders, ["total_volume"]).unionByName(long_values(offers, ["min_qty"]))
-        return cls(offers, orders, season, exact_fences(values, outlier_factor))
+        """Find the fences of the lines' volume and of the offers' minimum quantity."""
+        volume, minimum = side_by_side(
+            offers.sparkSession,
+            lambda: exact_fences(orders, ["total_volume"], outlier_factor),
+            lambda: exact_fences(offers, ["min_qty"], outlier_factor),
+        )
+        return cls(offers, orders, season, Fences(volume.bounds | minimum.bounds))
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> Experiment:

@@ -106,6 +106,20 @@ def test_message_bodies(spark):
     check(spark, message_body, cases)
 
 
+def test_message_bodies_equal_a_reading_line_by_line(spark):
+    def expected(text):
+        rest = text.partition("\n\n")[2]
+        lines = rest.strip().split("\n")
+        last_rule = max((place for place, line in enumerate(lines) if set(line.strip()) <= {"-"}), default=0)
+        kept = lines[:last_rule] if last_rule else rest.split("\n")
+        return "\n".join(line for line in kept if "said:" not in line and not line.startswith(">"))
+
+    dice = random.Random(2)
+    parts = ["\n", "\n", "\n\n", "-", "--", " ", "\r", "\xa0", "\x1c", "\u2028", ">", "said:", "a"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(16))) for _ in range(3000)]
+    check(spark, message_body, [(text, expected(text)) for text in texts])
+
+
 def test_tokenisers(spark):
     text = "The Ñandú's b2b a_b x 42 Да"
     assert evaluate(spark, lambda value: terms(value, ["the"]), [text]) == [["ñandú", "b2b", "a_b", "42", "да"]]

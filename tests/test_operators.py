@@ -102,10 +102,10 @@ def test_order_statistics_equal_sorting(spark, monkeypatch, data_type, parts):
 def test_describe_is_exact(spark, size):
     values = 1e9 + np.random.default_rng(size).normal(size=size).round(2)
     values[: size // 3] = values[0]
-    df = literal_rows(spark, [("x", value) for value in values], "name string, value double")
+    df = literal_rows(spark, [(value, None) for value in values], "x double, empty int")
     std = float((values - 1e9).std(ddof=1)) if size > 1 else None
     expected = ("x", size, values.mean(), std, *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
-    assert_rows(describe(df, {"name": ["x", "empty"]}), [expected, ("empty", 0, *[None] * 7)])
+    assert_rows(describe(df, df.columns), [expected, ("empty", 0, *[None] * 7)])
 
 
 def test_values_on_a_fence_and_nulls_stay(spark):
