@@ -9,7 +9,7 @@ from sparrowmill.operators.classifiers import prediction_columns
 from sparrowmill.plans.ads.preparation import LABEL, is_complete
 from sparrowmill.plans.ads.purchase_model import PurchaseModel
 from sparrowmill.plans.ads.training import run_model_selection
-from sparrowmill.sources.csv_files import export_table, read_export
+from sparrowmill.sources.csv_files import export_table, read_export, require_columns
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir
 
@@ -37,6 +37,8 @@ def run_scoring(spark: SparkSession, users_csv: str, out_dir: str) -> DataFrame:
         run_model_selection(spark, users_csv, out_dir)
     location = outputs.load("champion")["model_location"]
     champion = PurchaseModel.load(spark, location) if location else None
+    if champion:
+        require_columns(spark, users_csv, "ad_users", champion.input_schema)
     return outputs.write("predictions", score_new_users(read_export(spark, users_csv, "ad_users"), champion))
 
 

@@ -14,7 +14,7 @@ from sparrowmill.operators.ordering import latest_rows
 from sparrowmill.plans.coins.payload import PRICE_TYPE
 from sparrowmill.plans.coins.responses import is_accepted, judge_responses
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.keyed import KeyedTable, TableLayout
+from sparrowmill.sources.keyed import KeyedTable, TableLayout, by_period
 from sparrowmill.sources.schemas import SCHEMAS
 from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.sources.tables import read_for_parsing, read_table
@@ -27,12 +27,8 @@ VERSION = ["fetched_at", "fetch_id"]
 RAW = TableLayout(
     schema=f"{SCHEMAS['coin_raw_data']}, fetched_at timestamp, fetch_id bigint",
     key=tuple(DAY_KEY),
-    partition="date_format(data_date, 'yyyy-MM')",
+    partition=by_period("data_date"),
 )
-# A table with many coins is partitioned by day instead, so that a nightly load rewrites no more than that,
-# and one with few by year, so that its files aren't tiny. Keys are the rows per day that a format needs.
-PERIOD_FORMATS = {300_000: "yyyy-MM-dd", 30: "yyyy-MM", 0: "yyyy"}
-
 SUMMARY = TableLayout(
     schema=f"coin_id string, month_bucket date, min_price_usd {PRICE_TYPE}, max_price_usd {PRICE_TYPE}",
     key=tuple(MONTH_KEY),
@@ -81,8 +77,8 @@ class PriceStore:
         return self.raw.exists()
 
     def create(self, prices: DataFrame, *, check_keys: bool = True) -> None:
-        """Replace the raw table by ``prices``, partitioned to suit them, and rebuild the summary; bad keys fail."""
-        self.raw.replace(prices, partition=_partition_for(prices), check_key=check_keys)
+        """Replace the raw table by ``prices`` and rebuild the summary from it; bad keys fail."""
+        self.raw.replace(prices, check_key=check_keys)
         self.summary.replace(monthly_extremes(self.raw.read()), check_key=check_keys)
 
     def prices(self, days: DayRange | None = None) -> DataFrame:
@@ -111,14 +107,6 @@ class PriceStore:
         self.summary.upsert(_as_extremes(judged), widest_extremes)
 
 
-def _partition_for(prices: DataFrame) -> str:
-    rows_per_day = prices.agg(F.count("*") / (F.datediff(F.max("data_date"), F.min("data_date")) + 1)).first()[0]
-    if rows_per_day is None:
-        return RAW.partition
-    period = next(period for needed, period in PERIOD_FORMATS.items() if rows_per_day >= needed)
-    return f"date_format(data_date, '{period}')"
-
-
 def scratch_store(spark: SparkSession, data_dir: str) -> PriceStore:
     """A new store that starts as a copy of the stored prices, which are keyed already and stay as they are."""
     store = PriceStore(spark, scratch_dir(spark, "prices"))

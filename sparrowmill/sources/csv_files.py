@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -40,6 +42,19 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_csv(spark, path, SCHEMAS[table])
 
 
+def require_columns(spark: SparkSession, path: str, table: str, columns: Collection[str]) -> None:
+    """Fail unless the export's header has the columns in their declared places; case and separators aside."""
+
+    def plain(name: str) -> str:
+        return "".join(filter(str.isalnum, name.lower()))
+
+    header = spark.read.csv(path, **DIALECT).columns
+    found = dict(zip(StructType.fromDDL(SCHEMAS[table]).names, header))
+    misplaced = [column for column in columns if plain(found.get(column, "")) != plain(column)]
+    if misplaced:
+        raise ValueError(f"{path} has the header {header}, which lacks or misplaces {misplaced}")
+
+
 def export_table(spark: SparkSession, data_dir: str, table: str) -> str:
     """Hand a stored table, unchanged, to a job that takes CSV exports; returns the export's path."""
     path = f"{scratch_dir(spark, 'export')}/{table}"

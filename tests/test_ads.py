@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparrowmill.operators.classifiers import GaussianBayesModel, LogisticModel, prediction_columns
+from sparrowmill.operators.scaling import Scaler
 from sparrowmill.plans.ads import scoring, training
 from sparrowmill.plans.ads.preparation import FEATURES, read_set, run_preparation
 from sparrowmill.plans.ads.purchase_model import GAUSSIAN_BAYES, LOGISTIC, PurchaseModel, ads_logistic_regression
@@ -104,6 +105,18 @@ def test_selection_then_scoring_without_refitting(spark, mixed_dir, users, users
         model.score(stored.withColumn("age", F.col("age").cast("string")))
 
 
+def test_scoring_refuses_an_export_with_swapped_columns(spark, tmp_path, out_dir):
+    outputs, export = OutputFolder(spark, out_dir), tmp_path / "new.csv"
+    scaler = Scaler({"age": 30.0, "estimated_salary": 0.0}, {"age": 1.0, "estimated_salary": 1.0})
+    model = PurchaseModel(LOGISTIC, LogisticModel({"age_scaled": 1.0}, 0.0), scaler)
+    outputs.save("champion", {"model_location": model.save(outputs)})
+    export.write_text("User ID,Gender,Age,EstimatedSalary,Purchased\n1,Male,30,5000,\n")
+    assert_rows(scoring.run_scoring(spark, str(export), out_dir), [(1, "complete", LOGISTIC, 0.5, 0)])
+    export.write_text("user_id,gender,estimated_salary,age,purchased\n1,Male,5000,30,\n")
+    with pytest.raises(ValueError, match="misplaces"):
+        scoring.run_scoring(spark, str(export), out_dir)
+
+
 def test_training_stops_without_the_sets(spark, out_dir):
     with pytest.raises(FileNotFoundError, match="train_set"):
         training.run_training(spark, out_dir)

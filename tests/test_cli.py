@@ -1,7 +1,9 @@
 """The command line, from arguments to written tables. The API answers here are made up for the tests."""
 
 import inspect
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +18,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert "coin_streak_recovery" in listed and "stored_offers" not in listed
-    assert all(purpose.endswith(".") for purpose in listed.values())
+    documented = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert dict(re.findall(r"^- `(\w+)`: (.*)", documented, re.MULTILINE)) == listed
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
