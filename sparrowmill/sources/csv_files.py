@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from sparrowmill.sources.locations import Location
 from sparrowmill.sources.schemas import SCHEMAS
 from sparrowmill.sources.scratch import scratch_dir
-from sparrowmill.sources.tables import is_small, read_table
+from sparrowmill.sources.tables import read_table
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+SPLIT_FROM_BYTES = 8 << 20
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -24,7 +26,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     has_text = any(isinstance(field.dataType, StringType) for field in struct)
-    whole_files = has_text and (is_small(spark, path) or _breaks_lines(spark, path))
+    whole_files = has_text and (Location(spark, path).size() < SPLIT_FROM_BYTES or _breaks_lines(spark, path))
     return spark.read.csv(path, schema=struct, multiLine=whole_files, **DIALECT)
 
 

@@ -155,10 +155,11 @@ def learning_margin(rows, chunks):
     vectors -= vectors.mean(axis=0)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     unit = {row[0]: vector for row, vector in zip(rows, vectors)}
+    tokens = counts.total()
     associated = [
         unit[a] @ unit[b]
         for (a, b), times in company_of(chunks).items()
-        if a in unit and b in unit and times >= 5 and times > 20 * counts[a] * counts[b] / counts.total()
+        if a in unit and b in unit and times >= 5 and times > 20 * counts[a] * counts[b] / tokens
     ]
     return fmean(associated) - ((vectors.sum(axis=0) ** 2).sum() - len(rows)) / (len(rows) * (len(rows) - 1))
 

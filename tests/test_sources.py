@@ -40,7 +40,7 @@ def test_csv_keeps_every_value(spark, out_dir):
 
 @pytest.mark.parametrize(("text", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
 def test_a_large_csv_is_split_unless_a_value_breaks_the_line(spark, tmp_path, monkeypatch, tiny_splits, text, is_split):
-    monkeypatch.setattr("sparrowmill.sources.tables.SPLIT_BYTES", 0)
+    monkeypatch.setattr("sparrowmill.sources.csv_files.SPLIT_FROM_BYTES", 0)
     (tmp_path / "export.csv").write_text("id,text\n" + "".join(f'{number},"{text}"\n' for number in range(1000)))
     found = read_csv(spark, str(tmp_path / "*.csv"), "id int, text string")
     assert_rows(found, enumerate([text.replace('""', '"')] * 1000))
