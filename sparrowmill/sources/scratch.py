@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +34,10 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     folder = Location(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
     folder.make_folder(temporary=True)
     return folder.path
+
+
+def scratch_table(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """A ``checkpoint`` as Parquet, for a result of which later steps read only some columns or partitions."""
+    path = f"{scratch_dir(df.sparkSession, purpose)}/table"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
