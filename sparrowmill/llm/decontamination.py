@@ -120,11 +120,12 @@ class BenchmarkIndex:
             if to_beat < 1:
                 length = int(self.item_words[item])
                 room_for_insertions = length // 8
-                passage = text_shingles[text][max(start - room_for_insertions, 0) : start + length + room_for_insertions]
-                weights = self.weights[item]
-                similarity = float(weights[np.isin(self.sets[item], passage)].sum() / weights.sum())
+                begin = max(start - room_for_insertions, 0)
+                passage, weights = text_shingles[text][begin : start + length + room_for_insertions], self.weights[item]
+                _, held, places = np.intersect1d(self.sets[item], passage, return_indices=True)
+                similarity = float(weights[held].sum() / weights.sum())
                 if similarity >= self.settings.min_similarity and similarity > to_beat:
-                    best[text, item] = (similarity, max(start, 0))
+                    best[text, item] = (similarity, begin + int(places.min()))
         return best
 
 

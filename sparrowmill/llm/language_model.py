@@ -167,8 +167,8 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """Symbols, the summed logs of the listed tokens' smoothed counts, and the tokens whose counts need a join."""
     tokens = _tokens(texts)
     places = vocabulary.tokens.get_indexer(tokens.values)
-    is_listed = places >= 0
-    is_rare = ~is_listed | (places > vocabulary.network_words)
+    is_listed = (places >= 0) & (vocabulary.total > 0)
+    is_rare = (places < 0) | (places > vocabulary.network_words)
     symbols = Ragged(np.where(is_rare, RARE, places + (places > 0)).astype(np.uint16), tokens.bounds)
     logs = np.log10(vocabulary.counts[places] + SMOOTHING) * is_listed
     return structs(

@@ -30,7 +30,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 NEAR_DUPLICATE_EMBEDDINGS = """
 WITH RECURSIVE linkable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding) AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id AS one, b.vec_id AS other FROM linkable a JOIN linkable b ON a.vec_id <> b.vec_id
     WHERE CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.95 END
