@@ -12,9 +12,10 @@ from sparrowmill.functions.values import is_true
 from sparrowmill.operators.sampling import stratified_split
 from sparrowmill.operators.scaling import Scaler, fit_standard
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.csv_files import export_table, read_csv, read_export
+from sparrowmill.sources.csv_files import read_csv
+from sparrowmill.sources.exports import export_table, load_export
 from sparrowmill.sources.outputs import OutputFolder
-from sparrowmill.sources.scratch import checkpoint, scratch_dir
+from sparrowmill.sources.scratch import scratch_dir
 
 LABEL = "purchased"
 SCALED_NAMES = {"age": "age_scaled", "estimated_salary": "salary_scaled"}
@@ -31,14 +32,19 @@ def is_labelled() -> Column:
     return is_complete() & F.col(LABEL).isin(0, 1)
 
 
+def is_male() -> Column:
+    """Only the exact text 'Male' counts as male."""
+    return F.col("gender").eqNullSafe("Male")
+
+
 def fit_scaler(users: DataFrame) -> Scaler:
     return fit_standard(users, list(SCALED_NAMES))
 
 
 def with_features(users: DataFrame, scaler: Scaler) -> DataFrame:
-    """Add the three model inputs. Only the exact text 'Male' counts as male."""
+    """Add the three model inputs."""
     scaled = {SCALED_NAMES[name]: value for name, value in scaler.columns().items()}
-    return users.withColumns({"is_male": F.col("gender").eqNullSafe("Male"), **scaled})
+    return users.withColumns({"is_male": is_male(), **scaled})
 
 
 def read_set(outputs: OutputFolder, split: str) -> DataFrame:
@@ -46,11 +52,13 @@ def read_set(outputs: OutputFolder, split: str) -> DataFrame:
     return read_csv(outputs.spark, outputs.path_of(f"{split}_set"), SET_SCHEMA)
 
 
-def run_preparation(spark: SparkSession, users_csv: str, out_dir: str, seed: int = 42) -> DataFrame:
+def run_preparation(
+    spark: SparkSession, users_csv: str, out_dir: str, seed: int = 42, multi_line: bool = False
+) -> DataFrame:
     """Write the train and test sets, the scaler fitted on the first, and the users that were set aside."""
     outputs = OutputFolder(spark, out_dir)
-    users = read_export(spark, users_csv, "ad_users")
-    labelled = stratified_split(checkpoint(users.where(is_labelled())), "user_id", LABEL, TEST_SHARE, seed)
+    users = load_export(outputs, users_csv, "ad_users", multi_line)
+    labelled = stratified_split(users.where(is_labelled()), "user_id", LABEL, TEST_SHARE, seed)
     is_train = F.col("split") == "train"
     scaler = fit_scaler(labelled.where(is_train))
     prepared = with_features(labelled, scaler)
@@ -66,4 +74,4 @@ def run_preparation(spark: SparkSession, users_csv: str, out_dir: str, seed: int
 
 def ads_prepare_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled users, split four to one and scaled by the train rows alone."""
-    return run_preparation(spark, export_table(spark, data_dir, "ad_users"), scratch_dir(spark, "ads"))
+    return run_preparation(spark, export_table(spark, data_dir, "ad_users"), scratch_dir(spark, "ads"), multi_line=True)

@@ -9,7 +9,7 @@ from sparrowmill.operators.classifiers import prediction_columns
 from sparrowmill.plans.ads.preparation import LABEL, is_complete
 from sparrowmill.plans.ads.purchase_model import PurchaseModel
 from sparrowmill.plans.ads.training import run_model_selection
-from sparrowmill.sources.csv_files import export_table, read_export, require_columns
+from sparrowmill.sources.exports import export_table, load_export
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir
 
@@ -30,18 +30,17 @@ def score_new_users(users: DataFrame, model: PurchaseModel | None) -> DataFrame:
     )
 
 
-def run_scoring(spark: SparkSession, users_csv: str, out_dir: str) -> DataFrame:
+def run_scoring(spark: SparkSession, users_csv: str, out_dir: str, multi_line: bool = False) -> DataFrame:
     """Write predictions by the champion saved in ``out_dir``; models are trained only if none was chosen yet."""
     outputs = OutputFolder(spark, out_dir)
     if not outputs.has("champion"):
-        run_model_selection(spark, users_csv, out_dir)
+        run_model_selection(spark, users_csv, out_dir, multi_line=multi_line)
     location = outputs.load("champion")["model_location"]
     champion = PurchaseModel.load(spark, location) if location else None
-    if champion:
-        require_columns(spark, users_csv, "ad_users", champion.input_schema)
-    return outputs.write("predictions", score_new_users(read_export(spark, users_csv, "ad_users"), champion))
+    users = load_export(outputs, users_csv, "ad_users", multi_line)
+    return outputs.write("predictions", score_new_users(users, champion))
 
 
 def ads_score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's prediction for every user without a known outcome."""
-    return run_scoring(spark, export_table(spark, data_dir, "ad_users"), scratch_dir(spark, "ads"))
+    return run_scoring(spark, export_table(spark, data_dir, "ad_users"), scratch_dir(spark, "ads"), multi_line=True)

@@ -16,7 +16,7 @@ from sparrowmill.operators.scaling import Scaler
 from sparrowmill.plans.ads.preparation import FEATURES, LABEL, read_set, run_preparation
 from sparrowmill.plans.ads.purchase_model import CLASSIFIERS, PurchaseModel
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.csv_files import export_table
+from sparrowmill.sources.exports import export_table
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir
 from sparrowmill.sources.tables import literal_rows
@@ -79,9 +79,9 @@ def run_training(spark: SparkSession, out_dir: str) -> DataFrame:
     return logged.select("model_type", "train_rows", "test_rows", "accuracy", "f1_score", "is_champion")
 
 
-def run_model_selection(spark: SparkSession, users_csv: str, out_dir: str) -> DataFrame:
+def run_model_selection(spark: SparkSession, users_csv: str, out_dir: str, multi_line: bool = False) -> DataFrame:
     """Prepare the sets, then train. A step that fails is tried once more; a finished one is not redone."""
-    _retry_once("preparation", lambda: run_preparation(spark, users_csv, out_dir))
+    _retry_once("preparation", lambda: run_preparation(spark, users_csv, out_dir, multi_line=multi_line))
     return _retry_once("training", lambda: run_training(spark, out_dir))
 
 
@@ -95,4 +95,5 @@ def _retry_once(name: str, step: Callable[[], DataFrame]) -> DataFrame:
 
 def ads_train_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test scores of both purchase classifiers, and which of them is the champion."""
-    return run_model_selection(spark, export_table(spark, data_dir, "ad_users"), scratch_dir(spark, "ads"))
+    users_csv = export_table(spark, data_dir, "ad_users")
+    return run_model_selection(spark, users_csv, scratch_dir(spark, "ads"), multi_line=True)

@@ -11,7 +11,7 @@ from sparrowmill.functions.dates import DayRange, compact_day, iso_day
 from sparrowmill.functions.values import is_true, level_number, percent
 from sparrowmill.operators.quantiles import drop_outliers
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.csv_files import export_table, read_export
+from sparrowmill.sources.exports import export_table, load_export
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir
 from sparrowmill.sources.tables import read_table
@@ -58,14 +58,13 @@ def not_outside(day: Column, days: DayRange) -> Column:
     return F.coalesce(days.holds(day), F.lit(True))
 
 
-def run_offer_load(spark: SparkSession, offers_csv: str, out_dir: str) -> DataFrame:
+def run_offer_load(spark: SparkSession, offers_csv: str, out_dir: str, multi_line: bool = False) -> DataFrame:
     """Write the clean offers, set aside those of a null or unknown group, and count the excluded ones."""
     outputs = OutputFolder(spark, out_dir)
-    raw = read_export(spark, offers_csv, "promo_offers")
+    raw = load_export(outputs, offers_csv, "promo_offers", multi_line)
     label = F.col("measurement_group")
     is_unknown = ~is_true(label.isin(*GROUP_LABELS, EXCLUDED_LABEL))
     excluded = F.count_if(label == EXCLUDED_LABEL)
-    # The figures are gathered on the way to the rejects, which saves parsing the export once more.
     figures = Observation()
     counted = raw.observe(
         figures,
@@ -86,7 +85,7 @@ def run_offer_load(spark: SparkSession, offers_csv: str, out_dir: str) -> DataFr
 def run_season_load(spark: SparkSession, orders_csv: str, out_dir: str, season: DayRange = SEASON) -> DataFrame:
     """Write the order lines that are not known to lie outside the season, and report their extent."""
     outputs = OutputFolder(spark, out_dir)
-    lines = dated_lines(read_export(spark, orders_csv, "outlet_orders"))
+    lines = dated_lines(load_export(outputs, orders_csv, "outlet_orders"))
     lines = outputs.write("season_orders", lines.where(not_outside(F.col("order_day"), season)))
     figures = lines.agg(
         F.count("*").alias("lines"),
@@ -99,7 +98,8 @@ def run_season_load(spark: SparkSession, orders_csv: str, out_dir: str, season:
 
 def promo_offers_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer export as a clean, typed table of the two experiment groups."""
-    return run_offer_load(spark, export_table(spark, data_dir, "promo_offers"), scratch_dir(spark, "offers"))
+    offers_csv = export_table(spark, data_dir, "promo_offers")
+    return run_offer_load(spark, offers_csv, scratch_dir(spark, "offers"), multi_line=True)
 
 
 def season_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:

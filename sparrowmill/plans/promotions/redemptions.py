@@ -4,12 +4,14 @@ A *redemption* is an order line of the season together with an offer for the sam
 whose period holds the line's day. It is *accepted* if the units lie within the offer's limits.
 
 Lines and offers that look alike to the match are counted before they are joined. However many lines
-one outlet has, it enters the join with one row per product, day and quantity.
+one outlet has, it enters the join with one row per product, day and quantity. A key that still has
+many rows on either side is cut into slices, which meet in different tasks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +67,13 @@ def count_offers(offers: DataFrame, season: DayRange, fences: Fences) -> DataFra
 
 
 def count_redemptions(line_counts: DataFrame, offer_counts: DataFrame) -> DataFrame:
-    """Groups of like redemptions: ``rows`` of them, ``measured`` with a volume, ``volume`` in total."""
+    """Groups of like redemptions: ``rows`` of them, ``measured`` with a volume, ``volume`` in total.
+
+    Both tables are read twice, so pass stored data.
+    """
     copies = F.col("offers")
     return (
-        line_counts.join(offer_counts, OFFER_KEY)
+        balanced_join(line_counts.dropna(subset=OFFER_KEY), offer_counts.dropna(subset=OFFER_KEY), OFFER_KEY)
         .where(_in_period())
         .select(
             "poc_id",
@@ -116,20 +121,29 @@ class Experiment:
 
     def redemptions(self) -> DataFrame:
         """The rows of ``count_redemptions``, once for each scenario that they belong to."""
-        return count_redemptions(self._lines(), self._offers()).select("*", scenarios_of(F.col("regular")))
+        return count_redemptions(*self._counts).select("*", scenarios_of(F.col("regular")))
 
     def unredeemed(self) -> DataFrame:
-        """Groups of season lines that meet none of their scenario's offers."""
-        lines = self._lines().select("*", scenarios_of(F.col("regular_line")))
-        offers = self._offers().select("*", scenarios_of(F.col("regular_offer")))
-        meets = [lines[column] == offers[column] for column in ("scenario", *OFFER_KEY)]
-        return lines.join(offers, [*meets, _in_period()], "left_anti").withColumnRenamed("lines", "rows")
-
-    def _lines(self) -> DataFrame:
-        return count_lines(self.orders, self.season, self.fences)
-
-    def _offers(self) -> DataFrame:
-        return count_offers(self.offers, self.season, self.fences)
+        """Groups of season lines that meet none of their scenario's offers, of which only the open days matter."""
+        lines, offers = self._counts
+        open_days = (
+            offers.withColumn("order_day", F.explode(self.season.days()))
+            .where(_in_period())
+            .groupBy(*OFFER_KEY, "order_day")
+            .agg(F.bool_or("regular_offer").alias("regular"))
+            .select(*OFFER_KEY, "order_day", scenarios_of(F.col("regular")))
+        )
+        by_scenario = lines.select("*", scenarios_of(F.col("regular_line")))
+        return by_scenario.join(open_days, open_days.columns, "left_anti").withColumnRenamed("lines", "rows")
+
+    @cached_property
+    def _counts(self) -> list[DataFrame]:
+        """The counted lines and offers, stored."""
+        return side_by_side(
+            self.offers.sparkSession,
+            lambda: checkpoint(count_lines(self.orders, self.season, self.fences)),
+            lambda: checkpoint(count_offers(self.offers, self.season, self.fences)),
+        )
 
 
 def list_redemptions(offers: DataFrame, orders: DataFrame, season: DayRange = SEASON) -> DataFrame:

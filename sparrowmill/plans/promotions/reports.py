@@ -14,7 +14,7 @@ from sparrowmill.operators.quantiles import OUTLIER_FACTOR
 from sparrowmill.plans.promotions.loads import SEASON, lines_within, run_offer_load, stored_offers
 from sparrowmill.plans.promotions.redemptions import SCENARIOS, Experiment, scenarios_of
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.csv_files import export_table, read_export
+from sparrowmill.sources.exports import export_table, load_export
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir
 
@@ -162,12 +162,16 @@ def run_experiment_report(
     out_dir: str,
     season: DayRange = SEASON,
     outlier_factor: float = OUTLIER_FACTOR,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Judge the A/B test from the two raw exports and write the report table."""
-    offers = run_offer_load(spark, offers_csv, out_dir)
-    orders = read_export(spark, orders_csv, "outlet_orders")
-    report = verdict(Experiment.of(offers, orders, season, outlier_factor))
-    return OutputFolder(spark, out_dir).write("experiment_report", report)
+    outputs = OutputFolder(spark, out_dir)
+    offers, orders = side_by_side(
+        spark,
+        lambda: run_offer_load(spark, offers_csv, out_dir, multi_line),
+        lambda: load_export(outputs, orders_csv, "outlet_orders"),
+    )
+    return outputs.write("experiment_report", verdict(Experiment.of(offers, orders, season, outlier_factor)))
 
 
 def promo_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +181,7 @@ def promo_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: export_table(spark, data_dir, "promo_offers"),
         lambda: export_table(spark, data_dir, "outlet_orders"),
     )
-    return run_experiment_report(spark, offers_csv, orders_csv, scratch_dir(spark, "experiment"))
+    return run_experiment_report(spark, offers_csv, orders_csv, scratch_dir(spark, "experiment"), multi_line=True)
 
 
 def promo_cost_saving(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sparrowmill.functions.dates import compact_day
 from sparrowmill.functions.values import first_match, percent
 from sparrowmill.operators.shares import pareto
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.csv_files import export_table, read_export
+from sparrowmill.sources.exports import export_table, load_export
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir
 from sparrowmill.sources.tables import read_table
@@ -39,7 +39,7 @@ def check_invoices(invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_invoice_load(spark: SparkSession, invoices_csv: str, out_dir: str) -> DataFrame:
     """Write the clean invoice lines and the rejected ones, and report how many were fractional."""
     outputs = OutputFolder(spark, out_dir)
-    valid, rejected = check_invoices(read_export(spark, invoices_csv, "invoice_lines"))
+    valid, rejected = check_invoices(load_export(outputs, invoices_csv, "invoice_lines"))
     lines, _ = side_by_side(
         spark, lambda: outputs.write("invoices", valid), lambda: outputs.write("rejected_invoices", rejected)
     )

@@ -11,7 +11,7 @@ from sparrowmill.operators.shares import top_lists
 from sparrowmill.plans.recommender.invoices import purchase_counts
 from sparrowmill.plans.recommender.outlets import CLUSTERS, cluster_outlets
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.csv_files import export_table, read_export
+from sparrowmill.sources.exports import export_table, load_export
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.sources.tables import read_table
@@ -62,11 +62,15 @@ def run_recommender(
     out_dir: str,
     clusters: int = CLUSTERS,
     list_length: int = LIST_LENGTH,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Cluster the outlets of the two exports, write their recommendations and report the coverage."""
     outputs = OutputFolder(spark, out_dir)
-    attributes = read_export(spark, attributes_csv, "outlet_attributes").drop("row_index")
-    invoices = read_export(spark, invoices_csv, "invoice_lines").drop("row_index")
+    attributes, invoices = side_by_side(
+        spark,
+        lambda: load_export(outputs, attributes_csv, "outlet_attributes", multi_line).drop("row_index"),
+        lambda: load_export(outputs, invoices_csv, "invoice_lines").drop("row_index"),
+    )
     members = outputs.write("outlet_clusters", cluster_members(attributes, clusters))
     served = outputs.write("recommendations", recommend(members, purchase_counts(invoices), list_length))
     outlets = F.lit(attributes.count())
@@ -85,7 +89,7 @@ def next_product_recommendations(spark: SparkSession, data_dir: str) -> DataFram
         lambda: export_table(spark, data_dir, "outlet_attributes"),
         lambda: export_table(spark, data_dir, "invoice_lines"),
     )
-    return run_recommender(spark, attributes_csv, invoices_csv, scratch_dir(spark, "recommender"))
+    return run_recommender(spark, attributes_csv, invoices_csv, scratch_dir(spark, "recommender"), multi_line=True)
 
 
 def channel_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

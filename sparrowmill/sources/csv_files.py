@@ -1,64 +1,45 @@
-"""CSV exports with a header line."""
+"""CSV files with a header line."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from sparrowmill.sources.locations import Location
-from sparrowmill.sources.schemas import SCHEMAS
-from sparrowmill.sources.scratch import scratch_dir
-from sparrowmill.sources.tables import read_table
+from pyspark.sql.types import StructType
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-SPLIT_FROM_BYTES = 8 << 20
+UNREADABLE = "unreadable_record"
+
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files that hold one well-formed record in every line; any other line is an error."""
+    return spark.read.csv(path, schema=schema, mode="FAILFAST", **DIALECT)
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read a file or folder by position, so an unnamed index column needs no special care.
 
-    An unreadable value becomes null. Large files are split among tasks at any line, unless a quoted
-    value holds a line break; then each file is read by one task.
+def read_records(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+    """Read every record by position. One that doesn't fit the schema has its raw text in ``UNREADABLE``.
+
+    A record is a line, so files are split among tasks and a stray quote spoils only its own line. With
+    ``multi_line``, quoted values may hold line breaks; then a task reads a whole file, and a quote that is never
+    closed is an error. Spark checks only the columns that are read, so store the result before using it.
     """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    has_text = any(isinstance(field.dataType, StringType) for field in struct)
-    whole_files = has_text and (Location(spark, path).size() < SPLIT_FROM_BYTES or _breaks_lines(spark, path))
-    return spark.read.csv(path, schema=struct, multiLine=whole_files, **DIALECT)
+    if multi_line:
+        _require_closed_quotes(spark, path)
+    with_raw = StructType.fromDDL(schema).add(UNREADABLE, "string")
+    return spark.read.csv(path, with_raw, multiLine=multi_line, columnNameOfCorruptRecord=UNREADABLE, **DIALECT)
 
 
-def _breaks_lines(spark: SparkSession, path: str) -> bool:
-    """Whether some line ends inside quotes."""
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The first file's column names. A column without a name is called ``_c`` and its number."""
+    return spark.read.csv(path, **DIALECT).columns
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     df.write.csv(path, **DIALECT)
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the CSV export of one of the input tables."""
-    return read_csv(spark, path, SCHEMAS[table])
-
-
-def require_columns(spark: SparkSession, path: str, table: str, columns: Collection[str]) -> None:
-    """Fail unless the export's header has the columns in their declared places; case and separators aside."""
-
-    def plain(name: str) -> str:
-        return "".join(filter(str.isalnum, name.lower()))
-
-    header = spark.read.csv(path, **DIALECT).columns
-    found = dict(zip(StructType.fromDDL(SCHEMAS[table]).names, header))
-    misplaced = [column for column in columns if plain(found.get(column, "")) != plain(column)]
-    if misplaced:
-        raise ValueError(f"{path} has the header {header}, which lacks or misplaces {misplaced}")
-
-
-def export_table(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Hand a stored table, unchanged, to a job that takes CSV exports; returns the export's path."""
-    path = f"{scratch_dir(spark, 'export')}/{table}"
-    write_csv(read_table(spark, data_dir, table).withColumnRenamed("row_index", ""), path)
-    return path
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    quoting = spark.read.text(path).where(F.col("value").contains('"'))
+    files = quoting.groupBy("_metadata.file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
+    if unclosed := files.where("quotes % 2 = 1").first():
+        raise ValueError(f"{unclosed.file_path} has a quote that is never closed")

@@ -24,4 +24,5 @@ SCHEMAS = {
     "book_files": "file_id bigint, file_name string, kind string, content string",
     "pair_lines": "line_no bigint, line string",
     "vector_lines": "line_no bigint, line string",
+    "new_sentences": "sentence_id bigint, sentence string",
 }

@@ -42,10 +42,10 @@ def run_redemption_stream(
     """
     spark = raw_offers.sparkSession
     daily = KeyedTable(spark, f"{out_dir}/daily_redemptions", DAILY)
-    offers = count_offers(experiment_offers(raw_offers), season, NO_FENCES)
+    offers = checkpoint(count_offers(experiment_offers(raw_offers), season, NO_FENCES))
 
     def add_batch(orders: DataFrame, batch_id: int) -> None:
-        redemptions = count_redemptions(count_lines(orders, season, NO_FENCES), offers).select(
+        redemptions = count_redemptions(checkpoint(count_lines(orders, season, NO_FENCES)), offers).select(
             *DAILY.key,
             F.col("rows").alias("redemptions"),
             F.when(F.col("accepted"), F.col("rows")).alias("accepted"),

@@ -10,6 +10,7 @@ from sparrowmill.functions.dates import DayRange
 from sparrowmill.plans.profiles.exports import invoice_preview_sample
 from sparrowmill.plans.profiles.orders import order_distinct_counts_approx, order_outlier_fences_approx
 from sparrowmill.plans.promotions.loads import SEASON, lines_within, run_season_load
+from sparrowmill.plans.promotions.redemptions import Experiment
 from sparrowmill.plans.promotions.reports import redemption_rates, run_experiment_report
 from sparrowmill.plans.promotions.sql import EXPERIMENT, REDEMPTION_RATES, compact_day_sql
 from sparrowmill.plans.recommender.invoices import run_invoice_load
@@ -17,7 +18,7 @@ from sparrowmill.plans.recommender.outlets import COMPONENTS, outlet_clusters, o
 from sparrowmill.plans.recommender.recommendations import recommendation_holdout, run_recommender
 from sparrowmill.plans.recommender.segments import run_loss_report, run_segment_report
 from sparrowmill.plans.recommender.sql import OUTLET_FEATURE_MATRIX
-from sparrowmill.sources.csv_files import export_table
+from sparrowmill.sources.exports import export_table
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.tables import read_table
 from tests import odd_rows
@@ -37,7 +38,7 @@ from tests.support import (
 def test_experiment_report_by_hand(spark, odd_dir, out_dir):
     exports = [export_table(spark, odd_dir, table) for table in ("promo_offers", "outlet_orders")]
     one_day = DayRange(date(2023, 12, 10), date(2023, 12, 10))
-    report = run_experiment_report(spark, *exports, out_dir, season=one_day, outlier_factor=1.5)
+    report = run_experiment_report(spark, *exports, out_dir, season=one_day, outlier_factor=1.5, multi_line=True)
     assert_rows(
         report,
         [
@@ -54,6 +55,16 @@ def test_experiment_report_by_hand(spark, odd_dir, out_dir):
     assert outputs.read("experiment_report").count() == 4
 
 
+def test_no_task_holds_half_of_a_hot_keys_matches(spark, tmp_path, as_if_huge):
+    tables = {
+        "outlet_orders": [(1, 20231205, 1, 1.0, units) for units in range(100)],
+        "promo_offers": [(1, 1, "x", "2023-12-01", "2023-12-21", "Group 0", 2.0, least, 999) for least in range(100)],
+    }
+    matches = Experiment.stored(spark, write_tables(tmp_path, tables)).redemptions().where("scenario = 'all'")
+    by_task = Counter(rows_of(matches.selectExpr("spark_partition_id()")))
+    assert by_task.total() == 10_000 and max(by_task.values()) < 5000
+
+
 def test_rates_have_all_rows_without_any_offer(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"promo_offers": [], "outlet_orders": [(1, 1, 20231205, None, None)]})
     assert_matches_sql(redemption_rates(spark, data_dir), data_dir, REDEMPTION_RATES)
@@ -142,7 +153,7 @@ def best_sellers(cluster_of, purchases):
 
 def test_recommendations_and_their_holdout_use_the_same_clusters(spark, mixed_dir, out_dir):
     exports = [export_table(spark, mixed_dir, table) for table in ("outlet_attributes", "invoice_lines")]
-    served, outputs = run_recommender(spark, *exports, out_dir), OutputFolder(spark, out_dir)
+    served, outputs = run_recommender(spark, *exports, out_dir, multi_line=True), OutputFolder(spark, out_dir)
     cluster_of = dict(rows_of(outputs.read("outlet_clusters")))
     month = f"strftime({compact_day_sql('invoice_date')}, '%Y%m')"
     lines = sql_rows(mixed_dir, f"SELECT account_id, sku_id, {month} FROM invoice_lines WHERE sku_id IS NOT NULL")

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sparrowmill.operators.cleaning import KeyViolation
-from sparrowmill.sources.csv_files import read_csv, write_csv
+from sparrowmill.sources.csv_files import UNREADABLE, read_records, write_csv
+from sparrowmill.sources.exports import load_export
 from sparrowmill.sources.keyed import KeyedTable, TableLayout
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.scratch import scratch_dir, shared_folder
@@ -35,21 +36,38 @@ def test_csv_keeps_every_value(spark, out_dir):
     rows = [(1, " a ", 0.1), (2, 'x,"y"\nz', -1e-300), (3, "ñ🜁\\", None), (None, None, None)]
     schema = "id int, text string, number double"
     write_csv(literal_rows(spark, rows, schema), out_dir)
-    assert_rows(read_csv(spark, out_dir, schema), rows, tolerance=0)
+    assert_rows(read_records(spark, out_dir, schema, multi_line=True).drop(UNREADABLE), rows, tolerance=0)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
-def test_a_large_csv_is_split_unless_a_value_breaks_the_line(spark, tmp_path, monkeypatch, tiny_splits, text, is_split):
-    monkeypatch.setattr("sparrowmill.sources.csv_files.SPLIT_FROM_BYTES", 0)
+@pytest.mark.parametrize(("text", "multi_line"), [('say ""hi""', False), ("two\nlines", True)])
+def test_a_csv_is_split_unless_values_may_break_the_line(spark, tmp_path, tiny_splits, text, multi_line):
     (tmp_path / "export.csv").write_text("id,text\n" + "".join(f'{number},"{text}"\n' for number in range(1000)))
-    found = read_csv(spark, str(tmp_path / "*.csv"), "id int, text string")
+    found = read_records(spark, str(tmp_path / "*.csv"), "id int, text string", multi_line).drop(UNREADABLE)
     assert_rows(found, enumerate([text.replace('""', '"')] * 1000))
-    assert (found.rdd.getNumPartitions() > 1) == is_split
-
-
-def test_csv_with_an_unnamed_index_and_junk(spark, tmp_path):
-    (tmp_path / "export.csv").write_text(",day\n0,20240301\n1,soon\n")
-    assert_rows(read_csv(spark, str(tmp_path / "export.csv"), "row_index int, day int"), [(0, 20240301), (1, None)])
+    assert (found.rdd.getNumPartitions() == 1) == multi_line
+
+
+def test_a_stray_quote_costs_one_record_or_fails_the_load(spark, tmp_path, out_dir):
+    outputs, export = OutputFolder(spark, out_dir), tmp_path / "users.csv"
+    lines = [f"{number},Male,30,5000,1" for number in range(1000)]
+    export.write_text("\n".join(["User ID,Gender,Age,EstimatedSalary,Purchased", '-1,"Male,30,5000,1', *lines]))
+    assert load_export(outputs, str(export), "ad_users").count() == 1000
+    assert_rows(outputs.read("unreadable_ad_users"), [('-1,"Male,30,5000,1',)])
+    with pytest.raises(ValueError, match="never closed"):
+        load_export(outputs, str(export), "ad_users", multi_line=True)
+
+
+def test_unreadable_records_are_kept_as_they_came_and_a_swapped_header_fails(spark, tmp_path, out_dir):
+    outputs, export = OutputFolder(spark, out_dir), tmp_path / "export.csv"
+    bad = ["1,1.0,5,20240301,2", "2,1,5,2024-03-01,2", "3,1,5", "4,1,5,20240301,2,9"]
+    export.write_text("\n".join([",account_id,sku_id,invoice_date,items_phys_cases", "0,,5,20240301,3.0", *bad]))
+    assert_rows(load_export(outputs, str(export), "invoice_lines"), [(0, None, 5, 20240301, 3.0)])
+    assert_rows(outputs.read("unreadable_invoice_lines"), zip(bad))
+    export.write_text("poc_id,order_date,sku,total_volume,unidades\n1,soon,5,0.5,2\n")
+    assert_rows(load_export(outputs, str(export), "outlet_orders"), [(1, None, 5, 0.5, 2)])
+    export.write_text("poc_id,sku,order_date,total_volume,unidades\n1,5,20231201,0.5,2\n")
+    with pytest.raises(ValueError, match="misplaces"):
+        load_export(outputs, str(export), "outlet_orders")
 
 
 def test_text_files(spark, tmp_path, tiny_splits):
