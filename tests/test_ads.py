@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from sparrowmill.operators.classifiers import GaussianBayesModel, LogisticModel, prediction_columns
 from sparrowmill.operators.scaling import Scaler
 from sparrowmill.plans.ads import scoring, training
+from sparrowmill.plans.ads.drift import feature_drift, run_drift_report
 from sparrowmill.plans.ads.preparation import FEATURES, read_set, run_preparation
 from sparrowmill.plans.ads.purchase_model import GAUSSIAN_BAYES, LOGISTIC, PurchaseModel, ads_logistic_regression
-from sparrowmill.sources.csv_files import export_table
+from sparrowmill.sources.exports import export_table
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.tables import read_table
 from sparrowmill.streaming.scoring import ads_score_stream
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows, frame_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +140,17 @@ def test_failures_are_logged_and_only_the_failed_step_is_retried(spark, users_cs
 def test_the_first_of_equal_runs_is_the_champion():
     runs = [{"error": "failed"}, {"f1_score": 0.5}, {"f1_score": 0.5}]
     assert training.choose_champion(runs) is runs[1]
+
+
+def test_drift_by_hand_and_from_an_earlier_log(spark, out_dir):
+    labelled = [(1, "Male", 20, 100, 0), (2, None, 20, 100, 1), (3, "Male", 40, 100, 1), (4, "male", 40, 100, 0)]
+    rows = [*labelled, (5, "Male", 30, 100, None), (6, "Male", 50, 106, None), (7, "Male", None, 1, None)]
+    expected = [
+        ("is_male", 4, 2, 0.5, 1.0, 1.0, 0.5),
+        ("age", 4, 2, 30.0, 40.0, 1.0, 0.5),
+        ("estimated_salary", 4, 2, 100.0, 103.0, 3.0, 0.5),
+    ]
+    assert_rows(run_drift_report(table_of(spark, "ad_users", rows), out_dir), expected)
+    assert_rows(run_drift_report(table_of(spark, "ad_users", [*rows, (8, None, 99, 9, None)]), out_dir), expected)
+    nobody_logged = feature_drift(table_of(spark, "ad_users", labelled), table_of(spark, "ad_users", []))
+    assert_rows(nobody_logged, [(feature, 4, 0, mean, None, None, None) for feature, _, _, mean, *_ in expected])
