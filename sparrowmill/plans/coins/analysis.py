@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparrowmill.functions.values import first_match
 from sparrowmill.operators.cleaning import require_key
+from sparrowmill.operators.joins import lookup
 from sparrowmill.operators.timeseries import DailySeries
 from sparrowmill.plans.coins.payload import exact_usd, parse_payload
 from sparrowmill.plans.coins.store import DAY_KEY, month_bucket
@@ -39,8 +40,9 @@ def drop_streaks(prices: DataFrame) -> DataFrame:
 
 
 def latest_market_caps(prices: DataFrame) -> DataFrame:
-    """The market cap in each coin's latest row; only that row's JSON is parsed."""
-    latest = prices.groupBy("coin_id").agg(F.max_by("full_json_response", "data_date").alias("json"))
+    """The market cap in each coin's latest row; only that row's JSON goes any further than the scan."""
+    last_days = prices.groupBy("coin_id").agg(F.max("data_date").alias("data_date"))
+    latest = lookup(prices, last_days, DAY_KEY).withColumnRenamed("full_json_response", "json")
     market_cap = exact_usd(F.col("payload"), F.col("json"), "market_cap", "decimal(38,10)")
     return latest.withColumn("payload", parse_payload("json")).select(
         "coin_id", market_cap.alias("latest_market_cap_usd")

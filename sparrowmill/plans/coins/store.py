@@ -14,7 +14,7 @@ from sparrowmill.operators.ordering import latest_rows
 from sparrowmill.plans.coins.payload import PRICE_TYPE
 from sparrowmill.plans.coins.responses import is_accepted, judge_responses
 from sparrowmill.session import side_by_side
-from sparrowmill.sources.keyed import KeyedTable, TableLayout, by_period
+from sparrowmill.sources.keyed import KeyedTable, TableLayout
 from sparrowmill.sources.schemas import SCHEMAS
 from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.sources.tables import read_for_parsing, read_table
@@ -27,17 +27,17 @@ VERSION = ["fetched_at", "fetch_id"]
 RAW = TableLayout(
     schema=f"{SCHEMAS['coin_raw_data']}, fetched_at timestamp, fetch_id bigint",
     key=tuple(DAY_KEY),
-    partition=by_period("data_date"),
+    partition="date_format(data_date, 'yyyy-MM-dd')",
 )
 SUMMARY = TableLayout(
     schema=f"coin_id string, month_bucket date, min_price_usd {PRICE_TYPE}, max_price_usd {PRICE_TYPE}",
     key=tuple(MONTH_KEY),
-    partition="year(month_bucket)",
+    partition="date_format(month_bucket, 'yyyy-MM')",
 )
 REJECTS = TableLayout(
     schema=f"{SCHEMAS['coin_responses']}, verdict string",
     key=("fetch_id",),
-    partition="date_format(fetched_at, 'yyyy-MM')",
+    partition="date_format(fetched_at, 'yyyy-MM-dd')",
 )
 
 
@@ -77,9 +77,10 @@ class PriceStore:
         return self.raw.exists()
 
     def create(self, prices: DataFrame, *, check_keys: bool = True) -> None:
-        """Replace the raw table by ``prices`` and rebuild the summary from it; bad keys fail."""
+        """Replace the raw table by ``prices``, rebuild the summary from it and forget the rejects; bad keys fail."""
         self.raw.replace(prices, check_key=check_keys)
         self.summary.replace(monthly_extremes(self.raw.read()), check_key=check_keys)
+        self.rejects.clear()
 
     def prices(self, days: DayRange | None = None) -> DataFrame:
         """The stored prices as they are now, optionally of some days only."""

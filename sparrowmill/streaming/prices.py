@@ -14,10 +14,11 @@ from sparrowmill.sources.scratch import checkpoint, scratch_dir
 from sparrowmill.streaming.inbox import FILES_PER_BATCH, read_inbox, replay, work_off
 
 FETCH_BLOCK_BITS = 16
+QUOTE_BUCKETS = 32
 BLOCK_EXTREMES = TableLayout(
     schema=f"{SUMMARY.schema}, fetch_block bigint, fetches bigint",
     key=(*MONTH_KEY, "fetch_block"),
-    partition="year(month_bucket)",
+    partition=SUMMARY.partition,
 )
 QUOTES = TableLayout(
     schema=(
@@ -25,7 +26,7 @@ QUOTES = TableLayout(
         f"price_usd {PRICE_TYPE}, market_cap_usd double"
     ),
     key=("coin_id",),
-    partition="'all'",
+    partition=f"pmod(xxhash64(coin_id), {QUOTE_BUCKETS})",
 )
 
 
@@ -47,12 +48,13 @@ def run_ingest_stream(
     """Merge newly arrived answers into the price store, and return its monthly overview.
 
     A batch counts as done only when all tables have it. After a stop in between it is delivered again,
-    which changes nothing in the tables that had it and completes the others.
+    which changes nothing in the tables that had it and completes the others. A store that was created
+    anew reads the whole inbox again.
     """
     store = PriceStore(spark, store_dir)
     judged = judge_responses(read_inbox(spark, inbox, "coin_responses", files_per_batch))
     writer = judged.writeStream.foreachBatch(lambda batch, _: store.load(checkpoint(batch)))
-    work_off(writer, f"{store_dir}/checkpoints/ingest")
+    work_off(writer, f"{store_dir}/checkpoints/ingest/{store.raw.generation()}")
     return monthly_overview(store)
 
 

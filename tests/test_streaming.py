@@ -10,10 +10,10 @@ from sparrowmill.plans.coins.store import PriceStore
 from sparrowmill.sources.keyed import KeyedTable
 from sparrowmill.sources.tables import read_table
 from sparrowmill.streaming import sql
-from sparrowmill.streaming.prices import run_extremes_stream, run_ingest_stream, run_quote_stream
+from sparrowmill.streaming.prices import QUOTES, run_extremes_stream, run_ingest_stream, run_quote_stream
 from sparrowmill.streaming.redemptions import run_redemption_stream
 from tests import odd_rows
-from tests.support import assert_matches_sql, write_rows
+from tests.support import assert_matches_sql, table_of, write_rows
 
 
 def deliver(tmp_path, table):
@@ -73,3 +73,23 @@ def test_state_survives_a_stop(spark, odd_dir, tmp_path, out_dir, monkeypatch, s
 
     stop_after(monkeypatch, KeyedTable, "upsert", job)
     assert_matches_sql(job(), odd_dir, statement)
+
+
+def test_a_store_that_is_created_anew_reads_its_inbox_again(spark, tmp_path, out_dir):
+    calls = [odd_rows.fetch(1, "new", "2025-10-30", odd_rows.answer("7")), odd_rows.fetch(2, "new", "soon", "{}")]
+    write_rows(tmp_path / "inbox" / "0.parquet", "coin_responses", calls)
+    store = PriceStore(spark, out_dir)
+    for _ in range(2):
+        store.create(table_of(spark, "coin_raw_data", odd_rows.history("old", [2])))
+        assert (store.prices().count(), store.rejects.read().count()) == (1, 0)
+        run_ingest_stream(spark, str(tmp_path / "inbox"), out_dir)
+        assert (store.prices().count(), store.rejects.read().count()) == (2, 1)
+
+
+def test_a_batch_of_quotes_rewrites_only_its_buckets(spark, tmp_path, out_dir):
+    for batch, coins in enumerate([range(20), range(1)]):
+        calls = [odd_rows.fetch(20 * batch + coin, f"c{coin}", "2025-10-30", odd_rows.answer("7")) for coin in coins]
+        write_rows(tmp_path / "inbox" / f"{batch}.parquet", "coin_responses", calls)
+        assert run_quote_stream(spark, str(tmp_path / "inbox"), out_dir).count() == 20
+    [replaced] = KeyedTable(spark, f"{out_dir}/latest_quotes", QUOTES).obsolete_paths()
+    assert spark.read.parquet(replaced).count() < 5
