@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparrowmill.models.matrices import to_lists, to_matrix, unit_rows
 from sparrowmill.models.similarity import dense_scorer, top_entries
-from sparrowmill.operators.neighbours import MAX_CELLS, TRIAL_QUERIES, Ranking, find_neighbours
+from sparrowmill.operators.neighbours import TRIAL_QUERIES, Ranking, find_neighbours
 from sparrowmill.operators.ordering import first_rows
 from sparrowmill.operators.sampling import sample_rows
 from sparrowmill.sources.scratch import checkpoint
@@ -22,6 +22,7 @@ from sparrowmill.sources.tables import literal_rows
 
 DECIMALS = 12
 TILE_ROWS = 4096
+MAX_PIVOT_BYTES = 512 << 20
 ROWS_AT_ONCE = 256
 DIRECTIONS = ("most", "least")
 
@@ -64,17 +65,19 @@ def approximate_neighbours(
     """
 
     def find_matches(entries: DataFrame, ranking: Ranking) -> DataFrame:
-        size = entries.count()
-        entries = entries.withColumn("size", F.lit(1))
-        if size <= 2 * TRIAL_QUERIES:
+        size, width = entries.agg(F.count("*"), F.max(F.size("vector"))).first()
+        entries, cells = entries.withColumn("size", F.lit(1)), min(2 * math.isqrt(size), size)
+        if not cells:
             return ranking.within_tiles(entries.withColumn("tile", F.lit(0)))
-        drawn = sample_rows(entries, "item", min(2 * math.isqrt(size), MAX_CELLS) + TRIAL_QUERIES, seed=0)
+        if 8 * cells * width > MAX_PIVOT_BYTES:
+            raise ValueError(f"{size} vectors need {cells} pivots, too many to send to every task")
+        drawn = sample_rows(entries, "item", cells + TRIAL_QUERIES, seed=0)
         sample = unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"])).astype(np.float32)
-        pivots = entries.sparkSession.sparkContext.broadcast(sample[TRIAL_QUERIES:])
+        pivots = entries.sparkSession.sparkContext.broadcast(sample[-cells:])
         probes = _probes_needed(entries, pivots, sample[:TRIAL_QUERIES], ranking.count, recall)
         placed = checkpoint(_with_cells(entries, pivots, probes)).withColumn("cell", F.explode("cells"))
         answers_at_home = placed.withColumn("answers", F.col("cell") == F.col("cells")[0])
-        return ranking.within_cells(answers_at_home, len(sample) - TRIAL_QUERIES, tile_rows)
+        return ranking.within_cells(answers_at_home, cells, tile_rows)
 
     return find_neighbours(vectors, Ranking(dense_scorer, count + 1, DECIMALS), find_matches)
 

@@ -101,3 +101,28 @@ class CharacterModel:
                 beam.append(min((entry for entry in rest if entry[0] >= bar), key=lambda entry: entry[1]))
                 rest.remove(beam[-1])
         return beam[0][1][self.context :], beam[0][0]
+
+
+def complement_labels(posts, stop_words):
+    """From (post_id, split, label, term counts), each test post's stopped and known terms, its label and its fit."""
+    train = [(label, counts) for _, split, label, counts in posts if split == "train"]
+    doc_freq = Counter(term for _, counts in train for term in counts.keys() - stop_words)
+    idf = {term: math.log((len(train) + 1) / (holders + 1)) + 1 for term, holders in doc_freq.items()}
+
+    def weights_of(counts):
+        raw = {term: count * idf[term] for term, count in counts.items() if term in idf}
+        return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
+
+    rivals = {label: Counter() for label, _ in train}
+    for own_label, weights in [(label, weights_of(counts)) for label, counts in train]:
+        for label in rivals.keys() - {own_label}:
+            rivals[label].update(weights)
+    totals = {label: masses.total() + len(idf) for label, masses in rivals.items()}
+    for post, counts in [(post, counts) for post, split, _, counts in posts if split == "test"]:
+        weights = weights_of(counts)
+        fits = {
+            label: math.fsum(weight * math.log((masses[term] + 1) / totals[label]) for term, weight in weights.items())
+            for label, masses in rivals.items()
+        }
+        best = min(label for label in fits if fits[label] <= min(fits.values()) + 1e-9)
+        yield post, sum(counts[term] for term in stop_words), len(weights), best, fits[best]
