@@ -6,7 +6,8 @@ is read once, into counted pairs, and the passes run over those.
 
 The pairs are cut into a grid of tiles by word and by context, which also spreads the pairs of a very
 common word. Each vector travels to the tiles that use it, is trained there for some passes, and its
-copies are then averaged. Nothing is collected or broadcast, so the vocabulary has no limit.
+copies are then averaged. The pairs stay where they are, and no vector is collected or broadcast, so the
+vocabulary has no limit. The grid follows from the data and the settings, never from the cluster.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparrowmill.models.matrices import to_lists, to_matrix
 from sparrowmill.models.skip_gram import Side, train_tile
+from sparrowmill.operators.joins import lookup
 from sparrowmill.session import side_by_side
 from sparrowmill.sources.scratch import checkpoint
 
@@ -43,6 +46,7 @@ class SkipGram:
     passes: int = 50
     passes_per_merge: int = 10
     first_step: float = 0.3
+    min_tiles: int = 8
     seed: int = 42
 
 
@@ -77,12 +81,17 @@ def learn_embeddings(sentences: DataFrame, settings: SkipGram = SkipGram()) -> D
         lambda: checkpoint(recurring.withColumn("id", F.xxhash64("word"))),
         lambda: checkpoint(pair_weights(sentences, settings.window)),
     )
-    rows, columns = _grid_shape(pairs.count(), sentences.sparkSession.sparkContext.defaultParallelism)
+    for role in ROLES:
+        pairs = lookup(pairs, vocabulary.select(F.col("id").alias(role)), [role])
+    rows, columns = _grid_shape(pairs.count(), settings.min_tiles)
 
     def tile_of(centre: str, context: str) -> Column:
         return (F.pmod(centre, F.lit(rows)) * columns + F.pmod(context, F.lit(columns))).cast("int")
 
-    pairs = pairs.withColumn("tile", tile_of(*ROLES))
+    # Unlike a checkpoint, a cache remembers how its rows are dealt out. A lost part is rebuilt from the checkpoint.
+    tiled = pairs.withColumn("tile", tile_of(*ROLES)).repartitionById(rows * columns, "tile")
+    pairs = tiled.sortWithinPartitions("tile", *ROLES).persist(StorageLevel.DISK_ONLY)
+    pairs.count()
     uses = pairs.unpivot("tile", ROLES, "role", "id").distinct()
     copies = (
         vocabulary.select(F.explode(F.lit(list(ROLES))).alias("role"), "id")
@@ -93,13 +102,14 @@ def learn_embeddings(sentences: DataFrame, settings: SkipGram = SkipGram()) -> D
     for first in range(0, settings.passes, settings.passes_per_merge):
         passes = range(first, min(first + settings.passes_per_merge, settings.passes))
         copies = checkpoint(_average(_train(pairs, copies, rows * columns, passes, settings), rows * columns))
+    pairs.unpersist()
     centres = copies.where(F.col("is_first") & (F.col("role") == "centre"))
     return vocabulary.join(centres, "id").select("word", "occurrences", F.col("vector").alias("embedding"))
 
 
-def _grid_shape(pairs: int, cores: int) -> tuple[int, int]:
-    """A near-square grid of tiles that fit a task and, where there is enough work, occupy all cores."""
-    tiles = max(math.ceil(pairs / MAX_TILE_PAIRS), min(cores, pairs // MIN_TILE_PAIRS), 1)
+def _grid_shape(pairs: int, min_tiles: int) -> tuple[int, int]:
+    """A near-square grid of tiles that fit a task and, where there is enough work, number ``min_tiles`` or more."""
+    tiles = max(math.ceil(pairs / MAX_TILE_PAIRS), min(min_tiles, pairs // MIN_TILE_PAIRS), 1)
     rows = math.isqrt(tiles)
     return rows, math.ceil(tiles / rows)
 
@@ -118,9 +128,7 @@ def _train(pairs: DataFrame, copies: DataFrame, tiles: int, passes: range, setti
     def train(key, tile_pairs, tile_copies):
         parts = [tile_copies.filter(pc.field("role") == role).sort_by("id") for role in ROLES]
         places = [pc.index_in(tile_pairs[role], part["id"]) for role, part in zip(ROLES, parts)]
-        # A word that is too rare has no vector, and its pairs fall away here.
-        known = pa.table([*places, tile_pairs["weight"]], [*ROLES, "weight"]).drop_null()
-        centre, context, weight = (column.to_numpy() for column in known.columns)
+        centre, context, weight = (column.to_numpy() for column in (*places, tile_pairs["weight"]))
         centres, contexts = (to_matrix(part["vector"], np.float32) for part in parts)
         sides = Side(centres, centre, context, weight), Side(contexts, context, centre, weight)
         random = np.random.default_rng([settings.seed, passes.start, key[0].as_py()])
@@ -128,9 +136,8 @@ def _train(pairs: DataFrame, copies: DataFrame, tiles: int, passes: range, setti
         trained = _with_vectors(pa.concat_tables(parts), np.vstack([side.vectors for side in sides]))
         return trained.append_column("mass", [np.concatenate([side.mass for side in sides]) + 1e-9])
 
-    inputs = (pairs, copies.select("tile", "role", "id", "vector"))
-    pairs_by_tile, copies_by_tile = (df.repartitionById(tiles, "tile").groupBy("tile") for df in inputs)
-    return pairs_by_tile.cogroup(copies_by_tile).applyInArrow(train, f"{COPY}, mass double")
+    copies_by_tile = copies.select("tile", "role", "id", "vector").repartitionById(tiles, "tile").groupBy("tile")
+    return pairs.groupBy("tile").cogroup(copies_by_tile).applyInArrow(train, f"{COPY}, mass double")
 
 
 def _average(copies: DataFrame, buckets: int) -> DataFrame:

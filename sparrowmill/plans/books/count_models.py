@@ -1,4 +1,4 @@
-"""Count-based character models: their perplexity, and continuing the books with them."""
+"""Count-based character models: their perplexity, and continuing books and prompts with them."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ LONGEST_CONTEXT = 4
 SMOOTHING = 0.1
 STRATEGIES = [{"strategy": "greedy", "width": 1, "steps": 30}, {"strategy": "beam", "width": 5, "steps": 100}]
 SAMPLINGS = [{"temperature": temperature, "width": 5, "steps": 100} for temperature in (0.1, 1, 2)]
+PROMPT_STRATEGIES = [STRATEGIES[0], {"strategy": "sampled", "temperature": 1, "width": 10, "steps": 200}]
 SEARCH_OPTIONS = "array<struct<strategy: string, temperature: decimal(2,1), width: int, steps: int>>"
 
 
@@ -36,6 +37,8 @@ def run_count_models(books: DataFrame, model_dir: str, longest_context: int = LO
         scores = perplexities(model, ngram_counts(texts.validation, 1, longest_context), len(symbols), SMOOTHING)
         models = [row.asDict() for row in scores.collect()]
         saved.save("scores", {"symbols": symbols, "smoothing": SMOOTHING, "models": models})
+    current = {"folder": saved.root.path, "context_length": longest_context}
+    OutputFolder(spark, model_dir).save("current_model", current)
 
     scored = {model["context_length"]: model for model in saved.load("scores")["models"]}
     best = min(sorted(scored), key=lambda length: scored[length]["perplexity"], default=None)
@@ -59,6 +62,29 @@ def continue_books(texts: BookTexts, searches: list[dict], context_length: int =
     return beam_search(prompts, model, BeamStepper(texts.alphabet.symbols, context_length, SMOOTHING))
 
 
+def run_prompt_continuation(prompts: DataFrame, books: DataFrame, model_dir: str) -> DataFrame:
+    """Continue prompts (line_no, line) greedily and by stochastic beam search, and write both continuations.
+
+    The model is the one last saved in ``model_dir``; the books are read only if there is none. After a context that
+    is too short, unseen or holds an unknown character, all characters are equally likely.
+    """
+    outputs = OutputFolder(prompts.sparkSession, model_dir)
+    if not outputs.has("current_model"):
+        run_count_models(books, model_dir)
+    current = outputs.load("current_model")
+    saved, length = OutputFolder(outputs.spark, current["folder"]), current["context_length"]
+    scores = saved.load("scores")
+    if not scores["symbols"]:
+        raise ValueError(f"the model in {model_dir} knows no character to continue with")
+    ends = prompts.select("line_no", F.right(F.lower(F.coalesce("line", F.lit(""))), F.lit(length)).alias("prompt"))
+    searches = ends.select("*", F.xxhash64("line_no").alias("seed"), F.inline(constant(PROMPT_STRATEGIES, SEARCH_OPTIONS)))
+    model = saved.read("counts").where(F.length("context") == length)
+    continued = beam_search(searches, model, BeamStepper(scores["symbols"], length, scores["smoothing"]))
+    by_strategy = continued.groupBy("line_no").pivot("strategy", [search["strategy"] for search in PROMPT_STRATEGIES])
+    both = by_strategy.agg(F.max("continuation").alias("text"), F.max("log_probability").alias("log_probability"))
+    return outputs.write("continuations", both)
+
+
 def char_model_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well contexts of one to four characters predict the books' held-out tails."""
     return run_count_models(read_for_parsing(spark, data_dir, "book_files"), scratch_dir(spark, "count-models"))
@@ -74,3 +100,9 @@ def char_sampled_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book continued by stochastic beam search, from cautious to adventurous."""
     continued = continue_books(BookTexts.stored(spark, data_dir), SAMPLINGS)
     return continued.select("file_id", "temperature", "continuation", "log_probability")
+
+
+def char_prompt_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the sentence file as a prompt, continued with the saved count-based model."""
+    prompts, books = (read_for_parsing(spark, data_dir, table) for table in ("pair_lines", "book_files"))
+    return run_prompt_continuation(prompts, books, scratch_dir(spark, "count-models"))

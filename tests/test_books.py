@@ -16,7 +16,7 @@ from sparrowmill.plans.books import count_models, texts, words
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.tables import literal_rows, read_table
 from tests.brute_force import CharacterModel, page_paragraphs
-from tests.support import assert_rows, rows_of, stored_rows
+from tests.support import assert_rows, plan_of, rows_of, stored_rows, table_of
 
 
 class Shelf:
@@ -216,3 +216,28 @@ def test_word_map_places_every_recurring_word(spark, small_dir):
     assert set(found) == {word for word, times in counts.items() if times >= 3}
     x, y = np.array(list(found.values())).T
     assert (x.mean(), y.mean(), x @ y) == pytest.approx((0, 0, 0), abs=1e-9) and x.var() >= y.var() > 0
+
+
+def test_the_pairs_are_not_shuffled_again_for_each_merge(spark, monkeypatch):
+    plans, train = [], embeddings._train
+
+    def recording(*arguments):
+        plans.append(plan_of(train(*arguments)))
+        return train(*arguments)
+
+    monkeypatch.setattr(embeddings, "_train", recording)
+    monkeypatch.setattr(embeddings, "MAX_TILE_PAIRS", 4)
+    sentences = literal_rows(spark, [(["sol", "luna", "mar"] * 3 + ["rare"],)], "words array<string>")
+    assert learn_embeddings(sentences, SkipGram(passes=2, passes_per_merge=1)).count() == 3
+    assert [plan.partition("InMemoryTableScan")[0].count("Exchange") for plan in plans] == [0, 0]
+
+
+def test_prompts_are_continued_by_the_saved_model(spark, out_dir):
+    books = table_of(spark, "book_files", [(1, "made-up.html", "html", "<p>" + " ".join(["abcd"] * 120))])
+    prompts = table_of(spark, "pair_lines", enumerate(["xx ABCD", "", "ab?d"]))
+    found = rows_of(count_models.run_prompt_continuation(prompts, books, out_dir))
+    assert [row[1] for row in found] == [" abcd" * 6, " " * 30, " " * 30]
+    assert found[0][2] == pytest.approx(6 * math.log(100.1 / 100.5) + 24 * math.log(99.1 / 99.5))
+    assert found[1][2] == found[2][2] == pytest.approx(30 * math.log(1 / 5))
+    assert all(len(row[3]) == 200 and set(row[3]) <= set("abcd ") for row in found)
+    assert rows_of(count_models.run_prompt_continuation(prompts.repartition(2), None, out_dir)) == found
