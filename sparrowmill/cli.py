@@ -15,22 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparrowmill.catalog import all_queries, purpose
 from sparrowmill.functions.dates import DayRange
+from sparrowmill.plans.ads.drift import run_drift_report
 from sparrowmill.plans.ads.preparation import run_preparation
 from sparrowmill.plans.ads.scoring import run_scoring
 from sparrowmill.plans.ads.training import run_model_selection
-from sparrowmill.plans.books.count_models import run_count_models
+from sparrowmill.plans.books.count_models import run_count_models, run_prompt_continuation
 from sparrowmill.plans.books.recurrent_models import run_recurrent_generation, run_recurrent_training
 from sparrowmill.plans.books.texts import run_window_preparation
 from sparrowmill.plans.books.words import run_word_embeddings
 from sparrowmill.plans.coins.features import run_feature_table
+from sparrowmill.plans.coins.folders import run_folder_load
 from sparrowmill.plans.coins.forecasts import run_leaderboard
 from sparrowmill.plans.coins.loads import run_backfill, run_daily_load
 from sparrowmill.plans.coins.store import PriceStore, run_table_creation
 from sparrowmill.plans.posts.classifiers import run_classifier_report
+from sparrowmill.plans.posts.labelling import run_topic_labelling, run_topic_training
 from sparrowmill.plans.promotions.reports import run_experiment_report
 from sparrowmill.plans.recommender.recommendations import run_recommender
 from sparrowmill.plans.translation.sequences import run_sequence_preparation
-from sparrowmill.plans.translation.translator import run_translator
+from sparrowmill.plans.translation.translator import run_new_translations, run_translator
 from sparrowmill.plans.vectors.loading import run_vector_load
 from sparrowmill.session import start_session
 from sparrowmill.sources.tables import read_parquet
@@ -46,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "create-price-store": run_table_creation,
     "daily-load": run_daily_load,
     "backfill": run_backfill,
+    "folder-load": run_folder_load,
     "ingest-stream": run_ingest_stream,
     "extremes-stream": run_extremes_stream,
     "quote-stream": run_quote_stream,
@@ -55,15 +59,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "train-ads": run_model_selection,
     "score-ads": run_scoring,
     "scoring-stream": run_scoring_stream,
+    "ads-drift": run_drift_report,
     "classify-posts": run_classifier_report,
+    "train-topics": run_topic_training,
+    "label-topics": run_topic_labelling,
     "word-embeddings": run_word_embeddings,
     "load-vectors": run_vector_load,
     "character-windows": run_window_preparation,
     "count-models": run_count_models,
+    "continue-prompts": run_prompt_continuation,
     "recurrent-models": run_recurrent_training,
     "continue-books": run_recurrent_generation,
     "translation-sequences": run_sequence_preparation,
     "translate": run_translator,
+    "translate-new": run_new_translations,
 }
 
 # The input table behind each name that the jobs give to a DataFrame argument.
@@ -72,9 +81,13 @@ TABLE_ARGUMENTS = {
     "prices": "coin_raw_data",
     "responses": "coin_responses",
     "calendar": "holiday_calendar",
+    "users": "ad_users",
     "raw_posts": "forum_posts",
     "books": "book_files",
     "lines": "pair_lines",
+    "prompts": "pair_lines",
+    "stop_words": "pair_lines",
+    "sentences": "new_sentences",
     "vector_lines": "vector_lines",
 }
 
