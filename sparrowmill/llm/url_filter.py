@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparrowmill.llm.tables import unused_name
 from sparrowmill.operators.joins import lookup
+from sparrowmill.session import task_count
 from sparrowmill.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -93,7 +94,9 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     urls = checkpoint(distinct.withColumn("url_tokens", url_tokens("url")))
     blocked = urls.where("blocked")
     least = max(settings.min_urls, settings.min_support * blocked.count())
-    tokens = urls.select(F.explode("url_tokens").alias("token"), "blocked").groupBy("token").agg(*_strength())
+    alike = urls.groupBy("url_tokens").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
+    token_sets = checkpoint(alike.repartition(task_count(labelled.sparkSession), "url_tokens"))
+    tokens = token_sets.withColumn("token", F.explode("url_tokens")).groupBy("token").agg(*_strength())
     frequent = checkpoint(tokens.where(F.col("support") >= least))
 
     held = lookup(blocked.select("url", F.explode("url_tokens").alias("token")), frequent, ["token"])
@@ -103,7 +106,7 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     # FP-growth lists a set's rarest token first, which is the one to index it by.
     itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= settings.rule_tokens)
 
-    occurrences = _matching(urls, itemsets.select(F.col("items").alias("tokens")))
+    occurrences = _matching(token_sets, itemsets.select(F.col("items").alias("tokens")))
     counted = occurrences.groupBy("mined.tokens").agg(*_strength())
     strong = checkpoint(counted.where((F.col("support") >= least) & (F.col("confidence") >= settings.min_confidence)))
     contained = _matching(strong.withColumn("url_tokens", F.col("tokens")), strong)
@@ -139,8 +142,8 @@ def _part(url: Column | str, part: int) -> Column:
 
 
 def _strength() -> list[Column]:
-    support = F.count_if("blocked")
-    return [support.alias("support"), (support / (F.count("*") + 1)).alias("confidence")]
+    support = F.sum("blocked")
+    return [support.alias("support"), (support / (F.sum("urls") + 1)).alias("confidence")]
 
 
 def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
