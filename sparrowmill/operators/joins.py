@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2000
 # A key outside the heaviest 5000 holds under 0.02% of the rows, so it needs no special care.
 MAX_HOT_KEYS = 5000
+# Working columns, named so that no caller's column clashes with them.
+HOT_KEY, SLICES, SALT = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "slices", "salt"))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -48,8 +51,8 @@ def split_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str
         return rows.join(table, key, how)
     hot_table = checkpoint(table.join(F.broadcast(hot), _is_hot(key), "left_semi"))
     if not fits_broadcast(hot_table):
-        slices, copies = _salted(rows, table, hot, "_salt")
-        return slices.join(copies, [*key, "_salt"], how).drop("_salt")
+        slices, copies = _salted(rows, table, hot, SALT)
+        return slices.join(copies, [*key, SALT], how).drop(SALT)
     hot_rows, other_rows = (rows.join(F.broadcast(hot), _is_hot(key), part) for part in ("left_semi", "left_anti"))
     return hot_rows.join(F.broadcast(hot_table), key, how).unionByName(other_rows.join(table, key, how))
 
@@ -94,12 +97,12 @@ def _hot_keys(df: DataFrame, key: Sequence[str]) -> DataFrame | None:
         return None
     most_slices = 4 * task_count(spark)
     rows = [(row[:-1], min(math.ceil(row[-1] / ROWS_PER_SALT), most_slices)) for row in heaviest]
-    return literal_rows(spark, rows, f"_key {df.select(*key).schema.simpleString()}, _slices int")
+    return literal_rows(spark, rows, f"{HOT_KEY} {df.select(*key).schema.simpleString()}, {SLICES} int")
 
 
 def _is_hot(key: Sequence[str]) -> Column:
     """Structs are equal if their nulls agree, so a null key can be hot too."""
-    return F.struct(*key) == F.col("_key")
+    return F.struct(*key) == F.col(HOT_KEY)
 
 
 def _salted(sliced: DataFrame, copied: DataFrame, hot: DataFrame | None, salt: str) -> tuple[DataFrame, DataFrame]:
@@ -109,11 +112,12 @@ def _salted(sliced: DataFrame, copied: DataFrame, hot: DataFrame | None, salt: s
     """
     if hot is None:
         return sliced.withColumn(salt, F.lit(0)), copied.withColumn(salt, F.lit(0))
-    is_hot = _is_hot(hot.schema["_key"].dataType.names)
-    slices = F.coalesce("_slices", F.lit(1))
-    one_slice = F.pmod(F.xxhash64(*sliced.columns), slices).cast("int")
+    is_hot = _is_hot(hot.schema[HOT_KEY].dataType.names)
+    slices = F.coalesce(SLICES, F.lit(1))
+    hashable = [f"`{name.replace('`', '``')}`" for name, data_type in sliced.dtypes if "map<" not in data_type]
+    one_slice = F.pmod(F.xxhash64(*hashable), slices).cast("int")
     all_slices = F.explode(F.sequence(F.lit(0), slices - 1))
     return tuple(
-        side.join(F.broadcast(hot), is_hot, "left").withColumn(salt, value).drop("_key", "_slices")
+        side.join(F.broadcast(hot), is_hot, "left").withColumn(salt, value).drop(HOT_KEY, SLICES)
         for side, value in ((sliced, one_slice), (copied, all_slices))
     )
