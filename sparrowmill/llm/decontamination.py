@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sparrowmill.llm.batches import apply_to_texts, pieces
 from sparrowmill.llm.ragged import Ragged, ranges
 from sparrowmill.llm.simhash import HammingIndex, window_fingerprints
-from sparrowmill.llm.tables import document_digest, unused_name
+from sparrowmill.llm.tables import document_digest, document_key, unused_name
 from sparrowmill.llm.words import Words, plain_words, shingles
 from sparrowmill.operators.joins import lookup
 from sparrowmill.sources.scratch import checkpoint
@@ -134,7 +134,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettin
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Case and punctuation don't count. Of equally good
     passages the first is reported. Null and empty texts match nothing and long ones are searched whole. Null ids are
-    passed on, a repeated row on either side is reported again, and either table may be empty. Other columns are ignored.
+    passed on, a repeated row on either side is reported again, and either table may be empty. Other columns are
+    ignored.
     """
     spark, items = docs.sparkSession, benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
     item_count, size = items.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
@@ -162,11 +163,12 @@ def mark_contaminated(
     key, overlap = unused_name(), F.struct("similarity", "item_id", "first_word")
     by_document = find_overlaps(docs, benchmark, settings).groupBy(F.struct("doc_id", "digest").alias(key))
     best = checkpoint(by_document.agg(F.min_by(overlap, F.struct(-F.col("similarity"), "item_id")).alias(name)))
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), document_digest().alias("digest")))
-    return lookup(keyed.drop(name), best, [key], "left").drop(key)
+    return lookup(docs.withColumn(key, document_key()).drop(name), best, [key], "left").drop(key)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
+) -> DataFrame:
     """The rows in which ``find_overlaps`` finds no item, unchanged."""
     overlap = unused_name()
     return mark_contaminated(docs, benchmark, settings, overlap).where(F.isnull(overlap)).drop(overlap)

@@ -140,7 +140,9 @@ def _seats(indexed: DataFrame, block_rows: int) -> DataFrame:
     return seats.select(tile.alias("tile"), *described, F.col("lists")[0].alias("home"), *filed_only)
 
 
-def _search_tiles(quantiser: Quantiser, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(
+    quantiser: Quantiser, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for tile in each_group(batches, "tile"):
         tile = tile.sort_by("is_filed")
         visitors = len(tile) - pc.sum(tile["is_filed"]).as_py()

@@ -48,8 +48,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     rows = docs.select("doc_id", document_digest().alias("digest"), "source", size.alias("size"))
-    documents = rows.groupBy("doc_id", "digest", "size").agg(F.min("source").alias("source"), F.count("*").alias("rows"))
-    sized = checkpoint(documents.withColumn("source_key", _source_key()))
+    once = rows.groupBy("doc_id", "digest", "size").agg(F.min("source").alias("source"), F.count("*").alias("rows"))
+    sized = checkpoint(once.withColumn("source_key", _source_key()))
     sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     aimed = lookup(sized, _with_targets(_weighted(sources, recipe.weights), recipe), ["source_key"])
 

@@ -63,8 +63,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _sketch(likeness: Likeness, texts: pa.Array) -> pa.Array:
     sets = likeness.shingle_sets(texts)
-    set_digests = np.column_stack([sets.sums(sets.values), sets.sums(scrambled(sets.values))])
-    return structs(n_shingles=sets.sizes, set_digest=pack_rows(set_digests), registers=pack_rows(hyperminhash.sketch(sets)))
+    set_digests = pack_rows(np.column_stack([sets.sums(sets.values), sets.sums(scrambled(sets.values))]))
+    return structs(n_shingles=sets.sizes, set_digest=set_digests, registers=pack_rows(hyperminhash.sketch(sets)))
 
 
 def _band_buckets(registers: pa.Array) -> pa.Array:

@@ -19,7 +19,9 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def fit_ordinal(rows_by_feature: Ragged, ranks: np.ndarray, lasso: float, ridge: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(
+    rows_by_feature: Ragged, ranks: np.ndarray, lasso: float, ridge: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and ascending thresholds, by coordinate descent on the penalised log-likelihood.
 
     ``ranks`` are the rows' grades as 0, 1, 2, ..., of which each occurs.

@@ -40,7 +40,8 @@ class Likeness:
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         parts = [shingles(blank_words(texts[piece]), self.shingle_words).distinct() for piece in pieces(texts)]
-        return Ragged.of_sizes(*(np.concatenate(arrays) for arrays in zip(*[(part.values, part.sizes) for part in parts])))
+        values, sizes = zip(*[(part.values, part.sizes) for part in parts])
+        return Ragged.of_sizes(np.concatenate(values), np.concatenate(sizes))
 
     def holds(self, first: np.ndarray, second: np.ndarray) -> bool:
         merged = np.sort(np.concatenate([first, second]))

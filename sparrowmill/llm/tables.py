@@ -38,6 +38,11 @@ def document_digest() -> Column:
     return F.xxhash64("doc_id", F.isnull("text"), "text")
 
 
+def document_key() -> Column:
+    """Id and digest as one join key. Structs are equal if their nulls agree."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), document_digest().alias("digest"))
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with a caller's columns."""
     return f"_{uuid.uuid4().hex}"
@@ -52,8 +57,7 @@ def emit_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     key, decision = unused_name(), unused_name()
     changes = decisions.where(F.col("rows") != F.col("copies"))
     by_key = changes.select(F.struct("doc_id", "digest").alias(key), F.struct("rows", "copies").alias(decision))
-    keyed = docs.withColumn(key, F.struct("doc_id", document_digest().alias("digest")))
-    decided = lookup(keyed, by_key, [key], "left")
+    decided = lookup(docs.withColumn(key, document_key()), by_key, [key], "left")
     if not changes.where("rows > 1 AND copies > 0").isEmpty():
         is_repeated = F.coalesce(F.col(decision)["rows"] > 1, F.lit(False))
         first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("first")

@@ -125,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule], mined: DataFrame) ->
     keyed = pages.withColumn(key, F.array_join(url_tokens("url"), " "))
     matches = _matching(keyed.select(key).distinct().withColumn("url_tokens", F.split(key, " ")), mined)
     name = F.array_join(F.sort_array("mined.tokens"), " ").alias("name")
-    surest = checkpoint(matches.groupBy(key).agg(F.max(F.struct("mined.confidence", "mined.support", name)).alias(best)))
+    ranked = F.struct("mined.confidence", "mined.support", name)
+    surest = checkpoint(matches.groupBy(key).agg(F.max(ranked).alias(best)))
     parsed = lookup(keyed, surest, [key], "left").withColumns({"host": host_of("url"), "path": path_of("url")})
     listed = fitting_rule(F.col("host"), F.col("path"), rules)
     judgement = {

@@ -12,11 +12,11 @@ from sparrowmill.llm.queries import benchmark_contamination
 from sparrowmill.llm.tables import SCHEMAS
 from sparrowmill.llm.words import plain_words
 from sparrowmill.sources.tables import literal_rows
-from tests.llm.corpus import ODD_ROWS, dicts_of, documents, edited, prose, rows_for, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, rows_for, with_clashing_columns
 from tests.support import assert_rows, stored_rows
 
 PROMPT = prose(20, "prompt")
-ITEMS = [*[prose(length, length) for length in (5, 16, 38, 59, 400)], *[f"{PROMPT} {prose(5, -n)}" for n in range(1, 9)]]
+ITEMS = [prose(length, length) for length in (5, 16, 38, 59, 400)] + [f"{PROMPT} {prose(5, -n)}" for n in range(1, 9)]
 
 
 def benchmark_of(spark, rows):
@@ -32,7 +32,8 @@ def shingles_of(text):
 def test_packed_votes_give_the_plain_fingerprints(monkeypatch, widths):
     monkeypatch.setattr(simhash, "WINDOWS_AT_ONCE", 200)
     words = plain_words(pa.array([prose(500, 0) + " again" * 400]))
-    signs = (2 * np.unpackbits(words.values.view(np.uint8)).astype(int) - 1).reshape(-1, 64) * (words.lengths > 3)[:, None]
+    signs = (2 * np.unpackbits(words.values.view(np.uint8)).astype(int) - 1).reshape(-1, 64)
+    signs *= (words.lengths > 3)[:, None]
     for width, found in simhash.window_fingerprints(words, widths).items():
         plain = [np.packbits(signs[at : at + width].sum(axis=0) > 0).view(np.uint64)[0] for at in range(901 - width)]
         assert found.tolist() == plain
@@ -91,5 +92,5 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
     items = [shingles_of(text) for _, text in stored_rows(medium_dir, "benchmark")]
     held = {doc_id: shingles_of(text) for doc_id, text, *_ in stored_rows(medium_dir, "documents")}
     expected = {doc_id: any(len(item & own) >= 0.8 * len(item) for item in items) for doc_id, own in held.items()}
-    assert {row["doc_id"]: row["contaminated"] for row in dicts_of(benchmark_contamination(spark, medium_dir))} == expected
+    assert_rows(benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated"), expected.items())
     assert any(expected.values())

@@ -56,8 +56,8 @@ def test_table_distances_are_off_by_no_more_than_the_stored_error():
 
 def test_odd_vectors(spark):
     unlinkable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
-    rows = [(20, [1.0, 0.0]), (21, [3e38, 1e37]), (22, [1.0, 0.0]), (22, [1.0, 0.0]), (None, [1.0, 0.0]), (23, [0.0, 1.0])]
-    rows += [(30, [1.0, 0.0, 0.0]), (31, [1e-40, 0.0, 0.0]), (40, [1.0]), *enumerate(unlinkable)]
+    rows = [(20, [1.0, 0.0]), (21, [3e38, 1e37]), (22, [1.0, 0.0]), (22, [1.0, 0.0]), (None, [1.0, 0.0])]
+    rows += [(23, [0.0, 1.0]), (30, [1.0, 0.0, 0.0]), (31, [1e-40, 0.0, 0.0]), (40, [1.0]), *enumerate(unlinkable)]
     expected = [(20, 3, 20, True), (21, 3, 20, False), (22, 3, 20, False), (22, 3, 20, False), (None, 0, None, True)]
     expected += [(30, 1, 30, True), (31, 1, 30, False), *[(key, 0, key, True) for key in [23, 40, *range(12)]]]
     assert_rows(embedding_duplicate_classes(with_clashing_columns(table_of(spark, rows))), expected)

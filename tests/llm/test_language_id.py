@@ -38,9 +38,11 @@ def test_predictions_equal_plain_out_of_place_distances(spark):
     ]
     twin = [(doc_id, text, "ab", *rest) for doc_id, text, lang, *rest in rows[9:] if lang == "aa"]
     training = [*rows[9:], *twin, (50, None, "aa", None, 0), (51, "zzz", None, None, 0), (52, "42", "digits", None, 0)]
-    plain = {lang: plain_profile([row[1] or "" for row in training if row[2] == lang], 80) for lang in [*ALPHABETS, "ab"]}
+    langs = [*ALPHABETS, "ab"]
+    plain = {lang: plain_profile([row[1] or "" for row in training if row[2] == lang], 80) for lang in langs}
     tested = [*rows, *ODD_ROWS, (60, "12 😀 …", "aa", "web", 0)]
-    found = identify_languages(with_clashing_columns(documents(spark, tested)), fit_profiles(documents(spark, training), 80))
+    profiles = fit_profiles(documents(spark, training), 80)
+    found = identify_languages(with_clashing_columns(documents(spark, tested)), profiles)
     expected = [(doc_id, *plain_prediction(text, plain, 80)) for doc_id, text, *_ in tested]
     assert_rows(found.select("doc_id", "lang_pred", "score"), expected)
     assert [lang for _, lang, _ in expected[3:36]] == [row[2] for row in rows[3:]]

@@ -61,7 +61,8 @@ def test_the_gradient_equals_finite_differences(network):
     gradient, _ = network.gradient(np.roll(targets, 1, axis=0), targets, np.zeros((3, 2)))
 
     def loss(change):
-        return -sum(plain_log_likelihood(replace(network, weights=network.weights + change), text) for text in texts) / 12
+        changed = replace(network, weights=network.weights + change)
+        return -sum(plain_log_likelihood(changed, text) for text in texts) / targets.size
 
     differences = [(loss(change) - loss(-change)) / 2e-6 for change in 1e-6 * np.eye(len(gradient))]
     assert gradient == pytest.approx(differences, abs=1e-7)

@@ -31,14 +31,15 @@ def plain_classes(texts, width):
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in map(words_of, texts)
     ]
-    links = [
-        (a, b) for (a, one), (b, other) in combinations(enumerate(sets), 2) if 0 < 80 * len(one | other) <= 100 * len(one & other)
-    ]
-    return [(node, len(sets[node]), root, node == root) for node, root in components_of(range(len(sets)), links).items()]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if 0 < 80 * len(one | other) <= 100 * len(one & other)]
+    roots = components_of(range(len(sets)), links)
+    return [(node, len(sets[node]), root, node == root) for node, root in roots.items()]
 
 
 def awkward_texts():
-    hub, passage, chain, edge = prose(100, "hub"), prose(60, "passage"), made_up_words(200, "chain"), made_up_words(11, 0)
+    hub, passage = prose(100, "hub"), prose(60, "passage")
+    chain, edge = made_up_words(200, "chain"), made_up_words(11, 0)
     return [
         *[edited(hub, 3 + number % 5, number) for number in range(70)],
         hub,

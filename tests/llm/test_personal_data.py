@@ -65,7 +65,8 @@ def test_patterns_discover_identifiers_that_in_turn_induce_new_patterns(spark):
     unseen = [f"please ring 020-7946-1{number:03}" for number in range(16)]
     elsewhere = [f"night desk: 020-7946-1{number:03}" for number in range(16)]
     last = ["night desk: 0161 496 0000", "invoice number 2024-000123", "please ring 12"]
-    texts = [f"{prose(4, number)} {text} {prose(4, -number)}" for number, text in enumerate([*last, *seeds, *unseen, *elsewhere])]
+    mentions = [*last, *seeds, *unseen, *elsewhere]
+    texts = [f"{prose(4, number)} {mention} {prose(4, -number)}" for number, mention in enumerate(mentions)]
     docs = documents(spark, rows_for(texts))
 
     def learned(**options):

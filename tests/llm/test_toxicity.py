@@ -8,7 +8,7 @@ from sparrowmill.llm.tables import read_corpus_table
 from sparrowmill.llm.toxicity import ToxicitySettings, drop_toxic, fit_severity, grade_toxicity
 from sparrowmill.sources.tables import literal_rows
 from tests.llm.corpus import ODD_ROWS, dicts_of, documents, prose, rows_for, with_clashing_columns
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 # Nonsense that stands in for insults of rising severity; made up for the test.
 INSULTS = ["", "grumpwit", "grumpwit snarkle", "grumpwit snarkle vexbrute"]
@@ -47,7 +47,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     docs, labels = (read_corpus_table(spark, large_dir, table) for table in ("documents", "labels"))
     grades = labels.select("doc_id", F.col("toxic").alias("grade"))
     model = fit_severity(docs, grades.where("doc_id % 4 != 0"))
-    tested = grade_toxicity(docs.join(grades.where("doc_id % 4 = 0"), "doc_id"), model).select("grade", "toxic").toPandas()
+    held_out = docs.join(grades.where("doc_id % 4 = 0"), "doc_id")
+    tested = grade_toxicity(held_out, model).select("grade", "toxic").toPandas()
     assert tested.grade[tested.toxic].mean() > 0.9
     assert tested.toxic[tested.grade == 1].mean() > 0.75
 
@@ -56,5 +57,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
 def test_fewer_than_two_grades_give_a_constant(spark, grades, severity):
     docs = documents(spark, rows_for(["one", "two"]))
     model = fit_severity(docs, grades_of(spark, grades), ToxicitySettings(max_labelled=5))
-    assert {(row["severity"], row["toxic"]) for row in dicts_of(grade_toxicity(docs, model))} == {(severity, severity > 0)}
+    assert_rows(grade_toxicity(docs, model).select("severity", "toxic"), [(severity, severity > 0)] * 2)
     assert grade_toxicity(documents(spark, []), model).count() == 0

@@ -29,7 +29,8 @@ def test_the_longest_site_rule_decides_and_odd_urls_are_allowed(spark):
         (f"http://a.org{long_path}", "a.org", long_path, None, "allow"),
         *[(url, "", "", None, "allow") for url in ("example.net/es/", "", "://", None, None)],
     ]
-    pages = with_clashing_columns(literal_rows(spark, [(row[0], "mine") for row in expected], "url string, host string"))
+    given = [(url, "mine") for url, *_ in expected]
+    pages = with_clashing_columns(literal_rows(spark, given, "url string, host string"))
     no_rules = mine_rules(labelled(spark, []))
     assert_rows(judge_urls(pages, SITE_RULES, no_rules).select("url", "host", "path", "rule", "verdict"), expected)
     assert judge_urls(pages.limit(0), [], no_rules).count() == 0
