@@ -77,7 +77,8 @@ def run_prompt_continuation(prompts: DataFrame, books: DataFrame, model_dir: str
     if not scores["symbols"]:
         raise ValueError(f"the model in {model_dir} knows no character to continue with")
     ends = prompts.select("line_no", F.right(F.lower(F.coalesce("line", F.lit(""))), F.lit(length)).alias("prompt"))
-    searches = ends.select("*", F.xxhash64("line_no").alias("seed"), F.inline(constant(PROMPT_STRATEGIES, SEARCH_OPTIONS)))
+    options = F.inline(constant(PROMPT_STRATEGIES, SEARCH_OPTIONS))
+    searches = ends.select("*", F.xxhash64("line_no").alias("seed"), options)
     model = saved.read("counts").where(F.length("context") == length)
     continued = beam_search(searches, model, BeamStepper(scores["symbols"], length, scores["smoothing"]))
     by_strategy = continued.groupBy("line_no").pivot("strategy", [search["strategy"] for search in PROMPT_STRATEGIES])

@@ -33,7 +33,8 @@ def run_topic_training(raw_posts: DataFrame, stop_words: DataFrame, model_dir: s
     by_term = masses.groupBy("term").agg(
         F.sum("mass").alias("in_all"), F.map_from_entries(F.collect_list(F.struct("label", "mass"))).alias("in_label")
     )
-    saved = outputs.write("topic_terms", vocabulary.join(by_term, "term").unionByName(stopped, allowMissingColumns=True))
+    listed = vocabulary.join(by_term, "term").unionByName(stopped, allowMissingColumns=True)
+    saved = outputs.write("topic_terms", listed)
     labelled = masses.unionByName(corpus.posts.select("label"), allowMissingColumns=True)
     labels = sorted(labelled.groupBy("label").agg(F.zeroifnull(F.sum("mass"))).collect())
     outputs.save("topic_model", {"terms": outputs.path_of("topic_terms"), "size": vocabulary.count(), "labels": labels})

@@ -42,7 +42,8 @@ TABLES = {
     "promo_offers": OFFERS,
     "invoice_lines": [(row, 1, sku, 20240301, 1.0) for row, sku in enumerate([9] * 6 + [2, 2, 1, 1, None])],
     "outlet_attributes": [
-        (row, row, None, volume, None, None, "1", nse, "tier", canal) for row, (canal, volume, nse) in enumerate(OUTLETS)
+        (row, row, None, volume, None, None, "1", nse, "tier", canal)
+        for row, (canal, volume, nse) in enumerate(OUTLETS)
     ],
     "coin_raw_data": [*history("rising", [1, 2, 4, 8, 16, 32, 64, 32]), *history("late", [5, 4])],
     "holiday_calendar": [(date(2025, 10, 30), "CN", "Made-up day")],
