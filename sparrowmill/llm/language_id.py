@@ -27,6 +27,7 @@ from sparrowmill.sources.scratch import checkpoint
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 MAX_LANGUAGES = 500
+SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,11 @@ def fit_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles:
     """
     counts = docs.select("lang", "text").dropna().mapInArrow(_count_grams, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    ranked = checkpoint(first_rows(totals, ["lang"], [F.desc("count"), "gram"], size).drop("count"))
+    order = [F.desc("count"), "gram"]
+    # Ranked in slices first, a language brings a fixed number of rows to its last task, however many tasks counted.
+    sliced = totals.withColumn("slice", F.pmod(F.xxhash64("gram"), F.lit(SLICES)))
+    leaders = first_rows(sliced, ["lang", "slice"], order, size)
+    ranked = checkpoint(first_rows(leaders, ["lang"], order, size).select("lang", "gram", "rank"))
     if ranked.where("rank = 1").count() > MAX_LANGUAGES:
         raise ValueError(f"the documents are labelled with more than {MAX_LANGUAGES} languages")
     entries = ranked.toArrow().to_pandas()
