@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 UNREADABLE = "unreadable_record"
+IN_QUOTES = '(?:[^"]++|"")*+'
+FIELD = f'(?:"{IN_QUOTES}"|[^",]*+)'
+# The first and the last line of a record that spans several.
+OPENING_LINE = rf'^(?:{FIELD},)*+"{IN_QUOTES}\z'
+CLOSING_LINE = rf'^{IN_QUOTES}"(?:,{FIELD})*+\z'
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -16,22 +23,28 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(path, schema=schema, mode="FAILFAST", **DIALECT)
 
 
-def read_records(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: str, multi_line: bool = False, header: Sequence[str] | None = None
+) -> DataFrame:
     """Read every record by position. One that doesn't fit the schema has its raw text in ``UNREADABLE``.
 
     A record is a line, so files are split among tasks and a stray quote spoils only its own line. With
     ``multi_line``, quoted values may hold line breaks; then a task reads a whole file, and a quote that is never
-    closed is an error. Spark checks only the columns that are read, so store the result before using it.
+    closed is an error. So is any file that, case aside, doesn't start with ``header``, by default the schema's names.
+    Spark checks only the columns that are read, so store the result before using it.
     """
     if multi_line:
         _require_closed_quotes(spark, path)
-    with_raw = StructType.fromDDL(schema).add(UNREADABLE, "string")
-    return spark.read.csv(path, with_raw, multiLine=multi_line, columnNameOfCorruptRecord=UNREADABLE, **DIALECT)
+    declared = StructType.fromDDL(schema)
+    headed = [StructField(name, field.dataType) for name, field in zip(header or declared.names, declared, strict=True)]
+    options = {"multiLine": multi_line, "columnNameOfCorruptRecord": UNREADABLE, "enforceSchema": False, **DIALECT}
+    records = spark.read.csv(path, StructType(headed).add(UNREADABLE, "string"), **options)
+    return records.toDF(*declared.names, UNREADABLE)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The first file's column names. A column without a name is called ``_c`` and its number."""
-    return spark.read.csv(path, **DIALECT).columns
+    """The first file's column names. That of an unnamed column is empty."""
+    return ["" if name == f"_c{place}" else name for place, name in enumerate(spark.read.csv(path, **DIALECT).columns)]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -39,7 +52,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def _require_closed_quotes(spark: SparkSession, path: str) -> None:
-    quoting = spark.read.text(path).where(F.col("value").contains('"'))
-    files = quoting.groupBy("_metadata.file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
-    if unclosed := files.where("quotes % 2 = 1").first():
+    """Half of a file's lines with an odd number of quotes must open a value and half close one.
+
+    Counting quotes would not do: two stray ones make an even number and swallow the records between them.
+    """
+    line = F.col("value")
+    odd = spark.read.text(path).where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
+    pairs = F.least(F.count_if(line.rlike(OPENING_LINE)), F.count_if(line.rlike(CLOSING_LINE)))
+    files = odd.groupBy("_metadata.file_path").agg(F.count("*").alias("lines"), pairs.alias("pairs"))
+    if unclosed := files.where("lines % 2 = 1 OR lines > 2 * pairs").first():
         raise ValueError(f"{unclosed.file_path} has a quote that is never closed")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from sparrowmill.session import side_by_side
 from sparrowmill.sources.csv_files import UNREADABLE, read_header, read_records, write_csv
 from sparrowmill.sources.outputs import OutputFolder
 from sparrowmill.sources.schemas import SCHEMAS
@@ -18,7 +17,7 @@ from sparrowmill.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 # How exports head their index column, without case and separators.
-INDEX_HEADINGS = ("c0", "unnamed0")
+INDEX_HEADINGS = ("", "c0", "unnamed0")
 # A value of these columns that can't be read is null, and its record stays.
 LENIENT_COLUMNS = ("order_date",)
 
@@ -27,19 +26,16 @@ def load_export(outputs: OutputFolder, path: str, table: str, multi_line: bool =
     """Parse an export once and return its readable records, stored.
 
     The others are written to the output ``unreadable_<table>`` as they stood in the file. A header that doesn't
-    name the declared columns in their order, case and separators aside, is an error. See ``read_records`` for
-    ``multi_line``, which only matters to tables with text.
+    name the declared columns in their order, case and separators aside, is an error, and so are files whose headers
+    differ. See ``read_records`` for ``multi_line``, which only matters to tables with text.
     """
     spark, schema, counts = outputs.spark, StructType.fromDDL(SCHEMAS[table]), Observation()
     types = {field.name: field.dataType.simpleString() for field in schema}
     as_read = ", ".join(f"{name} {'string' if name in LENIENT_COLUMNS else types[name]}" for name in types)
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     typed = [F.col(name).try_cast(types[name]).alias(name) for name in types]
-    _, records = side_by_side(
-        spark,
-        lambda: _require_header(spark, path, schema.names),
-        lambda: checkpoint(read_records(spark, path, as_read, multi_line and has_text).select(*typed, UNREADABLE)),
-    )
+    header = _checked_header(spark, path, schema.names)
+    records = checkpoint(read_records(spark, path, as_read, multi_line and has_text, header).select(*typed, UNREADABLE))
     outputs.write(f"unreadable_{table}", records.select(UNREADABLE).dropna().observe(counts, F.count("*").alias("n")))
     if counts.get["n"]:
         log.warning("%d records of %s can't be read and are set aside", counts.get["n"], path)
@@ -56,7 +52,7 @@ def export_table(spark: SparkSession, data_dir: str, table: str) -> str:
     return path
 
 
-def _require_header(spark: SparkSession, path: str, columns: list[str]) -> None:
+def _checked_header(spark: SparkSession, path: str, columns: list[str]) -> list[str]:
     def plain(name: str) -> str:
         name = "".join(filter(str.isalnum, name.lower()))
         return "rowindex" if name in INDEX_HEADINGS else name
@@ -64,3 +60,4 @@ def _require_header(spark: SparkSession, path: str, columns: list[str]) -> None:
     header = read_header(spark, path)
     if list(map(plain, header)) != list(map(plain, columns)):
         raise ValueError(f"{path} has the header {header}, which adds, lacks or misplaces a column of {columns}")
+    return header

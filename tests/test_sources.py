@@ -1,5 +1,6 @@
 """Files in and out. The awkward strings here are made up for the tests."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -70,6 +71,32 @@ def test_unreadable_records_are_kept_as_they_came_and_a_swapped_header_fails(spa
         load_export(outputs, str(export), "outlet_orders")
 
 
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path, out_dir):
+    outputs, export = OutputFolder(spark, out_dir), tmp_path / "users.csv"
+    lines = ['1,"Male,30,5000,1', "2,Male,30,5000,1", '3,"Male,30,5000,1', "4,Male,30,5000,1"]
+    export.write_text("\n".join(["User ID,Gender,Age,EstimatedSalary,Purchased", *lines]))
+    assert load_export(outputs, str(export), "ad_users").count() == outputs.read("unreadable_ad_users").count() == 2
+    with pytest.raises(ValueError, match="never closed"):
+        load_export(outputs, str(export), "ad_users", multi_line=True)
+
+
+def test_every_mix_of_quotes_commas_and_line_breaks_round_trips(spark, out_dir):
+    texts = ["".join(parts) for length in (1, 2, 3) for parts in product('",\na', repeat=length)]
+    rows, schema = list(product(texts, repeat=2)), "one string, other string"
+    write_csv(literal_rows(spark, rows, schema), out_dir)
+    assert_rows(read_records(spark, out_dir, schema, multi_line=True).drop(UNREADABLE), rows)
+
+
+def test_the_header_of_every_file_is_checked(spark, tmp_path, out_dir):
+    outputs, pattern = OutputFolder(spark, out_dir), str(tmp_path / "*.csv")
+    (tmp_path / "a.csv").write_text(",account_id,sku_id,invoice_date,items_phys_cases\n" + "0,1,5,20240301,3\n" * 9)
+    (tmp_path / "b.csv").write_text(",ACCOUNT_ID,SKU_ID,invoice_date,items_phys_cases\n1,1,5,20240301,3\n")
+    assert load_export(outputs, pattern, "invoice_lines").count() == 10
+    (tmp_path / "c.csv").write_text(",sku_id,account_id,invoice_date,items_phys_cases\n2,5,1,20240301,3\n")
+    with pytest.raises(Exception, match=r"c\.csv"):
+        load_export(outputs, pattern, "invoice_lines")
+
+
 def test_text_files(spark, tmp_path, tiny_splits):
     (tmp_path / "a+ñ b.txt").write_text("uno\r\n\ndos🜁", encoding="utf-8")
     (tmp_path / "b.txt").write_text("".join(f"{number}\n" for number in range(3000)))
