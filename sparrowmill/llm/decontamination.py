@@ -30,6 +30,8 @@ from sparrowmill.sources.tables import literal_rows
 
 OVERLAPS = "doc_id long, digest long, item_id long, similarity double, first_word long"
 WIDTH_GROWTH = 1.25
+# Rounding keeps a passage that lies exactly at the threshold from falling below it by the order of a sum.
+SIMILARITY_DIGITS = 12
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,16 @@ class OverlapSettings:
     """A passage holds an item if it has ``min_similarity`` of the weight of the item's distinct shingles.
 
     A shingle weighs the less, the more items have it, so a shared prompt is weak evidence. Items with fewer than
-    ``min_item_words`` are none at all. Windows are candidates within a Hamming distance of ``radius`` of 64 bits. The
-    benchmark is indexed in parts of about ``part_bytes``, and each part takes one pass over the documents.
+    ``min_item_words`` are none at all. Windows are candidates within a Hamming distance of ``radius`` of 64 bits. Any
+    radius finds all verbatim items; of edited ones, 7 finds about 95 in 100 and 11 over 99. The benchmark is indexed
+    in parts of about ``part_bytes``, and each part takes one pass over the documents.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.8
-    radius: int = 7
+    radius: int = 11
     min_item_words: int = 5
-    part_bytes: int = 8 << 20
+    part_bytes: int = 2 << 20
 
     def window_width(self, item_words: int) -> int:
         width = self.min_item_words
@@ -119,11 +122,11 @@ class BenchmarkIndex:
             to_beat = best.get((text, item), (0.0,))[0]
             if to_beat < 1:
                 length = int(self.item_words[item])
-                room_for_insertions = length // 8
+                room_for_insertions = length // 4
                 begin = max(start - room_for_insertions, 0)
                 passage, weights = text_shingles[text][begin : start + length + room_for_insertions], self.weights[item]
                 _, held, places = np.intersect1d(self.sets[item], passage, return_indices=True)
-                similarity = float(weights[held].sum() / weights.sum())
+                similarity = round(float(weights[held].sum() / weights.sum()), SIMILARITY_DIGITS)
                 if similarity >= self.settings.min_similarity and similarity > to_beat:
                     best[text, item] = (similarity, begin + int(places.min()))
         return best

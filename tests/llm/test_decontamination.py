@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ from sparrowmill.llm.queries import benchmark_contamination
 from sparrowmill.llm.tables import SCHEMAS
 from sparrowmill.llm.words import plain_words
 from sparrowmill.sources.tables import literal_rows
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose, rows_for, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, edited, made_up_words, prose, rows_for, with_clashing_columns
 from tests.support import assert_rows, stored_rows
 
 PROMPT = prose(20, "prompt")
@@ -77,6 +78,23 @@ def test_overlaps_and_their_similarities_equal_brute_force(spark, part_bytes):
     assert_rows(found.where("doc_id IN (0, 3)").select("doc_id", "first_word"), [(0, 0), (3, 50)])
 
 
+def test_nearly_all_items_are_found_after_words_were_replaced_added_or_removed(spark):
+    dice, items = random.Random(0), [prose(15 + number % 45, ("item", number)) for number in range(200)]
+    texts, expected = [], set()
+    for doc_id in range(2000):
+        item_id = doc_id % len(items)
+        words, own = items[item_id].split(), shingles_of(items[item_id])
+        for word in made_up_words(dice.randint(1, 3), ("edit", doc_id)):
+            place, (removed, added) = dice.randrange(len(words)), dice.choice([(1, [word]), (0, [word]), (1, [])])
+            words[place : place + removed] = added
+        texts.append(" ".join([prose(30, ("a", doc_id)), *words, prose(30, ("b", doc_id))]))
+        if 5 * len(own & shingles_of(texts[-1])) >= 4 * len(own):
+            expected.add((doc_id, item_id))
+    overlaps = find_overlaps(documents(spark, rows_for(texts)), benchmark_of(spark, enumerate(items)))
+    found = set(map(tuple, overlaps.select("doc_id", "item_id").collect()))
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 1000
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark):
     benchmark = benchmark_of(spark, [(None, ITEMS[1]), (1, ITEMS[2]), (1, ITEMS[2]), (2, None), (3, ""), (4, "Solo")])
     leaks = [(None, ITEMS[1], None, None, None), *[(9009, ITEMS[2], "en", "web", 0)] * 2]
