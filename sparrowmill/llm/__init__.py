@@ -1,5 +1,5 @@
 """Preparing a text corpus for training language models: scoring, filtering, deduplicating, mixing and sharding.
 
 The operators take DataFrames and read only the columns that they name. An operator that returns its input with
-more columns replaces input columns of the same names. ``queries`` applies each of them to a folder of tables.
+more columns replaces input columns of the same names. ``queries`` applies them to a folder of tables.
 """

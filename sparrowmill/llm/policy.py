@@ -18,8 +18,6 @@ SITE_RULES = (
     SiteRule(BLOCK, "net", "/es/"),
     SiteRule(BLOCK, "net", "/fr/"),
 )
-# Words that mark the hosts of advertising, adult, gambling, drug and spam sites.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:

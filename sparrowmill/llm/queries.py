@@ -1,4 +1,4 @@
-"""Each corpus operator applied to its whole table. A query takes a session and a folder of Parquet tables."""
+"""The corpus operators applied to their whole tables. A query takes a session and a folder of Parquet tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,6 @@ from sparrowmill.llm.sharding import write_shards
 from sparrowmill.llm.shingle_tiles import Likeness
 from sparrowmill.llm.tables import read_corpus_table, read_documents
 from sparrowmill.llm.toxicity import grade_toxicity
-from sparrowmill.llm.url_filter import judge_urls, label_by_policy, mine_rules
 from sparrowmill.sources.scratch import scratch_dir
 
 
@@ -82,13 +81,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", F.isnotnull("overlap").alias("contaminated"), "overlap.*")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which listed or mined rule."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    mined = mine_rules(label_by_policy(pages, policy.SITE_RULES, policy.UNWANTED_HOST_WORDS))
-    return judge_urls(pages, policy.SITE_RULES, mined).drop("url")
-
-
 def _is_in_fold(fold: int, of: int) -> Column:
     """A split by the checksum of the id. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -75,14 +75,6 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Colum
     return chosen
 
 
-def label_by_policy(pages: DataFrame, rules: Sequence[SiteRule], host_words: Sequence[str]) -> DataFrame:
-    """(url, blocked) where nobody has labelled URLs: blocked are those that a rule or a word in the host marks."""
-    parsed = pages.select("url", host_of("url").alias("host"), path_of("url").alias("path"))
-    is_ruled_out = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"].eqNullSafe(BLOCK)
-    has_word = F.exists(F.split("host", r"\P{L}+"), lambda word: word.isin(*host_words))
-    return parsed.select("url", (is_ruled_out | has_word).alias("blocked"))
-
-
 def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
     """(tokens, support, confidence) of the token sets that predict ``blocked`` in labelled URLs (url, blocked).
 

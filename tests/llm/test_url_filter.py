@@ -4,7 +4,6 @@ import random
 from itertools import combinations
 
 from sparrowmill.llm.policy import SITE_RULES
-from sparrowmill.llm.queries import url_verdicts
 from sparrowmill.llm.url_filter import MiningSettings, judge_urls, mine_rules
 from sparrowmill.sources.tables import literal_rows
 from tests.llm.corpus import dicts_of, made_up_words, with_clashing_columns
@@ -61,9 +60,3 @@ def test_urls_with_very_many_shared_tokens_do_not_blow_up_the_mining(spark):
     stem = "https://" + ".".join(made_up_words(60, 0))
     rows = [*[(f"{stem}/{number}", True) for number in range(20)], ("https://fine.org/", False)]
     assert mine_rules(labelled(spark, rows), MiningSettings(basket_tokens=8)).count() == 8
-
-
-def test_the_query_blocks_unwanted_hosts_that_no_site_rule_covers(spark, large_dir):
-    open_cases = [row for row in dicts_of(url_verdicts(spark, large_dir)) if row["rule"] is None]
-    blocked = [row["host"] for row in open_cases if row["verdict"] == "block"]
-    assert blocked and blocked == [row["host"] for row in open_cases if "adult" in row["host"]]
