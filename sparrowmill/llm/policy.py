@@ -21,8 +21,6 @@ SITE_RULES = (
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """Learn three grades from ``labels``: 0 is harmless, 1 toxic, and 2 toxic without the merit of good quality."""
-    is_poor = F.col("quality").eqNullSafe(0).cast("int")
-    grade = F.when(F.col("toxic") == 1, 1 + is_poor).when(F.col("toxic") == 0, 0)
-    grades = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    """Learn from the ``toxic`` column of ``labels``: 0 is harmless, and each higher grade in it gets a threshold."""
+    grades = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     return fit_severity(read_corpus_table(spark, data_dir, "documents"), grades)

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparrowmill.llm.ordinal import fit_ordinal
+from sparrowmill.llm.queries import toxicity_grades
 from sparrowmill.llm.ragged import Ragged
 from sparrowmill.llm.tables import read_corpus_table
 from sparrowmill.llm.toxicity import ToxicitySettings, drop_toxic, fit_severity, grade_toxicity
@@ -53,6 +54,14 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     assert tested.toxic[tested.grade == 1].mean() > 0.75
 
 
+def test_the_query_grades_every_document_and_agrees_with_the_labels(spark, large_dir):
+    graded = toxicity_grades(spark, large_dir).toPandas().set_index("doc_id")
+    labels = read_corpus_table(spark, large_dir, "labels").toPandas()
+    flagged = graded.toxic[labels.doc_id].to_numpy()
+    assert len(graded) == read_corpus_table(spark, large_dir, "documents").count()
+    assert flagged[labels.toxic == 1].mean() > 0.9 and flagged[labels.toxic == 0].mean() < 0.01
+
+
 @pytest.mark.parametrize("grades, severity", [([], 0.0), ([(0, 0), (1, 0)], 0.0), ([(0, 2)], 2.0)])
 def test_fewer_than_two_grades_give_a_constant(spark, grades, severity):
     docs = documents(spark, rows_for(["one", "two"]))
