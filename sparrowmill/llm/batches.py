@@ -8,12 +8,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparrowmill.llm.ragged import run_bounds
 
 PIECE_BYTES = 1 << 19
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
@@ -29,9 +31,28 @@ def apply_to_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, r
     def by_pieces(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts)])
 
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(by_pieces, returns)(text)
 
 
+def map_texts(
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], rows: DataFrame, returns: str
+) -> DataFrame:
+    """The rows that a kernel makes of each task's batches of rows with whole texts."""
+    limit_batch_bytes(rows.sparkSession)
+    return rows.mapInArrow(kernel, returns)
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """End the session's Arrow batches at ``BATCH_BYTES``, unless it has a limit of its own. No row is cut.
+
+    By default a batch of texts reaches 64 MB. The JVM builds and copies it outside its heap, where the allocator
+    keeps what was freed, so an executor would creep past its memory overhead from stage to stage.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Rebatch rows that are sorted by ``key``, so that no group is cut. Groups must be of a bounded size."""
     held: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.llm.batches import apply_to_texts, pieces
+from sparrowmill.llm.batches import apply_to_texts, map_texts, pieces
 from sparrowmill.llm.ragged import Ragged, ranges
 from sparrowmill.llm.simhash import HammingIndex, window_fingerprints
 from sparrowmill.llm.tables import document_digest, document_key, unused_name
@@ -152,7 +152,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettin
         own_items = items.where(F.col("part") == part).toArrow()
         index = BenchmarkIndex.of(own_items, holders.set_index("shingle")["holders"], item_count, settings)
         if index.stretches:
-            found.append(checkpoint(texts.mapInArrow(index.overlaps, OVERLAPS)))
+            found.append(checkpoint(map_texts(index.overlaps, texts, OVERLAPS)))
     return reduce(DataFrame.union, found)
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.llm.batches import apply_to_texts, pieces, structs
+from sparrowmill.llm.batches import apply_to_texts, map_texts, pieces, structs
 from sparrowmill.llm.ragged import Ragged, value_counts
 from sparrowmill.llm.tables import unused_name
 from sparrowmill.llm.words import LETTERS, SPACE, folded, spaced_bytes
@@ -59,7 +59,7 @@ def fit_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles:
 
     Rows with a null are ignored and repeated rows count again. More than ``MAX_LANGUAGES`` are an error.
     """
-    counts = docs.select("lang", "text").dropna().mapInArrow(_count_grams, "lang string, gram long, count long")
+    counts = map_texts(_count_grams, docs.select("lang", "text").dropna(), "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     order = [F.desc("count"), "gram"]
     # Ranked in slices first, a language brings a fixed number of rows to its last task, however many tasks counted.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.llm.batches import apply_to_texts, each_group, pack_rows, pieces, structs, unpack_rows
+from sparrowmill.llm.batches import apply_to_texts, each_group, map_texts, pack_rows, pieces, structs, unpack_rows
 from sparrowmill.llm.gru import END, Network
 from sparrowmill.llm.ragged import Ragged, value_counts
 from sparrowmill.llm.tables import document_digest
@@ -96,7 +96,7 @@ def score_documents(
     base_score is 0 and the network stays untrained; an empty table gives no rows. Other columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    task_counts = texts.where(~F.col("held_out")).select("text").mapInArrow(_count_tokens, "token long, count long")
+    task_counts = map_texts(_count_tokens, texts.where(~F.col("held_out")).select("text"), "token long, count long")
     counts = scratch_table(task_counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
     vocabulary = _vocabulary(counts, settings)
     encoded = _encoded(texts, vocabulary, settings)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparrowmill.llm.batches import apply_to_texts, pieces
+from sparrowmill.llm.batches import apply_to_texts, map_texts, pieces
 from sparrowmill.llm.ordinal import fit_ordinal
 from sparrowmill.llm.ragged import Ragged, value_counts
 from sparrowmill.llm.tables import unused_name
@@ -137,7 +137,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _telling_features(labelled: DataFrame, settings: ToxicitySettings) -> pd.Index:
     """The features that go with high grades, the surest first."""
-    counts = labelled.select("grade", "text").mapInArrow(_count_features, "feature long, grade int, documents long")
+    counts = map_texts(_count_features, labelled.select("grade", "text"), "feature long, grade int, documents long")
     moments = counts.groupBy("feature").agg(
         F.sum("documents").alias("documents"),
         F.expr("sum(documents * grade) / sum(documents)").alias("mean"),
