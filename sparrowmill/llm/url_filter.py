@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -19,6 +21,7 @@ ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 HOST, PATH, QUERY = 1, 2, 3
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+COPIES_AT_ONCE = 1000
 
 
 class SiteRule(NamedTuple):
@@ -35,7 +38,8 @@ class MiningSettings:
 
     It must occur in ``min_support`` of the distinct blocked URLs and in ``min_urls`` of them, and ``min_confidence``
     of all labelled URLs that it occurs in must be blocked. A URL has exponentially many token sets, so FP-growth
-    proposes rules from its ``basket_tokens`` most telling tokens; they are counted and matched on all tokens.
+    takes only URLs with up to ``basket_tokens`` frequent tokens, and longer ones are searched level by level up to
+    ``rule_tokens``. That divides the work; the rules are the same for any ``basket_tokens``.
     """
 
     min_support: float = 0.002
@@ -84,23 +88,18 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     """
     distinct = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
     urls = checkpoint(distinct.withColumn("url_tokens", url_tokens("url")))
-    blocked = urls.where("blocked")
-    least = max(settings.min_urls, settings.min_support * blocked.count())
+    least = max(1, settings.min_urls, math.ceil(settings.min_support * urls.where("blocked").count()))
     alike = urls.groupBy("url_tokens").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
     token_sets = checkpoint(alike.repartition(task_count(labelled.sparkSession), "url_tokens"))
     tokens = token_sets.withColumn("token", F.explode("url_tokens")).groupBy("token").agg(*_strength())
     frequent = checkpoint(tokens.where(F.col("support") >= least))
 
-    held = lookup(blocked.select("url", F.explode("url_tokens").alias("token")), frequent, ["token"])
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = checkpoint(held.groupBy("url").agg(F.slice(most_telling, 1, settings.basket_tokens).alias("items")))
-    miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(baskets.count(), 1)))
-    # FP-growth lists a set's rarest token first, which is the one to index it by.
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= settings.rule_tokens)
-
-    occurrences = _matching(token_sets, itemsets.select(F.col("items").alias("tokens")))
-    counted = occurrences.groupBy("mined.tokens").agg(*_strength())
-    strong = checkpoint(counted.where((F.col("support") >= least) & (F.col("confidence") >= settings.min_confidence)))
+    is_sure = F.col("confidence") >= settings.min_confidence
+    # A token that is a rule by itself would get every longer rule pruned, so the baskets can do without it.
+    baskets = _baskets(token_sets, frequent.where(~is_sure))
+    longer = _matching(baskets, _candidates(baskets, least, settings)).groupBy("mined.tokens").agg(*_strength())
+    counted = frequent.select(F.array("token").alias("tokens"), "support", "confidence").unionByName(longer)
+    strong = checkpoint(counted.where((F.col("support") >= least) & is_sure))
     contained = _matching(strong.withColumn("url_tokens", F.col("tokens")), strong)
     return checkpoint(contained.groupBy(*strong.columns).count().where("count = 1").drop("count"))
 
@@ -139,11 +138,71 @@ def _strength() -> list[Column]:
     return [support.alias("support"), (support / (F.sum("urls") + 1)).alias("confidence")]
 
 
+def _baskets(token_sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """(url_tokens, urls, blocked): the URLs that hold several of ``tokens``, counted by those, the rarest first."""
+    held = lookup(token_sets.withColumn("token", F.explode("url_tokens")), tokens, ["token"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("support", "token")))["token"]
+    baskets = held.groupBy(*token_sets.columns).agg(rarest_first.alias("items")).where(F.size("items") > 1)
+    alike = baskets.groupBy(F.col("items").alias("url_tokens"))
+    counted = alike.agg(F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked"))
+    return checkpoint(counted.repartition(task_count(tokens.sparkSession), "url_tokens"))
+
+
+def _candidates(baskets: DataFrame, least: int, settings: MiningSettings) -> DataFrame:
+    """Distinct sets of two to ``rule_tokens`` ``tokens``, among them all that occur in ``least`` blocked URLs.
+
+    Such a set is in more than ``in_long`` long baskets or else in ``least - in_long`` short ones, so one of the two
+    searches finds it (Savasere, Omiecinski and Navathe, 1995). Both list its rarest token first, to index it by.
+    """
+    blocked, is_long = baskets.where("blocked > 0"), F.size("url_tokens") > settings.basket_tokens
+    totals = [F.zeroifnull(F.sum(F.when(side, F.col("blocked")))) for side in (is_long, ~is_long)]
+    long_urls, short_urls = blocked.agg(*totals).first()
+    in_long, found = min(least // 2, long_urls), [baskets.select(F.col("url_tokens").alias("tokens")).limit(0)]
+    if short_urls >= least - in_long:
+        miner = FPGrowth(itemsCol="url_tokens", minSupport=(least - in_long - 0.5) / short_urls)
+        itemsets = miner.fit(checkpoint(_each_blocked_url(blocked.where(~is_long)))).freqItemsets
+        found.append(itemsets.select("items").where(F.size("items").between(2, settings.rule_tokens)))
+    if long_urls > in_long:
+        found.extend(_frequent_by_level(blocked.where(is_long), in_long + 1, settings.rule_tokens))
+    by_set = reduce(DataFrame.union, found).groupBy(F.sort_array("tokens"))
+    return by_set.agg(F.min("tokens").alias("tokens")).select("tokens")
+
+
+def _each_blocked_url(baskets: DataFrame) -> DataFrame:
+    """Every basket ``blocked`` times, since FP-growth takes no weights. A common one is copied by many tasks."""
+    left = F.explode(F.sequence("blocked", F.lit(1), F.lit(-COPIES_AT_ONCE))).alias("left")
+    spread = baskets.select("url_tokens", left).repartition(task_count(baskets.sparkSession))
+    copies = F.least("left", F.lit(COPIES_AT_ONCE)).cast("int")
+    return spread.select(F.explode(F.array_repeat("url_tokens", copies)).alias("url_tokens"))
+
+
+def _frequent_by_level(baskets: DataFrame, least: int, most_tokens: int) -> Iterator[DataFrame]:
+    """For each size from two to ``most_tokens``, the sets of ``tokens`` that occur in ``least`` blocked URLs.
+
+    Only frequent sets grow, each by one of the tokens that follow it in a basket.
+    """
+    growing = baskets.select(F.array().cast("array<string>").alias("tokens"), "url_tokens", "blocked")
+    for size in range(1, most_tokens + 1):
+        grown = growing.select("*", F.posexplode("url_tokens").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("url_tokens", F.col("place") + 2, F.size("url_tokens")).alias("url_tokens"),
+            "blocked",
+        )
+        counted = grown.groupBy("tokens").agg(F.sum("blocked").alias("support"))
+        frequent = checkpoint(counted.where(F.col("support") >= least).select("tokens"))
+        if size > 1:
+            yield frequent
+        else:
+            grown = grown.repartition(task_count(baskets.sparkSession))
+        if size < most_tokens:
+            growing = lookup(grown, frequent, ["tokens"])
+
+
 def _matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """One row for each URL and each rule, as ``mined``, whose tokens are all among its ``url_tokens``.
 
     An inverted index lists every rule under its first token, so a URL meets only the rules that it may match. Minimum
-    support and basket size bound the number of rules, and with it every list.
+    support and rule length bound the number of rules, and with it every list.
     """
     index = rules.groupBy(F.col("tokens")[0].alias("token")).agg(F.collect_list(F.struct("*")).alias("listed"))
     met = lookup(urls.withColumn("token", F.explode("url_tokens")), checkpoint(index), ["token"])

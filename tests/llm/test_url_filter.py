@@ -1,8 +1,11 @@
 """All URLs here are made up for the test."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from sparrowmill.llm.policy import SITE_RULES
 from sparrowmill.llm.url_filter import MiningSettings, judge_urls, mine_rules
 from sparrowmill.sources.tables import literal_rows
@@ -59,4 +62,35 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
 def test_urls_with_very_many_shared_tokens_do_not_blow_up_the_mining(spark):
     stem = "https://" + ".".join(made_up_words(60, 0))
     rows = [*[(f"{stem}/{number}", True) for number in range(20)], ("https://fine.org/", False)]
-    assert mine_rules(labelled(spark, rows), MiningSettings(basket_tokens=8)).count() == 8
+    assert mine_rules(labelled(spark, rows), MiningSettings(basket_tokens=8)).count() == 60
+
+
+def test_tokens_that_tell_only_together_are_found_in_long_urls(spark):
+    template = "/".join(made_up_words(14, 0))
+    groups = [(f"{template}/free/prize", 20, True), (template, 5, False), ("free", 40, False), ("prize", 40, False)]
+    rows = [(f"https://a.org/{path}/{number}", blocked) for path, count, blocked in groups for number in range(count)]
+    unseen = labelled(spark, [("https://b.org/free/prize", True), ("https://b.org/free", False)])
+    judged = judge_urls(unseen, [], mine_rules(labelled(spark, rows))).select("blocked", "verdict", "mined_rule")
+    assert_rows(judged, [(True, "block", "path:free path:prize"), (False, "allow", None)])
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 12])
+def test_rules_of_short_and_long_urls_equal_brute_force(spark, basket_tokens):
+    dice, words = random.Random(0), made_up_words(24, 0)
+    rows, seen, support = [], Counter(), Counter()
+    for number in range(400):
+        basket = dice.sample(words, dice.randint(4, 18))
+        blocked = any(set(culprit) <= set(basket) for culprit in (words[:2], words[2:5])) or dice.random() < 0.6
+        rows.append((f"https://{'-'.join(basket)}/{number}", blocked))
+        held = [frozenset(rule) for size in (1, 2, 3) for rule in combinations(basket, size)]
+        seen.update(held)
+        support.update(held * blocked)
+    strong = {rule for rule, count in support.items() if count >= 40 and count / (seen[rule] + 1) >= 0.9}
+    minimal = [
+        (sorted(f"host:{word}" for word in rule), support[rule], support[rule] / (seen[rule] + 1))
+        for rule in strong
+        if not any(other < rule for other in strong)
+    ]
+    mined = mine_rules(labelled(spark, rows), MiningSettings(min_urls=40, basket_tokens=basket_tokens))
+    assert_rows(mined.selectExpr("sort_array(tokens)", "support", "confidence"), minimal)
+    assert {len(tokens) for tokens, *_ in minimal} >= {2, 3}
