@@ -2,8 +2,9 @@
 
 Windows of about an item's size slide over every document word by word. Those whose SimHash lies near that of a
 stretch of an item are candidates, and the item's weighted shingles decide. Window widths grow by a quarter from one
-to the next, and an item is indexed by all its stretches of the largest width that it fills. Documents are read where
-they lie; only the bounded index travels.
+to the next, and an item is indexed by all its stretches of the largest width that it fills. An edit can move a
+fingerprint beyond any radius, so a document that has enough of an item's shingles is also tried at each of them, and
+no passage is missed. Documents are read where they lie; only the bounded index travels.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparrowmill.llm.batches import apply_to_texts, map_texts, pieces
-from sparrowmill.llm.ragged import Ragged, ranges
+from sparrowmill.llm.ragged import Ragged, ranges, run_bounds
 from sparrowmill.llm.simhash import HammingIndex, window_fingerprints
 from sparrowmill.llm.tables import document_digest, document_key, unused_name
 from sparrowmill.llm.words import Words, plain_words, shingles
@@ -32,6 +34,8 @@ OVERLAPS = "doc_id long, digest long, item_id long, similarity double, first_wor
 WIDTH_GROWTH = 1.25
 # Rounding keeps a passage that lies exactly at the threshold from falling below it by the order of a sum.
 SIMILARITY_DIGITS = 12
+BOUND_SLACK = 1e-9
+HITS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,8 @@ class OverlapSettings:
     """A passage holds an item if it has ``min_similarity`` of the weight of the item's distinct shingles.
 
     A shingle weighs the less, the more items have it, so a shared prompt is weak evidence. Items with fewer than
-    ``min_item_words`` are none at all. Windows are candidates within a Hamming distance of ``radius`` of 64 bits. Any
-    radius finds all verbatim items; of edited ones, 7 finds about 95 in 100 and 11 over 99. The benchmark is indexed
+    ``min_item_words`` are none at all. Windows are candidates within a Hamming distance of ``radius`` of 64 bits; the
+    result is the same at any radius. A passage may be longer than its item by half. The benchmark is indexed
     in parts of about ``part_bytes``, and each part takes one pass over the documents.
     """
 
@@ -66,6 +70,66 @@ class Stretches:
     offsets: np.ndarray
 
 
+@dataclass(frozen=True)
+class Postings:
+    """An inverted index: for each distinct hash of an array, the places at which it stands there."""
+
+    hashes: pd.Index
+    places: Ragged
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, places: np.ndarray) -> Postings:
+        """Only the given ``places`` are listed."""
+        places = places[np.argsort(hashes[places])]
+        bounds = run_bounds(hashes[places])
+        return cls(pd.Index(hashes[places[bounds[:-1]]]), Ragged(places, bounds))
+
+    def search(self, texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Arrays of (text, first position in it, place) for the texts' distinct hashes. A text's hits come together."""
+        lists = self.hashes.get_indexer(texts.values)
+        hits = np.flatnonzero(lists >= 0)
+        owners = np.searchsorted(texts.bounds, hits, "right") - 1
+        _, firsts = np.unique(owners * len(self.hashes) + lists[hits], return_index=True)
+        hits, owners = hits[firsts], owners[firsts]
+        starts, sizes = self.places.bounds[lists[hits]], self.places.sizes[lists[hits]]
+        before_text = (np.cumsum(sizes) - sizes)[np.searchsorted(owners, owners)]
+        for start, stop in pairwise(run_bounds(before_text // HITS_AT_ONCE).tolist()):
+            own = slice(start, stop)
+            text, places = np.repeat(owners[own], sizes[own]), self.places.values[ranges(starts[own], sizes[own])]
+            yield text, np.repeat(hits[own], sizes[own]) - texts.bounds[text], places
+
+
+@dataclass(frozen=True)
+class ShingleFilter:
+    """Bounds an item's similarity to any passage of a text from above.
+
+    An item's lightest shingles, up to half the weight that is asked for, count as present without a look, so that a
+    shared prompt doesn't lead to all items that have it.
+    """
+
+    postings: Postings
+    items: np.ndarray
+    weights: np.ndarray
+    needed: np.ndarray
+
+    @classmethod
+    def of(cls, sets: Ragged, weights: Ragged, is_searched: np.ndarray, min_similarity: float) -> ShingleFilter:
+        items, asked = sets.owners, min_similarity * weights.sums(weights.values)
+        order = np.lexsort((weights.values, items))
+        running = np.concatenate([[0], np.cumsum(weights.values[order])])
+        is_granted = running[1:] - running[sets.bounds[items]] <= asked[items] / 2
+        needed = asked * (1 - BOUND_SLACK) - weights.sums(weights.values[order] * is_granted)
+        return cls(Postings.of(sets.values, order[~is_granted & is_searched[items]]), items, weights.values, needed)
+
+    def pairs(self, text_shingles: Ragged) -> Iterator[tuple[int, int]]:
+        """Every (text, item) whose bound reaches the similarity that is asked for."""
+        for texts, _, places in self.postings.search(text_shingles):
+            pairs, numbers = np.unique(texts * len(self.needed) + self.items[places], return_inverse=True)
+            texts, items = np.divmod(pairs, len(self.needed))
+            is_enough = np.bincount(numbers, self.weights[places]) >= self.needed[items]
+            yield from zip(texts[is_enough].tolist(), items[is_enough].tolist())
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """One part of a benchmark: its items' fingerprints by width, and their shingle sets and weights."""
@@ -75,6 +139,7 @@ class BenchmarkIndex:
     sets: Ragged
     weights: Ragged
     stretches: dict[int, Stretches]
+    likely: ShingleFilter
     settings: OverlapSettings
 
     @classmethod
@@ -92,7 +157,8 @@ class BenchmarkIndex:
             index = HammingIndex.of(fingerprints, settings.radius)
             stretches[width] = Stretches(index, np.repeat(own, counts), ranges(0, counts))
         weights = Ragged(np.log1p(item_count / holders), sets.bounds)
-        return cls(items["item_id"].combine_chunks(), words.sizes, sets, weights, stretches, settings)
+        likely = ShingleFilter.of(sets, weights, is_long_enough, settings.min_similarity)
+        return cls(items["item_id"].combine_chunks(), words.sizes, sets, weights, stretches, likely, settings)
 
     def overlaps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,15 +180,33 @@ class BenchmarkIndex:
                 found.update(zip(*np.stack([texts, stretches.items[entries], starts])[:, in_one_text].tolist()))
         return found
 
+    def _edited_candidates(self, text_shingles: Ragged) -> Iterator[tuple[int, int, int]]:
+        """The same for the first of the heaviest passages, in every text that may hold an item.
+
+        A passage loses nothing if it is moved up to the first shingle that it shares with the item, so only those that
+        begin at one are weighed. A shingle counts in the passages that reach it but not its previous occurrence.
+        """
+        for text, item in self.likely.pairs(text_shingles):
+            own, length = self.sets[item], int(self.item_words[item])
+            room = _room_for_insertions(length)
+            nearest = np.searchsorted(own, text_shingles[text]) % len(own)
+            places = np.flatnonzero(own[nearest] == text_shingles[text])
+            held, reached_from = nearest[places], np.searchsorted(places, places - length - 2 * room, "right")
+            order = np.argsort(held, kind="stable")
+            repeats = np.flatnonzero(np.diff(held[order]) == 0)
+            np.maximum.at(reached_from, order[repeats + 1], order[repeats] + 1)
+            shares = self.weights[item][held] / self.weights[item].sum()
+            totals = np.cumsum(np.bincount(reached_from, shares, len(places)) - shares) + shares
+            yield text, item, int(places[np.argmax(totals >= totals.max() - BOUND_SLACK)]) + room
+
     def _best_passages(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """By text and item, the similarity and first word of the best passage that holds the item."""
-        candidates, best = sorted(self._candidates(words)), {}
-        text_shingles = shingles(words, self.settings.shingle_words) if candidates else None
-        for text, item, start in candidates:
+        text_shingles, best = shingles(words, self.settings.shingle_words), {}
+        for text, item, start in sorted(self._candidates(words).union(self._edited_candidates(text_shingles))):
             to_beat = best.get((text, item), (0.0,))[0]
             if to_beat < 1:
                 length = int(self.item_words[item])
-                room_for_insertions = length // 4
+                room_for_insertions = _room_for_insertions(length)
                 begin = max(start - room_for_insertions, 0)
                 passage, weights = text_shingles[text][begin : start + length + room_for_insertions], self.weights[item]
                 _, held, places = np.intersect1d(self.sets[item], passage, return_indices=True)
@@ -177,6 +261,11 @@ def drop_contaminated(
     return mark_contaminated(docs, benchmark, settings, overlap).where(F.isnull(overlap)).drop(overlap)
 
 
+def _room_for_insertions(item_words: int) -> int:
+    """By how many words a passage may exceed its item on either side."""
+    return item_words // 4
+
+
 def _shared_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """(shingle, holders, parts) for the shingles of more than one item."""
 

@@ -95,6 +95,22 @@ def test_nearly_all_items_are_found_after_words_were_replaced_added_or_removed(s
     assert found <= expected and len(found) >= 0.99 * len(expected) > 1000
 
 
+def test_all_items_are_found_after_a_run_of_words_was_inserted_replaced_or_cut_off(spark):
+    # The items and their corrupted copies are made up for the test.
+    items, texts, expected = [prose(15 + number % 45, ("item", number)) for number in range(200)], [], []
+    for item_id, item in enumerate(items):
+        words, own = item.split(), shingles_of(item)
+        size = len(words)
+        for at, removed, added in [(size // 2, 0, size // 4), (size // 2, size // 8, size // 8), (-size // 7, 99, 0)]:
+            changed = [*words[:at], *made_up_words(added, ("run", item_id)), *words[at + removed :]]
+            texts.append(" ".join([prose(30, ("a", len(texts))), *changed, prose(30, ("b", len(texts)))]))
+            if 5 * (held := len(own & shingles_of(texts[-1]))) >= 4 * len(own):
+                expected.append((len(texts) - 1, item_id, held / len(own), 30))
+    found = find_overlaps(documents(spark, rows_for(texts)), benchmark_of(spark, enumerate(items)))
+    assert_rows(found.select("doc_id", "item_id", "similarity", "first_word"), expected)
+    assert len(expected) > 500
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark):
     benchmark = benchmark_of(spark, [(None, ITEMS[1]), (1, ITEMS[2]), (1, ITEMS[2]), (2, None), (3, ""), (4, "Solo")])
     leaks = [(None, ITEMS[1], None, None, None), *[(9009, ITEMS[2], "en", "web", 0)] * 2]
