@@ -43,9 +43,9 @@ class OverlapSettings:
     """A passage holds an item if it has ``min_similarity`` of the weight of the item's distinct shingles.
 
     A shingle weighs the less, the more items have it, so a shared prompt is weak evidence. Items with fewer than
-    ``min_item_words`` are none at all. Windows are candidates within a Hamming distance of ``radius`` of 64 bits; the
-    result is the same at any radius. A passage may be longer than its item by half. The benchmark is indexed
-    in parts of about ``part_bytes``, and each part takes one pass over the documents.
+    ``min_item_words`` are held only by their whole sequence of words. Windows are candidates within a Hamming distance
+    of ``radius`` of 64 bits; the result is the same at any radius. A passage may be longer than its item by half. The
+    benchmark is indexed in parts of about ``part_bytes``, and each part takes one pass over the documents.
     """
 
     shingle_words: int = 3
@@ -140,6 +140,7 @@ class BenchmarkIndex:
     weights: Ragged
     stretches: dict[int, Stretches]
     likely: ShingleFilter
+    short_items: dict[int, Postings]
     settings: OverlapSettings
 
     @classmethod
@@ -158,16 +159,30 @@ class BenchmarkIndex:
             stretches[width] = Stretches(index, np.repeat(own, counts), ranges(0, counts))
         weights = Ragged(np.log1p(item_count / holders), sets.bounds)
         likely = ShingleFilter.of(sets, weights, is_long_enough, settings.min_similarity)
-        return cls(items["item_id"].combine_chunks(), words.sizes, sets, weights, stretches, likely, settings)
+        short = {}
+        for size in set(words.sizes[~is_long_enough].tolist()) - {0}:
+            runs = shingles(words, size)
+            # An item of this size has one run, so the sum of its runs is the hash of all its words.
+            short[size] = Postings.of(runs.sums(runs.values), np.flatnonzero(words.sizes == size))
+        return cls(items["item_id"].combine_chunks(), words.sizes, sets, weights, stretches, likely, short, settings)
 
     def overlaps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for docs in (batch[piece] for piece in pieces(batch["text"])):
-                if best := self._best_passages(plain_words(docs["text"])):
+                words = plain_words(docs["text"])
+                if best := self._short_copies(words) | (self._best_passages(words) if self.stretches else {}):
                     (texts, items), (similarities, starts) = map(list, zip(*best)), zip(*best.values())
                     found = {"item_id": self.item_ids.take(items), "similarity": similarities, "first_word": starts}
                     yield pa.record_batch({name: docs[name].take(texts) for name in ("doc_id", "digest")} | found)
 
+    def _short_copies(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
+        """By text and short item, a similarity of 1 and the first word of the item's first copy."""
+        found = {}
+        for size, postings in self.short_items.items():
+            for hits in postings.search(shingles(words, size)):
+                found |= {(text, item): (1.0, start) for text, start, item in np.column_stack(hits).tolist()}
+        return found
+
     def _candidates(self, words: Words) -> set[tuple[int, int, int]]:
         """(text, item, the word at which the item would start) for every window near a stretch of an item."""
         found = set()
@@ -235,7 +250,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettin
         holders = shared.where(F.array_contains("parts", part)).drop("parts").toArrow().to_pandas()
         own_items = items.where(F.col("part") == part).toArrow()
         index = BenchmarkIndex.of(own_items, holders.set_index("shingle")["holders"], item_count, settings)
-        if index.stretches:
+        if index.stretches or index.short_items:
             found.append(checkpoint(map_texts(index.overlaps, texts, OVERLAPS)))
     return reduce(DataFrame.union, found)
 

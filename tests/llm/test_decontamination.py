@@ -111,13 +111,23 @@ def test_all_items_are_found_after_a_run_of_words_was_inserted_replaced_or_cut_o
     assert len(expected) > 500
 
 
+def test_short_items_are_found_by_their_whole_sequence_of_words(spark):
+    # These questions and texts are made up for the test.
+    items = ["Name the red planet", "blue whale", "Quokka", "哪个行星最大，为什么？", "?!"]
+    texts = ["So: NAME the red planet! Name the red planet", "name the red dwarf, the red planet", "quokkas are blue"]
+    texts += ["whale blue", "a quokka, a blue whale", "问：哪个行星最大，为什么？"]
+    found = find_overlaps(documents(spark, rows_for(texts)).coalesce(1), benchmark_of(spark, enumerate(items)))
+    expected = [(0, 0, 1.0, 1), (4, 1, 1.0, 3), (4, 2, 1.0, 1), (5, 3, 1.0, 1)]
+    assert_rows(found.select("doc_id", "item_id", "similarity", "first_word"), expected)
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark):
     benchmark = benchmark_of(spark, [(None, ITEMS[1]), (1, ITEMS[2]), (1, ITEMS[2]), (2, None), (3, ""), (4, "Solo")])
     leaks = [(None, ITEMS[1], None, None, None), *[(9009, ITEMS[2], "en", "web", 0)] * 2]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *leaks]))
     kept = drop_contaminated(docs, with_clashing_columns(benchmark))
     assert kept.columns == docs.columns
-    assert_rows(kept.select(docs.columns[:5]), ODD_ROWS)
+    assert_rows(kept.select(docs.columns[:5]), [row for row in ODD_ROWS if row[1] != "Solo"])
     assert drop_contaminated(docs, benchmark_of(spark, [])).count() == docs.count()
     assert drop_contaminated(documents(spark, []), benchmark).count() == 0
 
