@@ -8,6 +8,8 @@ DataFrame work.
 
 from __future__ import annotations
 
+from itertools import count, islice
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ CONTEXT_CHARACTERS = 48
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = 0.6, doubt: float = 2.0, max_turns: int = 5
+    docs: DataFrame, min_confidence: float = 0.6, doubt: float = 2.0, max_turns: int | None = None
 ) -> DataFrame:
     """For each row of documents (doc_id, text), its doc_id and ``spans`` of personal data.
 
@@ -41,6 +43,7 @@ def find_personal_data(
     in ``KINDS``, then by start. Fixed formats match leftmost and without overlap within a kind, and a match is
     dropped if it fails its check: address parts up to 255, 13 to 19 digits that pass Luhn's test for a card, 9 to
     15 digits for a phone. Learned spans overlap none of those and take the kind of the seeds that led to them.
+    Learning goes on until a turn reaches no new value, unless the caller asks for at most ``max_turns``.
 
     A pattern's confidence is the summed score of its distinct values of one kind, over the number of all its values
     plus ``doubt``. Of kinds that tie, the last in the alphabet wins. Repeated rows thus add no evidence; they and
@@ -129,17 +132,21 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*[F.concat(*context) for context in contexts]))
 
 
-def _learned_values(mentions: DataFrame, min_confidence: float, doubt: float, max_turns: int) -> DataFrame:
-    """(value, kind, score) of the unknown values that confident patterns reach, until a turn reaches no new one."""
+def _learned_values(mentions: DataFrame, min_confidence: float, doubt: float, max_turns: int | None) -> DataFrame:
+    """(value, kind, score) of the unknown values that confident patterns reach, until a turn reaches no new one.
+
+    A value keeps its best score of any turn. The learned values thus only grow, and the search ends.
+    """
     exploded = mentions.where(F.isnotnull("kind")).select(F.explode("patterns").alias("pattern"), "value", "kind")
     seed_kind = F.max(F.nullif("kind", F.lit(UNKNOWN))).alias("seed_kind")
     edges = scratch_table(exploded.groupBy("pattern", "value").agg(seed_kind), "pattern-graph")
     open_edges = edges.where(F.isnull("seed_kind")).select("pattern", "value")
     learned = edges.select("value", F.col("seed_kind").alias("kind"), F.lit(0.0).alias("score")).limit(0)
     known = 0
-    for _ in range(max_turns):
+    for _ in islice(count(), max_turns):
         confident = checkpoint(_pattern_scores(edges, learned, doubt).where(F.col("score") >= min_confidence))
-        best = lookup(open_edges, confident, ["pattern"]).groupBy("value").agg(F.max(F.struct("score", "kind")))
+        reached = lookup(open_edges, confident, ["pattern"]).select(*learned.columns).union(learned)
+        best = reached.groupBy("value").agg(F.max(F.struct("score", "kind")))
         learned = checkpoint(best.toDF("value", "best").select("value", "best.kind", "best.score"))
         known, known_before = learned.count(), known
         if known == known_before:

@@ -78,6 +78,14 @@ def test_patterns_discover_identifiers_that_in_turn_induce_new_patterns(spark):
     assert learned() == first_turn | {("phone", "0161 496 0000")}
 
 
+def test_learning_follows_a_chain_of_patterns_to_its_end(spark):
+    values = ["+44 20 7946 0000", *[f"020-7946-100{step}" for step in range(7)]]
+    texts = [f"{word} {value}" for step, word in enumerate("abcdefg") for value in values[step : step + 2]]
+    rows = dicts_of(find_personal_data(documents(spark, rows_for(texts)), min_confidence=0.005, doubt=0.0))
+    learned = {(kind, texts[row["doc_id"]][start:end]) for row in rows for kind, start, end in spans_of(row, True)}
+    assert learned == {("phone", value) for value in values[1:]}
+
+
 def test_the_query_digests_the_fixed_formats(spark, medium_dir):
     found = {row["doc_id"]: row for row in dicts_of(personal_data_spans(spark, medium_dir))}
     for doc_id, text, *_ in stored_rows(medium_dir, "documents"):
