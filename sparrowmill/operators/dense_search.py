@@ -75,9 +75,7 @@ def approximate_neighbours(
         sample = unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"])).astype(np.float32)
         pivots = entries.sparkSession.sparkContext.broadcast(sample[-cells:])
         probes = _probes_needed(entries, pivots, sample[:TRIAL_QUERIES], ranking.count, recall)
-        placed = checkpoint(_with_cells(entries, pivots, probes)).withColumn("cell", F.explode("cells"))
-        answers_at_home = placed.withColumn("answers", F.col("cell") == F.col("cells")[0])
-        return ranking.within_cells(answers_at_home, cells, tile_rows)
+        return ranking.within_cells(checkpoint(_with_cells(entries, pivots, probes)), tile_rows)
 
     return find_neighbours(vectors, Ranking(dense_scorer, count + 1, DECIMALS), find_matches)
 
