@@ -42,3 +42,7 @@ def assert_more_shards_shuffle_no_more(spark, monkeypatch, module, query, data_d
 
 def test_the_classifier_report_does_not_copy_posts_to_every_shard(spark, small_dir, monkeypatch):
     assert_more_shards_shuffle_no_more(spark, monkeypatch, classifiers, classifiers.post_classifier_report, small_dir)
+
+
+def test_the_voting_sweep_does_not_shuffle_the_winners_of_every_shard(spark, small_dir, monkeypatch):
+    assert_more_shards_shuffle_no_more(spark, monkeypatch, classifiers, classifiers.post_knn_sweep, small_dir)
