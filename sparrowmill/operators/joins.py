@@ -61,16 +61,17 @@ def balanced_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Data
     """Inner join of two tables without repeated rows, where a key may be hot on either side or both.
 
     Each side of a hot key is cut into slices, and every pair of slices meets in a task of its own.
-    Both sides are read twice, so pass stored data.
+    Both sides are read twice, so pass stored data. Neither is broadcast: Spark would judge by the size of the
+    compressed files behind it, which can be a hundredth of its size in the driver's memory.
     """
     spark = left.sparkSession
     hot_left, hot_right = side_by_side(spark, lambda: _hot_keys(left, key), lambda: _hot_keys(right, key))
     left_slices, right_copies = _salted(left, right, hot_left, "_left")
     right_slices, left_copies = _salted(right_copies, left_slices, hot_right, "_right")
-    slices = [*key, "_left", "_right"]
+    slices = [*key, *[salt for salt, hot in (("_left", hot_left), ("_right", hot_right)) if hot is not None]]
     # Small slices can give many matches, so their tasks must not be merged by input size.
     left, right = (side.repartition(task_count(spark), *slices) for side in (left_copies, right_slices))
-    return left.join(right, slices).drop("_left", "_right")
+    return left.join(right.hint("merge"), slices).drop("_left", "_right")
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
