@@ -27,3 +27,7 @@ def test_no_batch_of_the_stream_broadcasts_the_offers(spark, odd_dir, monkeypatc
     assert batches
     for batch in batches:
         assert_shuffled(batch)
+
+
+def test_rates_broadcast_nothing(spark, odd_dir):
+    assert_shuffled(reports.redemption_rates(spark, odd_dir))
