@@ -28,6 +28,7 @@ from sparrowmill.sources.tables import read_table
 OFFER_KEY = ["poc_id", "sku"]
 SCENARIOS = ("all", "trimmed")
 COPIES_PER_BUNDLE = 100
+STRETCH_DAYS = 32
 
 
 def _in_period() -> Column:
@@ -42,6 +43,27 @@ def _open_during(offers: DataFrame, season: DayRange) -> DataFrame:
     return offers.where((F.col("period_start") <= season.last) & (F.col("period_end") >= season.first))
 
 
+def _open_days(offer_counts: DataFrame, season: DayRange) -> DataFrame:
+    """Per outlet, product and ``stretch`` of the season, a bit for each day with any offer and with a regular one.
+
+    The table grows with the offers, so it must not be broadcast.
+    """
+    first = F.greatest(F.datediff("period_start", F.lit(season.first)), F.lit(0))
+    last = F.datediff(F.least("period_end", F.lit(season.last)), F.lit(season.first))
+
+    def bit(day: Column) -> Column:
+        place = F.least(F.greatest(day - F.col("stretch") * STRETCH_DAYS, F.lit(0)), F.lit(STRETCH_DAYS))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+    days = bit(last + 1) - bit(first)
+    return (
+        offer_counts.where(first <= last)
+        .withColumn("stretch", F.explode(F.sequence(F.floor(first / STRETCH_DAYS), F.floor(last / STRETCH_DAYS))))
+        .groupBy(*OFFER_KEY, "stretch")
+        .agg(F.bit_or(days).alias("open_days"), F.bit_or(F.when(F.col("regular_offer"), days)).alias("regular_days"))
+    )
+
+
 def scenarios_of(is_regular: Column) -> Column:
     """Generator: every row belongs to scenario 'all', and one that is no outlier to 'trimmed' too."""
     return F.explode(F.when(is_regular, F.lit(list(SCENARIOS))).otherwise(F.lit(["all"]))).alias("scenario")
@@ -126,15 +148,16 @@ class Experiment:
     def unredeemed(self) -> DataFrame:
         """Groups of season lines that meet none of their scenario's offers, of which only the open days matter."""
         lines, offers = self._counts
-        open_days = (
-            offers.withColumn("order_day", F.explode(self.season.days()))
-            .where(_in_period())
-            .groupBy(*OFFER_KEY, "order_day")
-            .agg(F.bool_or("regular_offer").alias("regular"))
-            .select(*OFFER_KEY, "order_day", scenarios_of(F.col("regular")))
+        day = F.datediff("order_day", F.lit(self.season.first))
+        open_days = F.when(F.col("scenario") == "all", F.col("open_days")).otherwise(F.col("regular_days"))
+        return (
+            lines.withColumn("stretch", F.floor(day / STRETCH_DAYS))
+            .join(_open_days(offers, self.season).hint("merge"), [*OFFER_KEY, "stretch"], "left")
+            .select("*", scenarios_of(F.col("regular_line")))
+            .where(~is_true(F.getbit(open_days, F.pmod(day, F.lit(STRETCH_DAYS))) == 1))
+            .select(*lines.columns, "scenario")
+            .withColumnRenamed("lines", "rows")
         )
-        by_scenario = lines.select("*", scenarios_of(F.col("regular_line")))
-        return by_scenario.join(open_days, open_days.columns, "left_anti").withColumnRenamed("lines", "rows")
 
     @cached_property
     def _counts(self) -> list[DataFrame]:

@@ -31,3 +31,28 @@ def test_no_batch_of_the_stream_broadcasts_the_offers(spark, odd_dir, monkeypatc
 
 def test_rates_broadcast_nothing(spark, odd_dir):
     assert_shuffled(reports.redemption_rates(spark, odd_dir))
+
+
+def test_segment_volumes_broadcast_nothing(spark, odd_dir):
+    assert_shuffled(reports.redeemed_volume_by_segment(spark, odd_dir))
+
+
+def test_unredeemed_lines_of_a_long_season(spark):
+    def day(number):
+        return date(2023, 10, 1) + timedelta(number)
+
+    periods = [(-9, 2, 1), (30, 64, 1), (63, 70, 50), (80, 78, 1), (95, 200, 1)]
+    offers = literal_rows(
+        spark,
+        [(1, 7, day(first), day(last), minimum) for first, last, minimum in periods],
+        "poc_id bigint, sku bigint, period_start date, period_end date, min_qty int",
+    )
+    orders = table_of(spark, "outlet_orders", [(1, int(f"{day(at):%Y%m%d}"), 7, 1.0, 1) for at in range(100)])
+    experiment = redemptions.Experiment(offers, orders, DayRange(day(0), day(99)), Fences({"min_qty": (0, 10)}))
+    expected = [
+        (scenario, day(at))
+        for scenario, most in (("all", 50), ("trimmed", 10))
+        for at in range(100)
+        if not any(first <= at <= last and minimum <= most for first, last, minimum in periods)
+    ]
+    assert_rows(experiment.unredeemed().select("scenario", "order_day"), expected)
