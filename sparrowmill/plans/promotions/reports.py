@@ -130,7 +130,7 @@ def attainability(experiment: Experiment, history: DayRange = PREVIOUS_SEASON) -
         .groupBy("scenario", "poc_id")
         .agg(F.sum("unidades").alias("units"), F.count("unidades").alias("lines"))
     )
-    habits = bought.join(experiment.offers.select("poc_id", "test_group").distinct(), "poc_id")
+    habits = bought.join(experiment.offers.select("poc_id", "test_group").distinct().hint("merge"), "poc_id")
     minimum, rows = F.col("min_qty"), F.col("rows")
     return group_by_levels(habits.unionByName(experiment.redemptions(), allowMissingColumns=True), CELLS).agg(
         F.try_divide(F.sum("units"), F.sum("lines")).alias("history_units"),

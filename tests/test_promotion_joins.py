@@ -56,3 +56,7 @@ def test_unredeemed_lines_of_a_long_season(spark):
         if not any(first <= at <= last and minimum <= most for first, last, minimum in periods)
     ]
     assert_rows(experiment.unredeemed().select("scenario", "order_day"), expected)
+
+
+def test_attainability_broadcasts_nothing(spark, odd_dir):
+    assert_shuffled(reports.min_qty_attainability(spark, odd_dir))
