@@ -60,3 +60,7 @@ def test_unredeemed_lines_of_a_long_season(spark):
 
 def test_attainability_broadcasts_nothing(spark, odd_dir):
     assert_shuffled(reports.min_qty_attainability(spark, odd_dir))
+
+
+def test_discount_efficiency_broadcasts_nothing(spark, odd_dir):
+    assert_shuffled(reports.discount_efficiency(spark, odd_dir))
