@@ -64,3 +64,7 @@ def test_attainability_broadcasts_nothing(spark, odd_dir):
 
 def test_discount_efficiency_broadcasts_nothing(spark, odd_dir):
     assert_shuffled(reports.discount_efficiency(spark, odd_dir))
+
+
+def test_the_list_of_redemptions_broadcasts_nothing(spark, odd_dir):
+    assert_shuffled(redemptions.promo_redemptions(spark, odd_dir))
