@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparrowmill.functions.arrays import best_label
-from sparrowmill.models.beams import BeamStepper
+from sparrowmill.models.beams import BeamStepper, BeamTable
 from sparrowmill.operators.joins import fits_broadcast, split_lookup
 from sparrowmill.session import task_count
 from sparrowmill.sources.scratch import checkpoint
@@ -57,10 +58,15 @@ def _run_in_tasks(states: DataFrame, followers: DataFrame, stepper: BeamStepper)
     contexts, places, counts = followers.toArrow().to_pydict().values()
     shared = states.sparkSession.sparkContext.broadcast(dict(zip(contexts, zip(places, counts))))
 
-    def finish(searches: list[dict]) -> list[dict]:
-        for _ in range(max(search["steps"] for search in searches)):
-            stepper.step(searches, shared.value)
-        return searches
+    def finish(batches: Iterator[list[dict]]) -> Iterator[list[dict]]:
+        table_of_model = cache(lambda: BeamTable.of(stepper, shared.value))
+        for searches in batches:
+            if table := table_of_model():
+                table.finish(searches)
+            else:
+                for _ in range(max(search["steps"] for search in searches)):
+                    stepper.step(searches, shared.value)
+            yield searches
 
     return _map_states(states, finish, states.schema)
 
@@ -82,15 +88,17 @@ def _run_by_joins(states: DataFrame, followers: DataFrame, stepper: BeamStepper)
             .groupBy("state.search")
             .agg(F.first("state").alias("state"), F.collect_list(entry).alias("known"))
         )
-        states = checkpoint(_map_states(informed, advance, states.schema))
+        states = checkpoint(_map_states(informed, partial(map, advance), states.schema))
     return states
 
 
-def _map_states(rows: DataFrame, update: Callable[[list[dict]], list[dict]], schema: StructType) -> DataFrame:
+def _map_states(
+    rows: DataFrame, update: Callable[[Iterator[list[dict]]], Iterator[list[dict]]], schema: StructType
+) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def update_batches(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist(update(batch.to_pylist()), arrow_schema)
+        for searches in update(batch.to_pylist() for batch in batches):
+            yield pa.RecordBatch.from_pylist(searches, arrow_schema)
 
     return rows.mapInArrow(update_batches, schema)
