@@ -50,3 +50,7 @@ def test_the_voting_sweep_does_not_shuffle_the_winners_of_every_shard(spark, sma
 
 def test_nearest_labels_do_not_copy_posts_to_every_shard(spark, small_dir, monkeypatch):
     assert_more_shards_shuffle_no_more(spark, monkeypatch, classifiers, classifiers.post_nearest_label, small_dir)
+
+
+def test_similar_posts_are_not_copied_to_every_shard(spark, small_dir, monkeypatch):
+    assert_more_shards_shuffle_no_more(spark, monkeypatch, similarity, similarity.similar_posts, small_dir)
