@@ -54,3 +54,24 @@ def test_nearest_labels_do_not_copy_posts_to_every_shard(spark, small_dir, monke
 
 def test_similar_posts_are_not_copied_to_every_shard(spark, small_dir, monkeypatch):
     assert_more_shards_shuffle_no_more(spark, monkeypatch, similarity, similarity.similar_posts, small_dir)
+
+
+def test_a_bayes_model_just_too_large_to_broadcast_shuffles_only_its_rare_terms(spark, monkeypatch):
+    post, unordered = F.col("id"), checkpoint(spark.range(400).repartition(3))
+    posts = unordered.withColumns({"model": F.lit(0), "label": post % 10, "is_train": post < 200})
+    terms = F.concat(F.sequence(F.lit(0), F.lit(49)), F.array(1000 + post % 200))
+    weights = checkpoint(posts.withColumn("term", F.explode(terms)).withColumn("weight", F.lit(0.1)))
+
+    def classified():
+        return naive_bayes.classify(posts, weights, "id", {"predicted": naive_bayes.Complement()})
+
+    expected, broadcast_whole = run_counting_shuffles(spark, classified)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found, broadcast_in_part = run_counting_shuffles(spark, classified)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert_rows(found, rows_of(expected))
+    assert found["predicted"].to_pylist() == found["label"].to_pylist()
+    assert broadcast_in_part < 1.5 * broadcast_whole
