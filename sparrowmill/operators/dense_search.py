@@ -21,7 +21,7 @@ from sparrowmill.sources.scratch import checkpoint
 from sparrowmill.sources.tables import literal_rows
 
 DECIMALS = 12
-TILE_ROWS = 4096
+BLOCK_NUMBERS = 1 << 21
 MAX_PIVOT_BYTES = 512 << 20
 ROWS_AT_ONCE = 256
 DIRECTIONS = ("most", "least")
@@ -55,13 +55,14 @@ def extreme_neighbours(vectors: DataFrame, words: Sequence[str], count: int, dec
 
 
 def approximate_neighbours(
-    vectors: DataFrame, count: int, recall: float = 0.95, tile_rows: int = TILE_ROWS
+    vectors: DataFrame, count: int, recall: float = 0.95, tile_rows: int | None = None
 ) -> DataFrame:
     """Close neighbours of every vector, with their true cosines; see ``find_neighbours`` for the columns.
 
     Randomly drawn pivots divide the space into cells, and a vector searches the cells of its nearest
     pivots. How many it takes is measured, not guessed: as many as find the share ``recall`` of the exact
-    neighbours of a few hundred trial vectors.
+    neighbours of a few hundred trial vectors. However many cells that is, a vector is stored once as a query and
+    once as an answer, in blocks of ``tile_rows`` vectors, by default of about 16 MB.
     """
 
     def find_matches(entries: DataFrame, ranking: Ranking) -> DataFrame:
@@ -75,7 +76,8 @@ def approximate_neighbours(
         sample = unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"])).astype(np.float32)
         pivots = entries.sparkSession.sparkContext.broadcast(sample[-cells:])
         probes = _probes_needed(entries, pivots, sample[:TRIAL_QUERIES], ranking.count, recall)
-        return ranking.within_cells(checkpoint(_with_cells(entries, pivots, probes)), tile_rows)
+        placed = checkpoint(_with_cells(entries, pivots, probes))
+        return ranking.within_cells(placed, tile_rows or math.ceil(BLOCK_NUMBERS / (width + probes)))
 
     return find_neighbours(vectors, Ranking(dense_scorer, count + 1, DECIMALS), find_matches)
 

@@ -75,3 +75,10 @@ def test_a_bayes_model_just_too_large_to_broadcast_shuffles_only_its_rare_terms(
     assert_rows(found, rows_of(expected))
     assert found["predicted"].to_pylist() == found["label"].to_pylist()
     assert broadcast_in_part < 1.5 * broadcast_whole
+
+
+def test_word_vectors_are_not_copied_to_every_cell_that_they_search(spark):
+    vectors = enumerate(np.random.default_rng(0).normal(size=(1000, 20)).tolist())
+    table = literal_rows(spark, vectors, "word int, vector array<double>")
+    found, shuffled = run_counting_shuffles(spark, lambda: dense_search.approximate_neighbours(table, 3))
+    assert len(found) == 1000 and 0 < shuffled < 20 * len(found)
