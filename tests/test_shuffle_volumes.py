@@ -1,15 +1,16 @@
 """What the searches and classifiers shuffle must follow their input, not the work that they do on it."""
 
 import uuid
+from unittest.mock import Mock
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparrowmill.operators import dense_search, joins, naive_bayes, sparse_search
-from sparrowmill.plans.posts import classifiers, similarity
+from sparrowmill.operators import dense_search, joins, naive_bayes, neighbours, sparse_search
+from sparrowmill.plans.posts import classifiers, similarity, sql
 from sparrowmill.sources.scratch import checkpoint
 from sparrowmill.sources.tables import literal_rows
-from tests.support import assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 def run_counting_shuffles(spark, job):
@@ -56,6 +57,30 @@ def test_similar_posts_are_not_copied_to_every_shard(spark, small_dir, monkeypat
     assert_more_shards_shuffle_no_more(spark, monkeypatch, similarity, similarity.similar_posts, small_dir)
 
 
+def tables_with_vectors(storing):
+    return sum("vector" in call.args[0].columns for call in storing.call_args_list)
+
+
+def test_the_voting_sweep_finds_copies_without_storing_their_vectors_again(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "checkpoint", storing := Mock(wraps=checkpoint))
+    assert_matches_sql(classifiers.post_knn_sweep(spark, mixed_dir), mixed_dir, sql.POST_KNN_SWEEP)
+    assert tables_with_vectors(storing) == 1
+
+
+def test_queries_that_fill_all_cores_report_their_matches_once(spark, monkeypatch):
+    rows = [(post, [("shared", 0.1 + post / 1000)]) for post in range(400)]
+    posts = literal_rows(spark, rows, "post_id int, vector array<struct<term: string, weight: double>>")
+    reported, merge = [], neighbours.Ranking.merge
+
+    def counting(ranking, matches):
+        reported.append(matches.count())
+        return merge(ranking, matches)
+
+    monkeypatch.setattr(neighbours.Ranking, "merge", counting)
+    sparse_search.exact_neighbours(posts, 20, shard_size=9000)
+    assert reported == [400 * 21]
+
+
 def test_a_bayes_model_just_too_large_to_broadcast_shuffles_only_its_rare_terms(spark, monkeypatch):
     post, unordered = F.col("id"), checkpoint(spark.range(400).repartition(3))
     posts = unordered.withColumns({"model": F.lit(0), "label": post % 10, "is_train": post < 200})
