@@ -67,6 +67,14 @@ def test_the_voting_sweep_finds_copies_without_storing_their_vectors_again(spark
     assert tables_with_vectors(storing) == 1
 
 
+def test_nearest_labels_store_their_vectors_once(spark, mixed_dir, monkeypatch):
+    storing = Mock(wraps=checkpoint)
+    for module in (classifiers, neighbours):
+        monkeypatch.setattr(module, "checkpoint", storing)
+    assert_matches_sql(classifiers.post_nearest_label(spark, mixed_dir), mixed_dir, sql.POST_NEAREST_LABEL)
+    assert tables_with_vectors(storing) == 1
+
+
 def test_queries_that_fill_all_cores_report_their_matches_once(spark, monkeypatch):
     rows = [(post, [("shared", 0.1 + post / 1000)]) for post in range(400)]
     posts = literal_rows(spark, rows, "post_id int, vector array<struct<term: string, weight: double>>")
