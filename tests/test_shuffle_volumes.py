@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 from pyspark.sql import functions as F
 
+from sparrowmill.models.matrices import unpack_table
 from sparrowmill.operators import dense_search, joins, naive_bayes, neighbours, sparse_search
 from sparrowmill.plans.posts import classifiers, similarity, sql
 from sparrowmill.sources.scratch import checkpoint
@@ -75,6 +76,19 @@ def test_nearest_labels_store_their_vectors_once(spark, mixed_dir, monkeypatch):
     assert tables_with_vectors(storing) == 1
 
 
+def test_similar_posts_are_compressed_in_their_blocks(spark, medium_dir, monkeypatch):
+    stored = []
+
+    def storing(df):
+        stored.append(checkpoint(df))
+        return stored[-1]
+
+    monkeypatch.setattr(neighbours, "checkpoint", storing)
+    assert_matches_sql(similarity.similar_posts(spark, medium_dir), medium_dir, sql.SIMILAR_POSTS)
+    blocks = [block for df in stored if "rows" in df.columns for block in df.toArrow()["rows"]]
+    assert blocks and all(len(block.as_py()) < 0.8 * unpack_table(block).nbytes for block in blocks)
+
+
 def test_queries_that_fill_all_cores_report_their_matches_once(spark, monkeypatch):
     rows = [(post, [("shared", 0.1 + post / 1000)]) for post in range(400)]
     posts = literal_rows(spark, rows, "post_id int, vector array<struct<term: string, weight: double>>")
